@@ -43,6 +43,11 @@ def read_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.current_leaderboard(table(spark, tables_dir, "leaderboard_writes"))
 
 
+READ_TOP_USERS_SQL = """
+SELECT id, arg_max(users, (written_at, batch_id)) AS users FROM leaderboard_writes GROUP BY id
+"""
+
+
 def leaderboard_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per entry of the current leaderboard."""
     return results.leaderboard_entries(read_top_users(spark, tables_dir))

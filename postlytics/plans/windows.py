@@ -229,3 +229,23 @@ def leaderboard_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     start, end, step = LEADERBOARD_GRID
     snaps = windows.leaderboard_snapshots_at(_portuguese(spark, tables_dir), _epoch(start), _epoch(end), step, 30, 5)
     return snaps.select("as_of", F.lit("top5").alias("id"), "users")
+
+
+LEADERBOARD_AS_OF_SQL = f"""
+WITH grid AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '{LEADERBOARD_GRID[0]}+00', TIMESTAMPTZ '{LEADERBOARD_GRID[1]}+00',
+                                INTERVAL {LEADERBOARD_GRID[2]} SECOND)) AS as_of),
+ranked AS (
+  SELECT g.as_of, p.followers_count, p.screen_name,
+         row_number() OVER (PARTITION BY g.as_of ORDER BY p.followers_count DESC, p.screen_name, p.post_id) AS rank
+  FROM grid g JOIN posts p
+    ON p.received_at >= g.as_of - INTERVAL 30 SECOND AND p.received_at < g.as_of
+  WHERE p.lang = 'pt' AND p.followers_count IS NOT NULL AND p.screen_name IS NOT NULL),
+entries AS (
+  SELECT as_of, followers_count, arg_max(screen_name, rank) AS screen_name
+  FROM ranked WHERE rank <= 5 GROUP BY as_of, followers_count),
+maps AS (
+  SELECT as_of, map_from_entries(list((followers_count, screen_name))) AS users FROM entries GROUP BY as_of)
+SELECT g.as_of, 'top5' AS id, coalesce(m.users, MAP([]::BIGINT[], []::VARCHAR[])) AS users
+FROM grid g LEFT JOIN maps m USING (as_of)
+"""
