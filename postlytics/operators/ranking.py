@@ -35,15 +35,29 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return rank_within(limited.coalesce(1), (), order)
 
 
-AUTHOR_ORDER = (F.col("followers_count").desc(), F.col("screen_name").asc(), F.col("post_id").asc())
-DISTINCT_AUTHOR_ORDER = (F.col("followers_count").desc(), F.col("screen_name").asc())
-DISPLAY_NAME_ORDER = (
-    F.col("followers_count").desc(),
-    F.col("user_name").asc_nulls_last(),
-    F.col("post_id").asc(),
-    F.col("received_at").asc(),
-)
-COUNT_ORDER = (F.col("mentions").desc(), F.col("hashtag").asc())
+def author_order() -> list[Column]:
+    """Posts by followers (most first), then screen name, then post id."""
+    return [F.col("followers_count").desc(), F.col("screen_name").asc(), F.col("post_id").asc()]
+
+
+def distinct_author_order() -> list[Column]:
+    """Authors by their highest follower count, then screen name."""
+    return [F.col("followers_count").desc(), F.col("screen_name").asc()]
+
+
+def display_name_order() -> list[Column]:
+    """Posts by followers, then display name (nulls last), post id and arrival."""
+    return [
+        F.col("followers_count").desc(),
+        F.col("user_name").asc_nulls_last(),
+        F.col("post_id").asc(),
+        F.col("received_at").asc(),
+    ]
+
+
+def count_order() -> list[Column]:
+    """Hashtags by count (most first), then hashtag."""
+    return [F.col("mentions").desc(), F.col("hashtag").asc()]
 
 
 def author_candidates(posts: DataFrame) -> DataFrame:
@@ -54,7 +68,7 @@ def author_candidates(posts: DataFrame) -> DataFrame:
 def top_authors(posts: DataFrame, k: int = 5) -> DataFrame:
     """The k posts whose authors have most followers, by screen name."""
     cands = author_candidates(posts).select("post_id", "screen_name", "followers_count")
-    return top_k(cands, AUTHOR_ORDER, k).select("rank", "post_id", "screen_name", "followers_count")
+    return top_k(cands, author_order(), k).select("rank", "post_id", "screen_name", "followers_count")
 
 
 def distinct_top_authors(posts: DataFrame, k: int = 5) -> DataFrame:
@@ -64,7 +78,7 @@ def distinct_top_authors(posts: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("screen_name")
         .agg(F.max("followers_count").alias("followers_count"))
     )
-    return top_k(per_author, DISTINCT_AUTHOR_ORDER, k).select("rank", "screen_name", "followers_count")
+    return top_k(per_author, distinct_author_order(), k).select("rank", "screen_name", "followers_count")
 
 
 def top_display_names(posts: DataFrame, k: int = 5) -> DataFrame:
@@ -72,7 +86,7 @@ def top_display_names(posts: DataFrame, k: int = 5) -> DataFrame:
     cands = posts.where(F.col("followers_count").isNotNull()).select(
         "user_name", "followers_count", "post_id", "received_at"
     )
-    return top_k(cands, DISPLAY_NAME_ORDER, k).select("rank", "user_name", "followers_count", "post_id")
+    return top_k(cands, display_name_order(), k).select("rank", "user_name", "followers_count", "post_id")
 
 
 def hashtag_counts(posts: DataFrame, by: Sequence[str] = (), normalized: bool = False) -> DataFrame:
@@ -85,4 +99,4 @@ def hashtag_counts(posts: DataFrame, by: Sequence[str] = (), normalized: bool =
 def top_hashtags(posts: DataFrame, k: int = 10, normalized: bool = True) -> DataFrame:
     """The k most frequent hashtags, ties by hashtag ascending."""
     counts = hashtag_counts(posts, normalized=normalized)
-    return top_k(counts, COUNT_ORDER, k).select("rank", "hashtag", "mentions")
+    return top_k(counts, count_order(), k).select("rank", "hashtag", "mentions")

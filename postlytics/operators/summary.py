@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.filters import match_requests
 from postlytics.operators.history import hashtags_per_hour
-from postlytics.operators.ranking import COUNT_ORDER, DISTINCT_AUTHOR_ORDER, author_candidates, hashtag_counts, rank_within
+from postlytics.operators.ranking import count_order, distinct_author_order, author_candidates, hashtag_counts, rank_within
 
 
 def topic_summary(
@@ -22,7 +22,7 @@ def topic_summary(
     requests that match nothing get empty maps.
     """
     matched = match_requests(posts, requests, broadcast_anchors)
-    top_tags = rank_within(hashtag_counts(matched, by=["request_id"]), ["request_id"], COUNT_ORDER, k_hashtags)
+    top_tags = rank_within(hashtag_counts(matched, by=["request_id"]), ["request_id"], count_order(), k_hashtags)
     tags = top_tags.groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("hashtag", "mentions"))).alias("hashtags")
     )
@@ -36,7 +36,7 @@ def topic_summary(
         .groupBy("request_id", "screen_name")
         .agg(F.max("followers_count").alias("followers_count"))
     )
-    top_users = rank_within(per_author, ["request_id"], DISTINCT_AUTHOR_ORDER, k_users)
+    top_users = rank_within(per_author, ["request_id"], distinct_author_order(), k_users)
     users = top_users.groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("screen_name", "followers_count"))).alias("top_users")
     )

@@ -24,9 +24,9 @@ from postlytics.functions.hashtags import raw_hashtag_count, raw_hashtags
 from postlytics.functions.maps import ranked_map
 from postlytics.functions.timefmt import epoch_pane, hour_label
 from postlytics.operators.ranking import (
-    AUTHOR_ORDER,
-    COUNT_ORDER,
-    DISTINCT_AUTHOR_ORDER,
+    author_order,
+    count_order,
+    distinct_author_order,
     author_candidates,
     rank_within,
 )
@@ -99,7 +99,7 @@ def sliding_hashtags_per_hour(posts: DataFrame, length: int = 30, slide: int = 1
 
 def rank_hashtags(counts: DataFrame) -> DataFrame:
     """Ranks every hashtag within its window by count, then hashtag; no limit."""
-    ranked = rank_within(counts, ["window_end"], COUNT_ORDER)
+    ranked = rank_within(counts, ["window_end"], count_order())
     return ranked.select("window_end", "rank", "hashtag", "mentions")
 
 
@@ -114,7 +114,7 @@ def author_pane_candidates(posts: DataFrame, k: int = 5, slide: int = 1, by: Seq
     cands = with_pane(author_candidates(posts), slide).select(
         *by, "pane", "post_id", "screen_name", "followers_count"
     )
-    return rank_within(cands, [*by, "pane"], AUTHOR_ORDER, k).drop("rank")
+    return rank_within(cands, [*by, "pane"], author_order(), k).drop("rank")
 
 
 def sliding_top_authors(
@@ -123,7 +123,7 @@ def sliding_top_authors(
     """Per window, the k posts whose authors have most followers, ranked."""
     n = panes_per_window(length, slide)
     expanded = expand_to_windows(author_pane_candidates(posts, k, slide, by), n)
-    ranked = rank_within(expanded, [*by, "start_pane"], AUTHOR_ORDER, k)
+    ranked = rank_within(expanded, [*by, "start_pane"], author_order(), k)
     return ranked.select(
         *by,
         *window_bounds(F.col("start_pane"), length, slide),
@@ -142,13 +142,13 @@ def sliding_top_distinct_authors(posts: DataFrame, length: int = 30, slide: int
         .groupBy("pane", "screen_name")
         .agg(F.max("followers_count").alias("followers_count"))
     )
-    pane_top = rank_within(per_pane, ["pane"], DISTINCT_AUTHOR_ORDER, k).drop("rank")
+    pane_top = rank_within(per_pane, ["pane"], distinct_author_order(), k).drop("rank")
     per_window = (
         expand_to_windows(pane_top, n)
         .groupBy("start_pane", "screen_name")
         .agg(F.max("followers_count").alias("followers_count"))
     )
-    ranked = rank_within(per_window, ["start_pane"], DISTINCT_AUTHOR_ORDER, k)
+    ranked = rank_within(per_window, ["start_pane"], distinct_author_order(), k)
     return ranked.select(
         *window_bounds(F.col("start_pane"), length, slide), "rank", "screen_name", "followers_count"
     )
@@ -296,7 +296,7 @@ def leaderboard_snapshots_at(
         "as_of_s",
         F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(F.array())),
     ).where(F.col("as_of_s") >= F.lit(start_epoch_seconds))
-    ranked = rank_within(placed, ["as_of_s"], AUTHOR_ORDER, k)
+    ranked = rank_within(placed, ["as_of_s"], author_order(), k)
     maps = leaderboard_entries_of(ranked, ["as_of_s"])
     points = (end_epoch_seconds - start_epoch_seconds) // step + 1
     grid = posts.sparkSession.range(points).select(

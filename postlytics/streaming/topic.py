@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.hashtags import normalized_hashtags
 from postlytics.functions.timefmt import hour_label
 from postlytics.operators.ingest import RECORD_KEY, decode_posts, decode_with_outcome
-from postlytics.operators.ranking import COUNT_ORDER, top_k
+from postlytics.operators.ranking import count_order, top_k
 from postlytics.schema import POST_COLUMNS
 from postlytics.sources.store import write_store_version
 from postlytics.streaming.sinks import keyed_upsert, previous_version, read_current, run_to_end
@@ -23,14 +23,15 @@ from postlytics.streaming.sinks import keyed_upsert, previous_version, read_curr
 # Reads the topic's records as a stream.
 RecordsReader = Callable[[], DataFrame]
 
-# Ranking of records for the running top display names.
-DISPLAY_NAME_RECORD_ORDER = (
-    F.col("followers_count").desc(),
-    F.col("user_name").asc_nulls_last(),
-    F.col("post_id").asc(),
-    F.col("topic_partition").asc(),
-    F.col("record_offset").asc(),
-)
+def display_name_record_order() -> list:
+    """Records by followers, display name (nulls last), post id, then topic position."""
+    return [
+        F.col("followers_count").desc(),
+        F.col("user_name").asc_nulls_last(),
+        F.col("post_id").asc(),
+        F.col("topic_partition").asc(),
+        F.col("record_offset").asc(),
+    ]
 
 
 def run_topic_ingest(
@@ -121,7 +122,7 @@ def run_running_top_hashtags(
             previous = previous_version(spark, top_path, batch_id)
             pool = batch if previous is None else batch.unionByName(previous.select("hashtag", "mentions"))
             best = pool.groupBy("hashtag").agg(F.max("mentions").alias("mentions"))
-            write_store_version(top_k(best, COUNT_ORDER, k).select("rank", "hashtag", "mentions"), top_path, batch_id)
+            write_store_version(top_k(best, count_order(), k).select("rank", "hashtag", "mentions"), top_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -150,7 +151,7 @@ def run_running_top_display_names(
         pool = batch.select(*cols)
         if previous is not None:
             pool = pool.unionByName(previous.select(*cols))
-        write_store_version(top_k(pool, DISPLAY_NAME_RECORD_ORDER, k).select("rank", *cols), store, batch_id)
+        write_store_version(top_k(pool, display_name_record_order(), k).select("rank", *cols), store, batch_id)
 
     run_to_end(decoded.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
     return _latest_version(spark, store).select("rank", "user_name", "followers_count", "post_id")
@@ -200,7 +201,7 @@ def run_approx_top_hashtags(
     summary = _latest_version(spark, summary_path)
     slack = F.lit(_latest_version(spark, slack_path).first()[0])
     reported = summary.select("hashtag", (F.col("count") + slack).alias("mentions"))
-    return top_k(reported, COUNT_ORDER, k).select("rank", "hashtag", "mentions")
+    return top_k(reported, count_order(), k).select("rank", "hashtag", "mentions")
 
 
 def _latest_version(spark: SparkSession, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.hashtags import raw_hashtag_count, raw_hashtags
 from postlytics.functions.timefmt import hour_label
 from postlytics.operators.filters import filter_language, match_requests
-from postlytics.operators.ranking import AUTHOR_ORDER, rank_within
+from postlytics.operators.ranking import author_order, rank_within
 from postlytics.operators.windows import (
     author_pane_candidates,
     expand_to_windows,
@@ -190,7 +190,7 @@ def _leaderboard_writer(spark: SparkSession, store: str, length: int, slide: int
         )
         expanded = expand_to_windows(stored, n).join(touched, ["request_id", "start_pane"], "left_semi")
         ranked = rank_within(
-            expanded.where(F.col("post_id").isNotNull()), ["request_id", "start_pane"], AUTHOR_ORDER, k
+            expanded.where(F.col("post_id").isNotNull()), ["request_id", "start_pane"], author_order(), k
         )
         maps = leaderboard_entries_of(ranked, ["request_id", "start_pane"])
         empty = F.create_map().cast("map<bigint,string>")
