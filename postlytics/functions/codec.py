@@ -66,47 +66,57 @@ def encode_post(
     )
 
 
+def parse_value(value: Column) -> Column:
+    """The record value as a ``VARIANT``; null when it is not valid JSON."""
+    return F.try_parse_json(value)
+
+
 def _field(parsed: Column, path: str) -> Column:
     return F.variant_get(parsed, path, "variant")
 
 
-def _has_wrong_type(parsed: Column, path: str, kind: str) -> Column:
-    value = _field(parsed, path)
-    type_name = F.schema_of_variant(value)
+def field_types(parsed: Column) -> dict[str, Column]:
+    """JSON type name of every known field of a parsed value, by path.
+
+    A name is null when the field is missing and ``VOID`` when it is JSON
+    null. Callers put these in columns of their own, so that each is
+    extracted from the variant once per record and the checks below only
+    compare short strings.
+    """
+    return {path: F.schema_of_variant(_field(parsed, path)) for path in KNOWN_FIELD_TYPES}
+
+
+# A JSON text whose first non-blank character opens an object.
+_OBJECT_TEXT = r"^[ \t\r\n]*\{"
+
+
+def _type_is_wrong(type_name: Column, kind: str) -> Column:
     if kind == "integer":
         ok = type_name == VARIANT_INTEGER
     elif kind == "string":
         ok = type_name == VARIANT_STRING
     else:
         ok = type_name.startswith(VARIANT_OBJECT_PREFIX)
-    present = value.isNotNull() & ~F.is_variant_null(value)
-    return present & ~ok
-
-
-def parse_value(value: Column) -> Column:
-    """The record value as a ``VARIANT``; null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    return type_name.isNotNull() & (type_name != "VOID") & ~ok
 
 
-def reject_reason(value: Column, parsed: Column) -> Column:
+def reject_reason(value: Column, parsed: Column, types: dict[str, Column]) -> Column:
     """Why a record value fails decoding, or null when it is kept.
 
-    ``parsed`` is ``parse_value(value)``, computed once by the caller.
+    ``parsed`` is ``parse_value(value)`` and ``types`` maps each known path
+    to a column holding its type name (see ``field_types``).
     """
     wrong_type = None
     for path, kind in KNOWN_FIELD_TYPES.items():
-        check = _has_wrong_type(parsed, path, kind)
+        check = _type_is_wrong(types[path], kind)
         wrong_type = check if wrong_type is None else (wrong_type | check)
-    post_id = _field(parsed, "$.id")
+    id_type = types["$.id"]
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(value == "", F.lit("empty"))
-        .when(
-            parsed.isNull() | ~F.schema_of_variant(parsed).startswith(VARIANT_OBJECT_PREFIX),
-            F.lit("malformed"),
-        )
+        .when(parsed.isNull() | ~value.rlike(_OBJECT_TEXT), F.lit("malformed"))
         .when(wrong_type, F.lit("wrong_type"))
-        .when(post_id.isNull() | F.is_variant_null(post_id), F.lit("no_id"))
+        .when(id_type.isNull() | (id_type == "VOID"), F.lit("no_id"))
     )
 
 

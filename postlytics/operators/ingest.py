@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.codec import decoded_post_columns, encode_post, parse_value, reject_reason
+from postlytics.functions.codec import decoded_post_columns, encode_post, field_types, parse_value, reject_reason
 from postlytics.schema import POST_COLUMNS
 
 RECORD_KEY = ("topic", "topic_partition", "record_offset")
 
 
 def judge_records(records: DataFrame) -> DataFrame:
-    """Every record with its parsed value and ``reason`` (null when kept)."""
+    """Every record with its parsed value and ``reason`` (null when kept).
+
+    The type name of every known field is produced by a one-row generator
+    over the parsed value. A generator is a boundary the optimizer does not
+    push filters through, so a filter on ``reason`` stays above it and each
+    record is parsed once; pushed below, the filter would repeat the parse
+    for every field it checks.
+    """
     parsed = records.withColumn("_parsed", parse_value(F.col("value")))
-    return parsed.withColumn("reason", reject_reason(F.col("value"), F.col("_parsed")))
+    types = field_types(F.col("_parsed"))
+    names = {path: f"_type{i}" for i, path in enumerate(types)}
+    typed = parsed.select("*", F.inline(F.array(F.struct(*[expr.alias(names[p]) for p, expr in types.items()]))))
+    type_cols = {path: F.col(name) for path, name in names.items()}
+    return typed.withColumn("reason", reject_reason(F.col("value"), F.col("_parsed"), type_cols))
 
 
 def decode_posts(records: DataFrame) -> DataFrame:
