@@ -124,18 +124,20 @@ def decoded_post_columns(parsed: Column, fallback_received_at: Column) -> dict[s
     """Typed post columns of a parsed value that passed ``reject_reason``.
 
     ``received_at`` is the value's ``receivedAt`` when readable, else
-    ``fallback_received_at`` (the record's publish time).
+    ``fallback_received_at`` (the record's publish time). Extraction never
+    fails, so the columns are safe to evaluate before the record's reason is
+    checked, as the optimizer may order filters either way.
     """
     return {
-        "post_id": F.variant_get(parsed, "$.id", "bigint"),
-        "created_at": parse_created_at(F.variant_get(parsed, "$.createdAt", "string")),
+        "post_id": F.try_variant_get(parsed, "$.id", "bigint"),
+        "created_at": parse_created_at(F.try_variant_get(parsed, "$.createdAt", "string")),
         "received_at": F.coalesce(
-            parse_iso_instant(F.variant_get(parsed, "$.receivedAt", "string")),
+            parse_iso_instant(F.try_variant_get(parsed, "$.receivedAt", "string")),
             fallback_received_at,
         ),
-        "lang": F.variant_get(parsed, "$.lang", "string"),
-        "text": F.variant_get(parsed, "$.text", "string"),
-        "screen_name": F.variant_get(parsed, "$.user.screenName", "string"),
-        "user_name": F.variant_get(parsed, "$.user.name", "string"),
-        "followers_count": F.variant_get(parsed, "$.user.followersCount", "bigint"),
+        "lang": F.try_variant_get(parsed, "$.lang", "string"),
+        "text": F.try_variant_get(parsed, "$.text", "string"),
+        "screen_name": F.try_variant_get(parsed, "$.user.screenName", "string"),
+        "user_name": F.try_variant_get(parsed, "$.user.name", "string"),
+        "followers_count": F.try_variant_get(parsed, "$.user.followersCount", "bigint"),
     }
