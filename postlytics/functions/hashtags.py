@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 # Separator of raw hashtags: the space character U+0020 only (a regex for split).
 RAW_SEPARATOR = " "
-# Runs of characters that are not part of a normalized token.
-NORMALIZED_SEPARATOR = "[^#A-Z0-9]+"
-# A kept normalized token: one '#' followed by upper-case letters or digits.
-NORMALIZED_TOKEN = "^#[A-Z0-9]+$"
+# A kept normalized token: a whole run of '#', A-Z and 0-9 characters that is
+# one '#' followed by one or more upper-case letters or digits.
+NORMALIZED_TOKEN = "(?<![#A-Z0-9])#[A-Z0-9]+(?![#A-Z0-9])"
 
 
 def raw_hashtags(text: Column) -> Column:
@@ -36,11 +35,13 @@ def raw_hashtag_count(text: Column) -> Column:
 def normalized_hashtags(text: Column) -> Column:
     """Array of normalized hashtags of ``text`` in order; null when text is null.
 
-    Trimming is not needed: leading and trailing blanks only produce empty
-    pieces, which the token pattern rejects.
+    Splitting the upper-cased text on runs of other characters and keeping
+    the pieces shaped like ``#`` plus letters or digits is the same as
+    extracting every such shape not touched by another ``#``, letter or digit
+    on either side, which one regular-expression scan does. Trimming is not
+    needed: blanks are separators either way.
     """
-    pieces = F.split(F.upper(text), NORMALIZED_SEPARATOR)
-    return F.filter(pieces, lambda piece: piece.rlike(NORMALIZED_TOKEN))
+    return F.regexp_extract_all(F.upper(text), F.lit(NORMALIZED_TOKEN), 0)
 
 
 def normalized_hashtag_count(text: Column) -> Column:

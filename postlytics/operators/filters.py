@@ -34,18 +34,27 @@ def request_anchors(requests: DataFrame) -> DataFrame:
 
     The anchor of an alternative is its first word; a post can only match an
     alternative if it contains the anchor, so matching becomes an equi-join
-    of post words with anchors instead of a comparison of every pair.
+    of post words with anchors instead of a comparison of every pair. Two
+    flags, computed here on the small side, spare most joined rows any
+    further work: ``sole_anchor`` (the request has one anchor, so no other
+    anchor row can yield the same post) and ``anchor_suffices`` (some
+    alternative is the anchor word alone).
     """
     alts = requests.select(
         "request_id", term_alternatives(F.col("terms")).alias("alternatives")
     ).where(F.size("alternatives") > 0)
     anchors = F.array_distinct(F.transform("alternatives", lambda a: a[0]))
-    return alts.select(
+    exploded = alts.select(
         "request_id",
         "alternatives",
         anchors.alias("anchors"),
         F.explode(anchors).alias("anchor"),
     )
+    return exploded.select(
+        "*",
+        (F.size("anchors") == 1).alias("sole_anchor"),
+        F.exists("alternatives", lambda a: (F.size(a) == 1) & (a[0] == F.col("anchor"))).alias("anchor_suffices"),
+    )
 
 
 def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: bool = True) -> DataFrame:
@@ -72,9 +81,9 @@ def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: boo
     full_match = F.exists(
         "alternatives", lambda alt: F.size(F.array_except(alt, F.col("_words"))) == 0
     )
-    return joined.where((F.col("anchor") == first_present) & full_match).select(
-        "request_id", *post_cols
-    )
+    once = F.col("sole_anchor") | (F.col("anchor") == first_present)
+    matches = F.col("anchor_suffices") | full_match
+    return joined.where(once & matches).select("request_id", *post_cols)
 
 
 def anchors_fit_broadcast(requests: DataFrame, limit: int = MAX_BROADCAST_ANCHORS) -> bool:

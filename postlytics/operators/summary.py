@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.hashtags import raw_hashtag_count, raw_hashtags
+from postlytics.functions.timefmt import hour_label
 from postlytics.operators.filters import match_requests
-from postlytics.operators.history import hashtags_per_hour
-from postlytics.operators.ranking import count_order, distinct_author_order, author_candidates, hashtag_counts, rank_within
+from postlytics.operators.ranking import rank_within
 
 
 def topic_summary(
@@ -18,39 +19,63 @@ def topic_summary(
     Posts of any language that match the request's terms feed three maps:
     the ``k_hashtags`` most frequent raw hashtags, every creation hour with
     its raw hashtag sum, and the ``k_users`` screen names with most
-    followers. Every map is bounded by k or by the number of hours, and
-    requests that match nothing get empty maps.
+    followers. The matched posts are read once: each yields tagged
+    ``(kind, key, value)`` items for the three maps, which one aggregation
+    reduces per request (a sum for hashtags and hours, a maximum for users)
+    before a per-request ranking keeps the top k. Every map is bounded by k
+    or by the number of hours, and requests that match nothing get empty
+    maps.
     """
     matched = match_requests(posts, requests, broadcast_anchors)
-    top_tags = rank_within(hashtag_counts(matched, by=["request_id"]), ["request_id"], count_order(), k_hashtags)
-    tags = top_tags.groupBy("request_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("hashtag", "mentions"))).alias("hashtags")
+    item = "struct<kind:string,key:string,value:bigint>"
+    tags = F.transform(
+        F.coalesce(raw_hashtags(F.col("text")), F.array().cast("array<string>")),
+        lambda h: F.struct(F.lit("hashtags").alias("kind"), h.alias("key"), F.lit(1).cast("bigint").alias("value")),
     )
-    hours = (
-        hashtags_per_hour(matched, by=["request_id"])
-        .groupBy("request_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "mentions"))).alias("hours"))
+    hour = F.when(
+        F.col("created_at").isNotNull(),
+        F.array(
+            F.struct(
+                F.lit("hours").alias("kind"),
+                hour_label(F.col("created_at")).alias("key"),
+                raw_hashtag_count(F.col("text")).alias("value"),
+            )
+        ),
+    ).otherwise(F.array().cast(f"array<{item}>"))
+    user = F.when(
+        F.col("screen_name").isNotNull() & F.col("followers_count").isNotNull(),
+        F.array(
+            F.struct(
+                F.lit("top_users").alias("kind"),
+                F.col("screen_name").alias("key"),
+                F.col("followers_count").alias("value"),
+            )
+        ),
+    ).otherwise(F.array().cast(f"array<{item}>"))
+    items = matched.select("request_id", F.inline(F.concat(tags, hour, user)))
+    reduced = items.groupBy("request_id", "kind", "key").agg(
+        F.when(F.first("kind") == "top_users", F.max("value")).otherwise(F.sum("value")).alias("value")
     )
-    per_author = (
-        author_candidates(matched)
-        .groupBy("request_id", "screen_name")
-        .agg(F.max("followers_count").alias("followers_count"))
+    ranked = rank_within(reduced, ["request_id", "kind"], [F.col("value").desc(), F.col("key").asc()])
+    limit = (
+        F.when(F.col("kind") == "hashtags", F.lit(k_hashtags))
+        .when(F.col("kind") == "top_users", F.lit(k_users))
+        .otherwise(F.lit(None))
     )
-    top_users = rank_within(per_author, ["request_id"], distinct_author_order(), k_users)
-    users = top_users.groupBy("request_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("screen_name", "followers_count"))).alias("top_users")
+    kept = ranked.where(limit.isNull() | (F.col("rank") <= limit))
+    maps = kept.groupBy("request_id", "kind").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("entries")
     )
-    empty = F.create_map().cast("map<string,bigint>")
-    joined = (
-        requests.select("request_id", F.col("terms").alias("topic"))
-        .join(tags, "request_id", "left")
-        .join(hours, "request_id", "left")
-        .join(users, "request_id", "left")
+    per_request = maps.groupBy("request_id").agg(
+        *[
+            F.first(F.when(F.col("kind") == kind, F.col("entries")), ignorenulls=True).alias(kind)
+            for kind in ("hashtags", "hours", "top_users")
+        ]
     )
+    empty = F.create_map().cast("map<string,bigint>")
+    joined = requests.select("request_id", F.col("terms").alias("topic")).join(per_request, "request_id", "left")
     return joined.select(
         "request_id",
         "topic",
-        F.coalesce("hashtags", empty).alias("hashtags"),
-        F.coalesce("hours", empty).alias("hours"),
-        F.coalesce("top_users", empty).alias("top_users"),
+        *[F.coalesce(kind, empty).alias(kind) for kind in ("hashtags", "hours", "top_users")],
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators.ingest import encode_posts, rejected_records
 from postlytics.operators.sql import query_posts
-from postlytics.plans.common import posts, table
+from postlytics.plans.common import feed_records, posts
 from postlytics.session import new_run_folder
 from postlytics.sources.topic import write_topic
 
@@ -21,7 +21,7 @@ GROUP BY date_format(created_at, 'yyyy-MM-dd HH')
 
 def rejected_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records that fail decoding, with the first reason that applies."""
-    return rejected_records(table(spark, tables_dir, "feed_records"))
+    return rejected_records(feed_records(spark, tables_dir))
 
 
 def publish_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

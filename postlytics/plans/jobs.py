@@ -16,7 +16,7 @@ from postlytics.plans.ingest import DECODED_POSTS_SQL
 from postlytics.plans.requests import MATCHED_POSTS_SQL
 from postlytics.schema import MODE_HASHTAGS_BY_HOUR, MODE_POPULAR_HASHTAGS, MODE_TOP_FOLLOWERS
 from postlytics.session import new_run_folder
-from postlytics.sources.tables import read_posts, table_path
+from postlytics.sources.tables import read_posts, spread_over_cores, spread_stream_like, table_path
 from postlytics.sources.topic import read_topic
 from postlytics.streaming import topic as topic_jobs
 from postlytics.streaming import windowed
@@ -26,15 +26,22 @@ def _posts_reader(spark: SparkSession, tables_dir: str):
     path = table_path(tables_dir, "posts")
 
     def read(streaming: bool) -> DataFrame:
-        options = {"maxFilesPerTrigger": "1"} if streaming else None
-        return read_posts(spark, path, streaming=streaming, options=options)
+        if not streaming:
+            return spread_over_cores(read_posts(spark, path))
+        stream = read_posts(spark, path, streaming=True, options={"maxFilesPerTrigger": "1"})
+        return spread_stream_like(stream, read_posts(spark, path))
 
     return read
 
 
 def _records_reader(spark: SparkSession, tables_dir: str):
     path = table_path(tables_dir, "feed_records")
-    return lambda: read_topic(spark, fmt="parquet", path=path, options={"maxFilesPerTrigger": "1"})
+
+    def read() -> DataFrame:
+        stream = read_topic(spark, fmt="parquet", path=path, options={"maxFilesPerTrigger": "1"})
+        return spread_stream_like(stream, read_topic(spark, fmt="parquet", path=path, streaming=False))
+
+    return read
 
 
 def _windowed_job(spark: SparkSession, tables_dir: str, mode: str, kind: str, name: str) -> DataFrame:

@@ -70,3 +70,33 @@ def read_posts(
     ``maxFilesPerTrigger`` and similar options pass through to the stream.
     """
     return read_table(spark, path, POSTS_SCHEMA, fmt, streaming, options)
+
+
+def spread_stream_like(stream: DataFrame, batch: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a stream when the same files read in batch give few partitions.
+
+    Streams have no partition count before they run, so the batch read of
+    the same source stands in for it; a source of many files is left alone.
+    """
+    target = min_partitions or batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() >= target:
+        return stream
+    return stream.repartition(target)
+
+
+def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch input whose scan yields fewer partitions than cores.
+
+    A single landed file with one or two row groups is read by one or two
+    tasks, which leaves the CPU-heavy text work (tokenizing, JSON decoding)
+    on one core. Spreading it costs one shuffle of the pruned columns; a
+    large input already has more partitions than cores and is left alone,
+    so no shuffle is added at scale. Column pruning and filters still reach
+    the scan below the spread.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
