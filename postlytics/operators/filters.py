@@ -86,6 +86,12 @@ def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: boo
     return joined.where(once & matches).select("request_id", *post_cols)
 
 
+def filter_keywords(posts: DataFrame, terms: str) -> DataFrame:
+    """Posts whose text matches one ``terms`` string by the keyword rule."""
+    requests = posts.sparkSession.createDataFrame([(0, terms)], "request_id bigint, terms string")
+    return match_requests(posts, requests).drop("request_id")
+
+
 def anchors_fit_broadcast(requests: DataFrame, limit: int = MAX_BROADCAST_ANCHORS) -> bool:
     """Whether the request anchors are few enough to ship to every task."""
     return request_anchors(requests).limit(limit + 1).count() <= limit

@@ -77,3 +77,18 @@ def export_results(hashtags: DataFrame, hours: DataFrame, leaderboard: DataFrame
 def write_export(exported: DataFrame, path: str) -> None:
     """Writes each kind as JSON lines to its own folder under ``path``."""
     exported.write.mode("overwrite").partitionBy("kind").text(path)
+
+
+def read_hashtag_counts(spark, path: str) -> DataFrame:
+    """Current hashtag counts of the change log stored at ``path``."""
+    return current_hashtag_counts(spark.read.parquet(path))
+
+
+def read_hourly_counts(spark, path: str) -> DataFrame:
+    """Current hourly counts of the change log stored at ``path``."""
+    return current_hourly_counts(spark.read.parquet(path))
+
+
+def read_top_users(spark, path: str) -> DataFrame:
+    """Current leaderboard row of the change log stored at ``path``."""
+    return current_leaderboard(spark.read.parquet(path))

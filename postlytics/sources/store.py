@@ -49,3 +49,29 @@ def latest_per_key(
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), order_key).alias("_latest")
     reduced = log.groupBy(*keys).agg(latest)
     return reduced.select(*keys, *[F.col("_latest")[v].alias(v) for v in values])
+
+
+def upsert_results(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    version: int,
+) -> None:
+    """Replaces the stored value of every key in ``rows``; other keys stay.
+
+    ``rows`` may hold several rows per key; the one with the greatest
+    ``order`` is written. Writing the same version again replaces it.
+    """
+    write_store_version(latest_per_key(rows, keys, order, values), path, version)
+
+
+def replace_snapshot(users: DataFrame, path: str, version: int, snapshot_id: str = "top5") -> None:
+    """Replaces the whole leaderboard row ``snapshot_id`` with ``users``.
+
+    ``users`` holds one row with a ``users`` map column; an empty map is
+    written as it is, so an empty window clears the leaderboard.
+    """
+    row = users.select(F.lit(snapshot_id).alias("id"), F.col("users"))
+    write_store_version(row, path, version)

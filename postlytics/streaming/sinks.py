@@ -59,3 +59,24 @@ def run_to_end(writer, checkpoint: str, trigger: dict | None = None, timeout_s:
     if finished is False:
         query.stop()
     return query
+
+
+def stream_upsert(
+    stream: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    checkpoint: str,
+    output_mode: str = "update",
+    trigger: dict | None = None,
+    batch_writer: Callable[[DataFrame, int], None] | None = None,
+):
+    """Runs ``stream`` into the keyed store at ``path``; returns the finished query.
+
+    Each micro-batch's changed rows replace their keys' stored values.
+    ``batch_writer`` replaces the default Parquet upsert, for instance to
+    write to an external keyed database instead.
+    """
+    writer = batch_writer or keyed_upsert(path, keys, order, values)
+    return run_to_end(stream.writeStream.outputMode(output_mode).foreachBatch(writer), checkpoint, trigger)

@@ -237,3 +237,33 @@ def read_current_leaderboard(spark: SparkSession, store: str) -> DataFrame:
     """The single stored leaderboard row per request: its latest window's map."""
     log = spark.read.parquet(f"{store}/snapshots")
     return latest_per_key(log, ["request_id", "id"], ["window_end", "version"], ["users"])
+
+
+def stream_arrival_counts(posts: DataFrame, interval: int = 1, watermark: str = "20 minutes") -> DataFrame:
+    """Posts per tumbling arrival interval of a stream, emitted once closed."""
+    window = F.window("received_at", f"{interval} seconds")
+    counts = posts.withWatermark("received_at", watermark).groupBy(window.alias("window")).agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    return counts.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "posts"
+    )
+
+
+def stream_window_counts(
+    posts: DataFrame, kind: str, length: int = 30, slide: int = 1, watermark: str = "20 minutes"
+) -> DataFrame:
+    """Sliding-window hashtag counts (``hashtags``) or hourly sums (``hours``) of a stream.
+
+    The same sums as the batch operators, for one stream of posts without
+    requests; in append mode each window is emitted once the watermark
+    passes its end.
+    """
+    rows = weighted_rows(posts.withColumn("request_id", F.lit(0).cast("bigint")), kind)
+    sums = window_sums(rows.withWatermark("received_at", watermark), STORE_KEYS[kind], length, slide)
+    return sums.select(
+        (F.col("window_end") - F.expr(f"INTERVAL {length} SECONDS")).alias("window_start"),
+        "window_end",
+        STORE_KEYS[kind],
+        "mentions",
+    )
