@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.hashtags import raw_hashtag_count, raw_hashtags
-from postlytics.functions.timefmt import hour_label
+from postlytics.functions.timefmt import epoch_pane, hour_label
 from postlytics.operators.filters import filter_language, match_requests
 from postlytics.operators.ranking import author_order, rank_within
 from postlytics.operators.windows import (
@@ -39,7 +39,7 @@ from postlytics.operators.windows import (
 )
 from postlytics.schema import LEADERBOARD_ID
 from postlytics.sources.store import latest_per_key, write_store_version
-from postlytics.streaming.sinks import keyed_upsert, read_current, run_to_end
+from postlytics.streaming.sinks import previous_version, read_current, run_to_end
 
 # Reads the posts source; the flag asks for a stream (True) or a batch (False).
 PostsReader = Callable[[bool], DataFrame]
@@ -79,16 +79,85 @@ def window_sums(rows: DataFrame, key: str, length: int, slide: int) -> DataFrame
     return sums.select("request_id", key, "mentions", F.col("window.end").alias("window_end"))
 
 
-def _store_versions(spark: SparkSession, store: str) -> tuple[int, object]:
-    """(next free version, latest stored window end) of a store."""
+def pane_sums(rows: DataFrame, key: str, slide: int) -> DataFrame:
+    """Per request, ``slide``-second pane and key, the sum of weights; works on streams too."""
+    pane = F.window("received_at", f"{slide} seconds")
+    sums = rows.groupBy("request_id", pane.alias("pane_window"), key).agg(F.sum("weight").alias("mentions"))
+    return sums.select("request_id", key, "mentions", epoch_pane(F.col("pane_window.start"), slide).alias("pane"))
+
+
+def windows_from_panes(panes: DataFrame, key: str, length: int, slide: int) -> DataFrame:
+    """Sliding-window sums, with the window end as a pane index, from pane sums."""
+    n = panes_per_window(length, slide)
+    sums = expand_to_windows(panes, n).groupBy("request_id", "start_pane", key).agg(
+        F.sum("mentions").alias("mentions")
+    )
+    return sums.select("request_id", key, "mentions", (F.col("start_pane") + F.lit(n)).alias("end_pane"))
+
+
+def _upsert_windows(windows: DataFrame, key: str, slide: int, store: str, version: int) -> None:
+    rows = windows.select(
+        "request_id", key, "mentions", F.timestamp_seconds(F.col("end_pane") * F.lit(slide)).alias("window_end")
+    )
+    write_store_version(
+        latest_per_key(rows, ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"]),
+        f"{store}/counts",
+        version,
+    )
+
+
+def _closed_until(spark: SparkSession, store: str, before_version: int | None = None):
+    """The newest closed pane recorded by earlier batches, or None."""
+    progress = previous_version(spark, f"{store}/closed", before_version if before_version is not None else 2**62)
+    return None if progress is None else progress.first()["max_pane"]
+
+
+def _window_closer(spark: SparkSession, store: str, key: str, length: int, slide: int):
+    """Batch writer of the count jobs.
+
+    The stream hands over closed panes. Once pane ``P`` is closed, every
+    pane up to ``P`` is, so every window ending by ``P + 1`` is closed; the
+    batch computes exactly the windows that closed since the previous batch
+    from the stored panes (at most ``n - 1`` panes back) and upserts each
+    key's latest one. Windows are thus written once, when closed.
+    """
+    n = panes_per_window(length, slide)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_store_version(batch, f"{store}/panes", batch_id)
+            before = _closed_until(spark, store, batch_id)
+            newest = batch.agg(F.max("pane")).first()[0]
+            known = [v for v in (before, newest) if v is not None]
+            top = max(known) if known else None
+            write_store_version(
+                spark.createDataFrame([(top,)], "max_pane bigint"), f"{store}/closed", batch_id
+            )
+            if top is None or top == before:
+                return
+            panes = spark.read.parquet(f"{store}/panes").where(F.col("version") <= F.lit(batch_id)).drop("version")
+            panes = panes.where(F.col("pane") <= F.lit(top))
+            if before is not None:
+                panes = panes.where(F.col("pane") >= F.lit(before + 2 - n))
+            closed = windows_from_panes(panes, key, length, slide).where(F.col("end_pane") <= F.lit(top + 1))
+            if before is not None:
+                closed = closed.where(F.col("end_pane") > F.lit(before + 1))
+            _upsert_windows(closed, key, slide, store, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def _next_version(spark: SparkSession, store: str) -> int:
     try:
-        log = spark.read.parquet(store)
+        last = spark.read.parquet(f"{store}/counts").agg(F.max("version")).first()[0]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0, None
+            return 0
         raise
-    row = log.agg(F.max("version").alias("v"), F.max("window_end").alias("e")).first()
-    return (0 if row["v"] is None else row["v"] + 1), row["e"]
+    return 0 if last is None else last + 1
 
 
 def run_windowed_store_job(
@@ -107,30 +176,57 @@ def run_windowed_store_job(
     """Streams posts into the keyed ``kind`` store and returns its current state.
 
     ``requests`` holds ``request_id, terms`` of the requests to run (already
-    restricted to this job's mode). Rows arriving more than ``watermark``
-    after the latest arrival seen are dropped, which bounds the state.
+    restricted to this job's mode). The stateful part of the stream sums
+    weights per one-``slide`` pane, so its state is one row per open pane
+    and key rather than one per window; rows arriving more than
+    ``watermark`` after the latest arrival seen are dropped, which bounds
+    it. Closed panes are stored and assembled into windows as they close.
     """
     key = STORE_KEYS[kind]
     panes_per_window(length, slide)
     stream = weighted_rows(matched_portuguese(read_posts(True), requests, broadcast_anchors), kind)
-    sums = window_sums(stream.withWatermark("received_at", watermark), key, length, slide)
-    upsert = keyed_upsert(store, ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"])
-    run_to_end(sums.writeStream.outputMode("append").foreachBatch(upsert), checkpoint, trigger)
+    panes = pane_sums(stream.withWatermark("received_at", watermark), key, slide)
+    writer = panes.writeStream.outputMode("append").foreachBatch(_window_closer(spark, store, key, length, slide))
+    run_to_end(writer, checkpoint, trigger)
+    _close_open_windows(spark, read_posts, requests, kind, store, length, slide, broadcast_anchors)
+    return read_store_state(spark, store, kind)
+
 
-    # The input is exhausted: close the windows still open, from the tail.
-    version, emitted_until = _store_versions(spark, store)
+def _close_open_windows(
+    spark: SparkSession,
+    read_posts: PostsReader,
+    requests: DataFrame,
+    kind: str,
+    store: str,
+    length: int,
+    slide: int,
+    broadcast_anchors: bool,
+) -> None:
+    """The input is exhausted: writes the windows still open, from the tail.
+
+    Panes after the newest closed one are summed from the input itself and
+    joined with the stored panes that those windows also cover.
+    """
+    key = STORE_KEYS[kind]
+    n = panes_per_window(length, slide)
+    top = _closed_until(spark, store)
     tail = read_posts(False)
-    if emitted_until is not None:
-        tail = tail.where(F.col("received_at") >= F.lit(emitted_until) - F.expr(f"INTERVAL {length} SECONDS"))
-    closing = window_sums(weighted_rows(matched_portuguese(tail, requests, broadcast_anchors), kind), key, length, slide)
-    if emitted_until is not None:
-        closing = closing.where(F.col("window_end") > F.lit(emitted_until))
-    write_store_version(
-        latest_per_key(closing, ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"]),
-        store,
-        version,
-    )
-    return read_store_state(spark, store, kind)
+    if top is not None:
+        tail = tail.where(F.col("received_at") >= F.timestamp_seconds(F.lit((top + 1) * slide)))
+    fresh = pane_sums(weighted_rows(matched_portuguese(tail, requests, broadcast_anchors), kind), key, slide)
+    panes = fresh
+    if top is not None:
+        fresh = fresh.where(F.col("pane") > F.lit(top))
+        stored = (
+            spark.read.parquet(f"{store}/panes")
+            .where(F.col("pane").between(top + 2 - n, top))
+            .select("request_id", key, "mentions", "pane")
+        )
+        panes = fresh.unionByName(stored)
+    windows = windows_from_panes(panes, key, length, slide)
+    if top is not None:
+        windows = windows.where(F.col("end_pane") > F.lit(top + 1))
+    _upsert_windows(windows, key, slide, store, _next_version(spark, store))
 
 
 def read_store_state(spark: SparkSession, store: str, kind: str) -> DataFrame:
@@ -140,7 +236,9 @@ def read_store_state(spark: SparkSession, store: str, kind: str) -> DataFrame:
     window end go to the larger value.
     """
     key = STORE_KEYS[kind]
-    return read_current(spark, store, ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"])
+    return read_current(
+        spark, f"{store}/counts", ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"]
+    )
 
 
 def _leaderboard_writer(spark: SparkSession, store: str, length: int, slide: int, k: int):
