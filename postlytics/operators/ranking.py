@@ -65,20 +65,30 @@ def author_candidates(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("followers_count").isNotNull() & F.col("screen_name").isNotNull())
 
 
-def top_authors(posts: DataFrame, k: int = 5) -> DataFrame:
-    """The k posts whose authors have most followers, by screen name."""
-    cands = author_candidates(posts).select("post_id", "screen_name", "followers_count")
-    return top_k(cands, author_order(), k).select("rank", "post_id", "screen_name", "followers_count")
+def top_authors(posts: DataFrame, k: int = 5, by: Sequence[str] = (), distinct_users: bool = False) -> DataFrame:
+    """The k posts whose authors have most followers, by screen name.
+
+    With ``by`` the ranking runs within each group (for instance a window).
+    With ``distinct_users`` each screen name first takes its highest count,
+    so one author holds at most one place.
+    """
+    if distinct_users:
+        return distinct_top_authors(posts, k, by)
+    cands = author_candidates(posts).select(*by, "post_id", "screen_name", "followers_count")
+    ranked = rank_within(cands, by, author_order(), k) if by else top_k(cands, author_order(), k)
+    return ranked.select(*by, "rank", "post_id", "screen_name", "followers_count")
 
 
-def distinct_top_authors(posts: DataFrame, k: int = 5) -> DataFrame:
+def distinct_top_authors(posts: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """The k distinct screen names with the highest follower counts."""
     per_author = (
         author_candidates(posts)
-        .groupBy("screen_name")
+        .groupBy(*by, "screen_name")
         .agg(F.max("followers_count").alias("followers_count"))
     )
-    return top_k(per_author, distinct_author_order(), k).select("rank", "screen_name", "followers_count")
+    order = distinct_author_order()
+    ranked = rank_within(per_author, by, order, k) if by else top_k(per_author, order, k)
+    return ranked.select(*by, "rank", "screen_name", "followers_count")
 
 
 def top_display_names(posts: DataFrame, k: int = 5) -> DataFrame:

@@ -154,7 +154,7 @@ def sliding_top_distinct_authors(posts: DataFrame, length: int = 30, slide: int
     )
 
 
-def leaderboard_entries_of(ranked: DataFrame, group: Sequence[str]) -> DataFrame:
+def top_users_map(ranked: DataFrame, group: Sequence[str]) -> DataFrame:
     """Folds ranked (followers, screen name) rows into the stored map per group."""
     entry = F.struct(
         F.col("rank"), F.col("followers_count").alias("key"), F.col("screen_name").alias("value")
@@ -297,7 +297,7 @@ def leaderboard_snapshots_at(
         F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(F.array())),
     ).where(F.col("as_of_s") >= F.lit(start_epoch_seconds))
     ranked = rank_within(placed, ["as_of_s"], author_order(), k)
-    maps = leaderboard_entries_of(ranked, ["as_of_s"])
+    maps = top_users_map(ranked, ["as_of_s"])
     points = (end_epoch_seconds - start_epoch_seconds) // step + 1
     grid = posts.sparkSession.range(points).select(
         (F.lit(start_epoch_seconds) + F.col("id") * F.lit(step)).alias("as_of_s")

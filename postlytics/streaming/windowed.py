@@ -32,7 +32,7 @@ from postlytics.operators.ranking import author_order, rank_within
 from postlytics.operators.windows import (
     author_pane_candidates,
     expand_to_windows,
-    leaderboard_entries_of,
+    top_users_map,
     panes_per_window,
     window_bounds,
     with_pane,
@@ -290,7 +290,7 @@ def _leaderboard_writer(spark: SparkSession, store: str, length: int, slide: int
         ranked = rank_within(
             expanded.where(F.col("post_id").isNotNull()), ["request_id", "start_pane"], author_order(), k
         )
-        maps = leaderboard_entries_of(ranked, ["request_id", "start_pane"])
+        maps = top_users_map(ranked, ["request_id", "start_pane"])
         empty = F.create_map().cast("map<bigint,string>")
         snapshots = touched.join(maps, ["request_id", "start_pane"], "left").select(
             "request_id",

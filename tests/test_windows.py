@@ -33,7 +33,7 @@ def test_hand_worked_windows(spark):
     top = windows.sliding_top_authors(pt, 30, 1, 5)
     maps = {
         r["window_end"]: r["users"]
-        for r in windows.leaderboard_entries_of(top, ["window_end"]).collect()
+        for r in windows.top_users_map(top, ["window_end"]).collect()
     }
     assert maps[at(14).replace(tzinfo=None)] == {500: "davi", 700: "caio", 900: "ana"}
     assert maps[at(31).replace(tzinfo=None)] == {100: "eva", 500: "davi", 700: "caio", 900: "ana"}
