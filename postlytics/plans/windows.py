@@ -207,12 +207,22 @@ GROUP BY hour
 
 
 def hashtag_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hashtag of Portuguese posts: all-history total beside its stored last-window count."""
-    pt = _portuguese(spark, tables_dir)
-    panes = windows.hashtag_panes(pt, 1)
-    stored = windows.latest_window_values(panes, "hashtag", 30, 1).withColumnRenamed("mentions", "stored")
-    totals = panes.groupBy("hashtag").agg(F.sum("mentions").alias("total"))
-    return totals.join(stored, "hashtag").select("hashtag", "total", "stored", "window_end")
+    """Per hashtag of Portuguese posts: all-history total beside its stored last-window count.
+
+    After the last arrival the store holds, for each hashtag, its count in
+    the window starting at its last one-second pane, which is that pane's
+    count; so the total and the stored value come from one aggregation of
+    the panes, with no join.
+    """
+    panes = windows.hashtag_panes(_portuguese(spark, tables_dir), 1)
+    per_tag = panes.groupBy("hashtag").agg(
+        F.sum("mentions").alias("total"),
+        F.max_by("mentions", "pane").alias("stored"),
+        F.max("pane").alias("last_pane"),
+    )
+    return per_tag.select(
+        "hashtag", "total", "stored", F.timestamp_seconds(F.col("last_pane") + F.lit(30)).alias("window_end")
+    )
 
 
 HASHTAG_STORE_DRIFT_SQL = f"""

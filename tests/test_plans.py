@@ -47,3 +47,15 @@ def test_window_top_k_limits_groups_before_the_shuffle(spark, data_root):
 def test_keyword_join_broadcasts_bounded_anchors(spark, data_root):
     df = requests.keyword_posts(spark, os.path.join(data_root, "sf0.001"))
     assert "BroadcastHashJoin" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_summary_limits_groups_before_the_shuffle(spark, data_root):
+    df = requests.topic_summary_job(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_store_drift_needs_no_join(spark, data_root):
+    df = windows.hashtag_store_drift(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
