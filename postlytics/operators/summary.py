@@ -56,21 +56,22 @@ def topic_summary(
     reduced = items.groupBy("request_id", "kind", "key").agg(
         F.when(F.first("kind") == "top_users", F.max("value")).otherwise(F.sum("value")).alias("value")
     )
-    # Hashtags and users are ranked with a literal limit, which Spark runs as a
-    # partial group limit in every task, so even a request matching most posts
-    # ships only k rows per task; hours are all kept and need no ranking.
+    # One ranking with a literal limit, which Spark runs as a partial group
+    # limit in every task, so even a request matching most posts ships only
+    # k rows per task. Hours are all kept: each hour is a group of its own.
+    group = F.when(F.col("kind") == "hours", F.col("key"))
     ranked = rank_within(
-        reduced.where(F.col("kind") != "hours"),
-        ["request_id", "kind"],
+        reduced.withColumn("_group", group),
+        ["request_id", "kind", "_group"],
         [F.col("value").desc(), F.col("key").asc()],
         max(k_hashtags, k_users),
     )
-    limit = F.when(F.col("kind") == "hashtags", F.lit(k_hashtags)).otherwise(F.lit(k_users))
-    kept = (
-        ranked.where(F.col("rank") <= limit)
-        .drop("rank")
-        .unionByName(reduced.where(F.col("kind") == "hours"))
+    limit = (
+        F.when(F.col("kind") == "hashtags", F.lit(k_hashtags))
+        .when(F.col("kind") == "top_users", F.lit(k_users))
+        .otherwise(F.lit(1))
     )
+    kept = ranked.where(F.col("rank") <= limit).drop("rank", "_group")
     maps = kept.groupBy("request_id", "kind").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("entries")
     )

@@ -59,3 +59,9 @@ def test_store_drift_needs_no_join(spark, data_root):
     df = windows.hashtag_store_drift(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan
+
+
+def test_summary_matches_keywords_once(spark, data_root):
+    df = requests.topic_summary_job(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1
