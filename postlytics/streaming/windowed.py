@@ -180,7 +180,9 @@ def run_windowed_store_job(
     weights per one-``slide`` pane, so its state is one row per open pane
     and key rather than one per window; rows arriving more than
     ``watermark`` after the latest arrival seen are dropped, which bounds
-    it. Closed panes are stored and assembled into windows as they close.
+    it. Closed panes are stored and assembled into windows as they close;
+    when the input is exhausted, the windows still open are built from the
+    panes left in the state.
     """
     key = STORE_KEYS[kind]
     panes_per_window(length, slide)
@@ -188,41 +190,51 @@ def run_windowed_store_job(
     panes = pane_sums(stream.withWatermark("received_at", watermark), key, slide)
     writer = panes.writeStream.outputMode("append").foreachBatch(_window_closer(spark, store, key, length, slide))
     run_to_end(writer, checkpoint, trigger)
-    _close_open_windows(spark, read_posts, requests, kind, store, length, slide, broadcast_anchors)
+    _close_open_windows(spark, checkpoint, kind, store, length, slide)
     return read_store_state(spark, store, kind)
 
 
+def open_panes(spark: SparkSession, checkpoint: str, key: str, slide: int) -> DataFrame | None:
+    """Panes the stream's state still holds (not yet closed), or None if it has none.
+
+    Read with Spark's state data source from the checkpoint of the pane
+    aggregation; the key is ``(request_id, pane window, key)`` and the value
+    the running sum.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        flat = state.select("key.*", "value.*")
+    except Exception as err:
+        if "STATE" in str(err).upper() or "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    named = flat.toDF("request_id", "pane_window", key, "mentions")
+    return named.select("request_id", key, "mentions", epoch_pane(F.col("pane_window.start"), slide).alias("pane"))
+
+
 def _close_open_windows(
-    spark: SparkSession,
-    read_posts: PostsReader,
-    requests: DataFrame,
-    kind: str,
-    store: str,
-    length: int,
-    slide: int,
-    broadcast_anchors: bool,
+    spark: SparkSession, checkpoint: str, kind: str, store: str, length: int, slide: int
 ) -> None:
-    """The input is exhausted: writes the windows still open, from the tail.
+    """The input is exhausted: writes the windows that are still open.
 
-    Panes after the newest closed one are summed from the input itself and
-    joined with the stored panes that those windows also cover.
+    They are built from the panes the stream's state still holds and the
+    stored closed panes those windows also cover, so the input is not read
+    again.
     """
     key = STORE_KEYS[kind]
     n = panes_per_window(length, slide)
+    pending = open_panes(spark, checkpoint, key, slide)
+    if pending is None:
+        return
     top = _closed_until(spark, store)
-    tail = read_posts(False)
-    if top is not None:
-        tail = tail.where(F.col("received_at") >= F.timestamp_seconds(F.lit((top + 1) * slide)))
-    fresh = pane_sums(weighted_rows(matched_portuguese(tail, requests, broadcast_anchors), kind), key, slide)
-    panes = fresh
+    panes = pending
     if top is not None:
-        fresh = fresh.where(F.col("pane") > F.lit(top))
         stored = (
             spark.read.parquet(f"{store}/panes")
             .where(F.col("pane").between(top + 2 - n, top))
             .select("request_id", key, "mentions", "pane")
         )
-        panes = fresh.unionByName(stored)
+        panes = pending.unionByName(stored)
     windows = windows_from_panes(panes, key, length, slide)
     if top is not None:
         windows = windows.where(F.col("end_pane") > F.lit(top + 1))
