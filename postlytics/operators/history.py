@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.hashtags import normalized_hashtag_count, raw_hashtag_count
 from postlytics.functions.timefmt import hour_label
-from postlytics.operators.ranking import hashtag_counts
+from postlytics.operators.ranking import count_order, hashtag_counts, rank_within
 
 
 def hashtag_totals(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,3 +53,15 @@ def hourly_activity(posts: DataFrame) -> DataFrame:
             F.sum(normalized_hashtag_count(F.col("text"))).alias("normalized_hashtags"),
         )
     )
+
+
+def top_hashtags_per_hour(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent raw hashtags of each creation hour, ranked.
+
+    Counts are reduced per (hour, hashtag) before the shuffle and the ranking
+    keeps k rows per hour in every task, so an hour dominated by one burst
+    costs no more than any other.
+    """
+    counts = hashtag_counts(_dated(posts), by=["hour"])
+    ranked = rank_within(counts, ["hour"], count_order(), k)
+    return ranked.select("hour", "rank", "hashtag", "mentions")

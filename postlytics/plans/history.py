@@ -208,3 +208,19 @@ SAMPLE_POSTS_SQL = """
 SELECT * FROM posts
 WHERE ('0x' || substr(md5('42:' || CAST(post_id AS VARCHAR)), 1, 8))::UBIGINT < 0.1 * 4294967296
 """
+
+
+
+def top_hashtags_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent raw hashtags within each creation hour."""
+    return history.top_hashtags_per_hour(posts(spark, tables_dir), k=10)
+
+
+TOP_HASHTAGS_PER_HOUR_SQL = f"""
+SELECT * FROM (
+  SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY mentions DESC, hashtag) AS rank, hashtag, mentions
+  FROM (SELECT hour, hashtag, count(*) AS mentions
+        FROM (SELECT {_HOUR} AS hour, unnest({_RAW}) AS hashtag FROM posts WHERE created_at IS NOT NULL)
+        GROUP BY hour, hashtag)
+) WHERE rank <= 10
+"""

@@ -55,6 +55,7 @@ PAIRS = {
     "running_top_hashtags": (jobs.running_top_hashtags, jobs.RUNNING_TOP_HASHTAGS_SQL),
     "running_top_display_names": (jobs.running_top_display_names, jobs.RUNNING_TOP_DISPLAY_NAMES_SQL),
     "rejected_feed_records": (ingest.rejected_feed_records, ingest.REJECTED_FEED_RECORDS_SQL),
+    "top_hashtags_per_hour": (history.top_hashtags_per_hour, history.TOP_HASHTAGS_PER_HOUR_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")
