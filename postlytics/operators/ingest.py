@@ -11,7 +11,7 @@ from postlytics.schema import POST_COLUMNS
 RECORD_KEY = ("topic", "topic_partition", "record_offset")
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame) -> DataFrame:
     """Every record with its parsed value and ``reason`` (null when kept).
 
     The type name of every known field is produced by a one-row generator
@@ -30,16 +30,16 @@ def judge_records(records: DataFrame) -> DataFrame:
 
 def decode_posts(records: DataFrame) -> DataFrame:
     """Typed posts of the records that decode, keyed by their topic position."""
-    judged = judge_records(records)
+    classified = classify_records(records)
     cols = decoded_post_columns(F.col("_parsed"), F.col("record_ts"))
-    return judged.where(F.col("reason").isNull()).select(
+    return classified.where(F.col("reason").isNull()).select(
         *RECORD_KEY, *[cols[name].alias(name) for name in POST_COLUMNS]
     )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that fail decoding, with the first reason that applies."""
-    return judge_records(records).where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason")
+    return classify_records(records).where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason")
 
 
 def decode_with_outcome(records: DataFrame) -> DataFrame:
@@ -48,10 +48,10 @@ def decode_with_outcome(records: DataFrame) -> DataFrame:
     One pass that serves both the posts table (``reason`` null) and the
     quarantine (``reason`` set), e.g. as two partitions of one sink.
     """
-    judged = judge_records(records)
+    classified = classify_records(records)
     cols = decoded_post_columns(F.col("_parsed"), F.col("record_ts"))
     kept = F.col("reason").isNull()
-    return judged.select(
+    return classified.select(
         *RECORD_KEY,
         *[F.when(kept, cols[name]).alias(name) for name in POST_COLUMNS],
         "reason",

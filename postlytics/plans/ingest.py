@@ -47,7 +47,7 @@ def _wrong_type_sql(path: str, kind: str) -> str:
 
 
 # DuckDB: every topic record with the reason it is dropped, null when kept.
-JUDGED_RECORDS_SQL = f"""
+CLASSIFIED_RECORDS_SQL = f"""
 SELECT *, CASE
   WHEN value IS NULL THEN 'null'
   WHEN value = '' THEN 'empty'
@@ -63,7 +63,7 @@ FROM feed_records
 """
 
 REJECTED_FEED_RECORDS_SQL = f"""
-SELECT topic, topic_partition, record_offset, reason FROM ({JUDGED_RECORDS_SQL}) WHERE reason IS NOT NULL
+SELECT topic, topic_partition, record_offset, reason FROM ({CLASSIFIED_RECORDS_SQL}) WHERE reason IS NOT NULL
 """
 
 # DuckDB: typed posts of the kept records (createdAt read as English
@@ -79,5 +79,5 @@ SELECT topic, topic_partition, record_offset,
   json_extract_string(value, '$.user.screenName') AS screen_name,
   json_extract_string(value, '$.user.name') AS user_name,
   CAST(json_extract_string(value, '$.user.followersCount') AS BIGINT) AS followers_count
-FROM ({JUDGED_RECORDS_SQL}) WHERE reason IS NULL
+FROM ({CLASSIFIED_RECORDS_SQL}) WHERE reason IS NULL
 """

@@ -39,7 +39,7 @@ def run_topic_ingest(
 ) -> None:
     """Decodes the topic into ``<output>/outcome=kept`` (posts) and ``outcome=rejected``.
 
-    One pass judges every record; kept records become typed posts and the
+    One pass classifies every record; kept records become typed posts and the
     rest go to the quarantine with their reason. The file sink's commit log
     makes each record land exactly once across restarts.
     """
