@@ -1,7 +1,7 @@
 """The live analyses: sliding-window stores fed by a stream of posts.
 
 Each job keeps Portuguese posts that match a tracked request's terms and
-writes what the reference job wrote every second:
+keeps a store the way a live tracking job updates it every second:
 
 * popular hashtags: each closed window's count per raw hashtag overwrites
   that hashtag's stored count;
@@ -11,11 +11,11 @@ writes what the reference job wrote every second:
   overwrite the single leaderboard row.
 
 Windows follow arrival time (``received_at``), are epoch-aligned and cover
-``[start, end)``. The count jobs use Spark's event-time windows with a
-watermark in append mode, so a window is written once it is closed and
-state older than the watermark is dropped. Input is processed with
-``availableNow``; when it is exhausted, the windows the watermark still
-holds open are closed from the tail of the input in one batch step.
+``[start, end)``. The count jobs aggregate one-``slide`` panes with an
+event-time watermark in append mode, store each pane once it is closed and
+assemble every window from the stored panes once its last pane has closed.
+Input is processed with ``availableNow``; when it is exhausted, the windows
+still open are built from the panes left in the stream's state.
 """
 
 from __future__ import annotations
