@@ -57,17 +57,19 @@ def request_anchors(requests: DataFrame) -> DataFrame:
     )
 
 
-def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: bool = True) -> DataFrame:
+def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: bool | None = None) -> DataFrame:
     """``request_id`` plus the post columns, once per request and matching post row.
 
     Each post's distinct words are joined on the anchors, then the row is
     kept when some alternative's words are all among the post's words. Of the
     request's anchors present in the post only the first one yields the row,
     so a post matching several alternatives still appears once per request.
-    The anchors are broadcast when ``broadcast_anchors`` is set; the caller
-    should pass a request table whose size is bounded (see
-    ``anchors_fit_broadcast``).
+    The anchors are broadcast when ``broadcast_anchors`` is set, or, when it
+    is None, if ``anchors_fit_broadcast`` finds them few enough; otherwise
+    the join is left to the planner (a shuffle join on the word).
     """
+    if broadcast_anchors is None:
+        broadcast_anchors = anchors_fit_broadcast(requests)
     anchors = request_anchors(requests)
     if broadcast_anchors:
         anchors = F.broadcast(anchors)

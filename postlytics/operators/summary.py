@@ -12,7 +12,7 @@ from postlytics.operators.ranking import rank_within
 
 
 def topic_summary(
-    posts: DataFrame, requests: DataFrame, k_hashtags: int = 10, k_users: int = 5, broadcast_anchors: bool = True
+    posts: DataFrame, requests: DataFrame, k_hashtags: int = 10, k_users: int = 5, broadcast_anchors: bool | None = None
 ) -> DataFrame:
     """``request_id, topic, hashtags, hours, top_users`` for every request.
 

@@ -10,6 +10,7 @@ half-written folders invisible. Readers reduce the log to one row per key.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def latest_version_number(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Highest ``version=<n>`` folder of a store (below ``before``), from the file listing.
+
+    Only file names are read, so the cost does not grow with the rows the
+    store holds. None when the store has no version yet.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return None
+    versions = {int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))}
+    if before is not None:
+        versions = {v for v in versions if v < before}
+    return max(versions) if versions else None
+
+
+_VERSION_DIR = re.compile(r"/version=(\d+)/")
+
+
 def write_store_version(rows: DataFrame, path: str, version: int) -> None:
     """Write ``rows`` as version ``version`` of the store at ``path``."""
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={int(version)}")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.sources.store import latest_per_key, write_store_version
+from postlytics.sources.store import latest_per_key, latest_version_number, write_store_version
 
 
 def keyed_upsert(
@@ -28,16 +28,10 @@ def keyed_upsert(
 
 def previous_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows of the latest version before ``batch_id``, or None if there is none."""
-    try:
-        log = spark.read.parquet(path).where(F.col("version") < F.lit(batch_id))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    last = log.agg(F.max("version")).first()[0]
+    last = latest_version_number(spark, path, before=batch_id)
     if last is None:
         return None
-    return log.where(F.col("version") == F.lit(last)).drop("version")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={last}")
 
 
 def read_current(

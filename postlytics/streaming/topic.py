@@ -17,7 +17,7 @@ from postlytics.functions.timefmt import hour_label
 from postlytics.operators.ingest import RECORD_KEY, decode_posts, decode_with_outcome
 from postlytics.operators.ranking import count_order, top_k
 from postlytics.schema import POST_COLUMNS
-from postlytics.sources.store import write_store_version
+from postlytics.sources.store import latest_version_number, write_store_version
 from postlytics.streaming.sinks import keyed_upsert, previous_version, read_current, run_to_end
 
 # Reads the topic's records as a stream.
@@ -205,6 +205,5 @@ def run_approx_top_hashtags(
 
 
 def _latest_version(spark: SparkSession, path: str) -> DataFrame:
-    log = spark.read.parquet(path)
-    last = log.agg(F.max("version")).first()[0]
-    return log.where(F.col("version") == F.lit(last)).drop("version")
+    last = latest_version_number(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/version={last}")

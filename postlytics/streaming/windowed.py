@@ -38,7 +38,7 @@ from postlytics.operators.windows import (
     with_pane,
 )
 from postlytics.schema import LEADERBOARD_ID
-from postlytics.sources.store import latest_per_key, write_store_version
+from postlytics.sources.store import latest_per_key, latest_version_number, write_store_version
 from postlytics.streaming.sinks import previous_version, read_current, run_to_end
 
 # Reads the posts source; the flag asks for a stream (True) or a batch (False).
@@ -48,7 +48,7 @@ PostsReader = Callable[[bool], DataFrame]
 STORE_KEYS = {"hashtags": "hashtag", "hours": "hour"}
 
 
-def matched_portuguese(posts: DataFrame, requests: DataFrame, broadcast_anchors: bool = True) -> DataFrame:
+def matched_portuguese(posts: DataFrame, requests: DataFrame, broadcast_anchors: bool | None = None) -> DataFrame:
     """Portuguese posts matching each request, with its ``request_id``."""
     return match_requests(filter_language(posts, "pt"), requests, broadcast_anchors)
 
@@ -151,12 +151,7 @@ def _window_closer(spark: SparkSession, store: str, key: str, length: int, slide
 
 
 def _next_version(spark: SparkSession, store: str) -> int:
-    try:
-        last = spark.read.parquet(f"{store}/counts").agg(F.max("version")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
-        raise
+    last = latest_version_number(spark, f"{store}/counts")
     return 0 if last is None else last + 1
 
 
@@ -171,7 +166,7 @@ def run_windowed_store_job(
     slide: int = 1,
     watermark: str = "20 minutes",
     trigger: dict | None = None,
-    broadcast_anchors: bool = True,
+    broadcast_anchors: bool | None = None,
 ) -> DataFrame:
     """Streams posts into the keyed ``kind`` store and returns its current state.
 
@@ -325,7 +320,7 @@ def run_top_followers_job(
     slide: int = 1,
     k: int = 5,
     trigger: dict | None = None,
-    broadcast_anchors: bool = True,
+    broadcast_anchors: bool | None = None,
 ) -> DataFrame:
     """Streams posts into leaderboard snapshots; returns one per request and window."""
     matched = matched_portuguese(read_posts(True), requests, broadcast_anchors).select(
