@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.hashtags import raw_hashtag_count, raw_hashtags
@@ -308,3 +308,60 @@ def leaderboard_snapshots_at(
         F.timestamp_seconds("as_of_s").alias("as_of"),
         F.coalesce(F.col("users"), empty).alias("users"),
     )
+
+
+def stored_values_series(
+    panes: DataFrame,
+    key: str,
+    start_epoch_seconds: int,
+    end_epoch_seconds: int,
+    step: int = 60,
+    length: int = 30,
+) -> DataFrame:
+    """What a windowed keyed store holds at every point of a time grid.
+
+    For each grid point ``as_of`` and each key with a window ending at or
+    before it: the value and end of the key's latest such window, as
+    ``latest_window_values`` gives for one point (one-second panes). A key
+    with panes in ``[as_of - length, as_of)`` holds their sum, with the
+    window ending at ``as_of``; otherwise it holds its last pane's count,
+    carried forward from ``pane + length + 1`` until its next pane. The
+    next pane comes from ``lead`` over each key's panes, whose number is
+    bounded by the seconds of the span, not by the rows.
+    """
+    if step <= 0 or end_epoch_seconds < start_epoch_seconds:
+        raise ValueError("the grid needs a positive step and start <= end")
+
+    def grid_points(low: Column, high: Column) -> Column:
+        low = F.greatest(low, F.lit(start_epoch_seconds))
+        high = F.least(high, F.lit(end_epoch_seconds))
+        first = low + F.pmod(F.lit(start_epoch_seconds) - low, F.lit(step))
+        return F.when(first <= high, F.sequence(first, high, F.lit(step))).otherwise(F.array().cast("array<bigint>"))
+
+    recent = panes.select(
+        key,
+        "mentions",
+        F.explode(grid_points(F.col("pane") + 1, F.col("pane") + length)).alias("as_of_s"),
+    )
+    sums = recent.groupBy(key, "as_of_s").agg(F.sum("mentions").alias("mentions")).select(
+        key, "as_of_s", "mentions", F.col("as_of_s").alias("end_s")
+    )
+    following = F.lead("pane").over(Window.partitionBy(key).orderBy("pane"))
+    with_next = panes.withColumn("next_pane", following)
+    carried = with_next.select(
+        key,
+        "mentions",
+        (F.col("pane") + F.lit(length)).alias("end_s"),
+        F.explode(
+            grid_points(
+                F.col("pane") + F.lit(length + 1),
+                F.coalesce(F.col("next_pane"), F.lit(end_epoch_seconds)),
+            )
+        ).alias("as_of_s"),
+    ).select(key, "as_of_s", "mentions", "end_s")
+    return sums.unionByName(carried).select(
+        F.timestamp_seconds("as_of_s").alias("as_of"),
+        key,
+        "mentions",
+        F.timestamp_seconds("end_s").alias("window_end"),
+    )

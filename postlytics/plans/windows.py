@@ -259,3 +259,22 @@ maps AS (
 SELECT g.as_of, 'top5' AS id, coalesce(m.users, MAP([]::BIGINT[], []::VARCHAR[])) AS users
 FROM grid g LEFT JOIN maps m USING (as_of)
 """
+
+
+
+def stored_hashtag_counts_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the windowed hashtag store of Portuguese posts holds at each minute of the span."""
+    start, end, step = LEADERBOARD_GRID
+    panes = windows.hashtag_panes(_portuguese(spark, tables_dir), 1)
+    return windows.stored_values_series(panes, "hashtag", _epoch(start), _epoch(end), step, 30)
+
+
+STORED_HASHTAG_COUNTS_SERIES_SQL = f"""
+WITH counts AS ({SLIDING_HASHTAG_COUNTS_SQL}),
+grid AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '{LEADERBOARD_GRID[0]}+00', TIMESTAMPTZ '{LEADERBOARD_GRID[1]}+00',
+                                INTERVAL {LEADERBOARD_GRID[2]} SECOND)) AS as_of),
+keyed AS (SELECT g.as_of, h.hashtag FROM grid g, (SELECT DISTINCT hashtag FROM counts) h)
+SELECT k.as_of, k.hashtag, c.mentions, c.window_end
+FROM keyed k ASOF JOIN counts c ON k.hashtag = c.hashtag AND c.window_end <= k.as_of
+"""

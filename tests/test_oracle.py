@@ -56,6 +56,10 @@ PAIRS = {
     "running_top_display_names": (jobs.running_top_display_names, jobs.RUNNING_TOP_DISPLAY_NAMES_SQL),
     "rejected_feed_records": (ingest.rejected_feed_records, ingest.REJECTED_FEED_RECORDS_SQL),
     "top_hashtags_per_hour": (history.top_hashtags_per_hour, history.TOP_HASHTAGS_PER_HOUR_SQL),
+    "stored_hashtag_counts_series": (
+        windows.stored_hashtag_counts_series,
+        windows.STORED_HASHTAG_COUNTS_SERIES_SQL,
+    ),
 }
 
 FOLDERS = ("sf0.001", "odd")
