@@ -1,7 +1,7 @@
 """Command line: run the tracking job over landed post files.
 
     python -m postlytics TERMS MODE --posts DIR --store DIR --checkpoint DIR
-        [--window 30] [--slide 1] [--every SECONDS]
+        [--lang pt] [--window 30] [--slide 1] [--every SECONDS]
 
 Without ``--every`` the job processes the files available now and stops;
 with it, the job keeps running and starts a micro-batch every SECONDS.
@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", help="format of the post files")
     parser.add_argument("--store", required=True, help="folder of the keyed result store")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
+    parser.add_argument("--lang", default="pt", help="language code the posts must carry exactly")
     parser.add_argument("--window", type=int, default=30, help="window length in seconds")
     parser.add_argument("--slide", type=int, default=1, help="window slide in seconds")
     parser.add_argument("--every", type=int, default=None, help="seconds between micro-batches")
@@ -35,7 +36,9 @@ def main(argv: list[str] | None = None) -> None:
         return read_posts(spark, args.posts, fmt=args.format, streaming=streaming)
 
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else None
-    result = run_analysis(spark, reader, args.terms, mode, args.store, args.checkpoint, args.window, args.slide, trigger)
+    result = run_analysis(
+        spark, reader, args.terms, mode, args.store, args.checkpoint, args.window, args.slide, trigger, args.lang
+    )
     result.show(50, truncate=False)
 
 

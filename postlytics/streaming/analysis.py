@@ -1,7 +1,7 @@
 """The tracking job as one call: keyword, mode, sliding windows and store.
 
-It follows posts that match a keyword expression, keeps the Portuguese ones
-and runs one of three analyses over sliding windows of arrival time, each
+It follows posts that match a keyword expression, keeps those in one
+language (Portuguese, ``pt``, unless told otherwise) and runs one of three analyses over sliding windows of arrival time, each
 written to its keyed store:
 
 * ``HASHTAGS_MAIS_POPULARES``: most popular hashtags (count per hashtag);
@@ -37,14 +37,19 @@ def run_analysis(
     length: int = 30,
     slide: int = 1,
     trigger: dict | None = None,
+    lang: str = "pt",
 ) -> DataFrame:
-    """Runs the analysis ``mode`` for posts matching ``terms``; returns the store state."""
+    """Runs the analysis ``mode`` for posts in ``lang`` matching ``terms``; returns the store state."""
     key = analysis_mode(mode)
     if not terms or not terms.strip():
         raise ValueError("the tracking job needs keyword terms")
     requests = spark.createDataFrame([(0, terms)], "request_id bigint, terms string")
     if key == MODE_TOP_FOLLOWERS:
-        return run_top_followers_job(spark, read_posts, requests, store, checkpoint, length, slide, 5, trigger)
+        return run_top_followers_job(
+            spark, read_posts, requests, store, checkpoint, length, slide, 5, trigger, lang=lang
+        )
     kind = "hashtags" if key == MODE_POPULAR_HASHTAGS else "hours"
     assert key in (MODE_POPULAR_HASHTAGS, MODE_HASHTAGS_BY_HOUR)
-    return run_windowed_store_job(spark, read_posts, requests, kind, store, checkpoint, length, slide, trigger=trigger)
+    return run_windowed_store_job(
+        spark, read_posts, requests, kind, store, checkpoint, length, slide, trigger=trigger, lang=lang
+    )

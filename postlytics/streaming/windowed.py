@@ -48,9 +48,11 @@ PostsReader = Callable[[bool], DataFrame]
 STORE_KEYS = {"hashtags": "hashtag", "hours": "hour"}
 
 
-def matched_portuguese(posts: DataFrame, requests: DataFrame, broadcast_anchors: bool | None = None) -> DataFrame:
-    """Portuguese posts matching each request, with its ``request_id``."""
-    return match_requests(filter_language(posts, "pt"), requests, broadcast_anchors)
+def matched_portuguese(
+    posts: DataFrame, requests: DataFrame, broadcast_anchors: bool | None = None, lang: str = "pt"
+) -> DataFrame:
+    """Posts in ``lang`` (Portuguese by default) matching each request, with its ``request_id``."""
+    return match_requests(filter_language(posts, lang), requests, broadcast_anchors)
 
 
 def weighted_rows(matched: DataFrame, kind: str) -> DataFrame:
@@ -167,6 +169,7 @@ def run_windowed_store_job(
     watermark: str = "20 minutes",
     trigger: dict | None = None,
     broadcast_anchors: bool | None = None,
+    lang: str = "pt",
 ) -> DataFrame:
     """Streams posts into the keyed ``kind`` store and returns its current state.
 
@@ -181,7 +184,7 @@ def run_windowed_store_job(
     """
     key = STORE_KEYS[kind]
     panes_per_window(length, slide)
-    stream = weighted_rows(matched_portuguese(read_posts(True), requests, broadcast_anchors), kind)
+    stream = weighted_rows(matched_portuguese(read_posts(True), requests, broadcast_anchors, lang), kind)
     panes = pane_sums(stream.withWatermark("received_at", watermark), key, slide)
     writer = panes.writeStream.outputMode("append").foreachBatch(_window_closer(spark, store, key, length, slide))
     run_to_end(writer, checkpoint, trigger)
@@ -321,9 +324,10 @@ def run_top_followers_job(
     k: int = 5,
     trigger: dict | None = None,
     broadcast_anchors: bool | None = None,
+    lang: str = "pt",
 ) -> DataFrame:
     """Streams posts into leaderboard snapshots; returns one per request and window."""
-    matched = matched_portuguese(read_posts(True), requests, broadcast_anchors).select(
+    matched = matched_portuguese(read_posts(True), requests, broadcast_anchors, lang).select(
         "request_id", "received_at", "post_id", "screen_name", "followers_count"
     )
     writer = matched.writeStream.outputMode("append").foreachBatch(_leaderboard_writer(spark, store, length, slide, k))
