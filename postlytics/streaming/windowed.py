@@ -32,8 +32,9 @@ from postlytics.operators.ranking import author_order, rank_within
 from postlytics.operators.windows import (
     author_pane_candidates,
     expand_to_windows,
-    top_users_map,
+    latest_window_values,
     panes_per_window,
+    top_users_map,
     window_bounds,
     with_pane,
 )
@@ -88,24 +89,9 @@ def pane_sums(rows: DataFrame, key: str, slide: int) -> DataFrame:
     return sums.select("request_id", key, "mentions", epoch_pane(F.col("pane_window.start"), slide).alias("pane"))
 
 
-def windows_from_panes(panes: DataFrame, key: str, length: int, slide: int) -> DataFrame:
-    """Sliding-window sums, with the window end as a pane index, from pane sums."""
-    n = panes_per_window(length, slide)
-    sums = expand_to_windows(panes, n).groupBy("request_id", "start_pane", key).agg(
-        F.sum("mentions").alias("mentions")
-    )
-    return sums.select("request_id", key, "mentions", (F.col("start_pane") + F.lit(n)).alias("end_pane"))
-
-
-def _upsert_windows(windows: DataFrame, key: str, slide: int, store: str, version: int) -> None:
-    rows = windows.select(
-        "request_id", key, "mentions", F.timestamp_seconds(F.col("end_pane") * F.lit(slide)).alias("window_end")
-    )
-    write_store_version(
-        latest_per_key(rows, ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"]),
-        f"{store}/counts",
-        version,
-    )
+def _write_latest(latest: DataFrame, key: str, store: str, version: int) -> None:
+    rows = latest.select("request_id", key, "mentions", "window_end")
+    write_store_version(rows, f"{store}/counts", version)
 
 
 def _closed_until(spark: SparkSession, store: str, before_version: int | None = None):
@@ -118,10 +104,11 @@ def _window_closer(spark: SparkSession, store: str, key: str, length: int, slide
     """Batch writer of the count jobs.
 
     The stream hands over closed panes. Once pane ``P`` is closed, every
-    pane up to ``P`` is, so every window ending by ``P + 1`` is closed; the
-    batch computes exactly the windows that closed since the previous batch
-    from the stored panes (at most ``n - 1`` panes back) and upserts each
-    key's latest one. Windows are thus written once, when closed.
+    pane up to ``P`` is, so every window ending by ``P + 1`` is closed. Of
+    the windows that closed since the previous batch, each key's latest one
+    is written (the earlier ones would be overwritten within the batch
+    anyway); it is computed from the stored panes, at most ``n - 1`` panes
+    back, without expanding them into windows.
     """
     n = panes_per_window(length, slide)
 
@@ -142,10 +129,8 @@ def _window_closer(spark: SparkSession, store: str, key: str, length: int, slide
             panes = panes.where(F.col("pane") <= F.lit(top))
             if before is not None:
                 panes = panes.where(F.col("pane") >= F.lit(before + 2 - n))
-            closed = windows_from_panes(panes, key, length, slide).where(F.col("end_pane") <= F.lit(top + 1))
-            if before is not None:
-                closed = closed.where(F.col("end_pane") > F.lit(before + 1))
-            _upsert_windows(closed, key, slide, store, batch_id)
+            latest = latest_window_values(panes, key, length, slide, (top + 1) * slide, by=["request_id"])
+            _write_latest(latest, key, store, batch_id)
         finally:
             batch.unpersist()
 
@@ -215,7 +200,8 @@ def _close_open_windows(
 ) -> None:
     """The input is exhausted: writes the windows that are still open.
 
-    They are built from the panes the stream's state still holds and the
+    Each key's last window starts at its last pane, so its value is that
+    pane's sum; the panes come from the stream's state (still open) and the
     stored closed panes those windows also cover, so the input is not read
     again.
     """
@@ -233,10 +219,8 @@ def _close_open_windows(
             .select("request_id", key, "mentions", "pane")
         )
         panes = pending.unionByName(stored)
-    windows = windows_from_panes(panes, key, length, slide)
-    if top is not None:
-        windows = windows.where(F.col("end_pane") > F.lit(top + 1))
-    _upsert_windows(windows, key, slide, store, _next_version(spark, store))
+    latest = latest_window_values(panes, key, length, slide, by=["request_id"])
+    _write_latest(latest, key, store, _next_version(spark, store))
 
 
 def read_store_state(spark: SparkSession, store: str, kind: str) -> DataFrame:
