@@ -28,7 +28,7 @@ def latest_version_number(spark: SparkSession, path: str, before: int | None = N
     try:
         files = spark.read.parquet(path).inputFiles()
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if not nothing_written(err):
             raise
         return None
     versions = {int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))}
@@ -40,19 +40,33 @@ def latest_version_number(spark: SparkSession, path: str, before: int | None = N
 _VERSION_DIR = re.compile(r"/version=(\d+)/")
 
 
+def nothing_written(err: AnalysisException) -> bool:
+    """Whether a read failed only because no data has been written there yet."""
+    condition = (err.getCondition() or "") if hasattr(err, "getCondition") else ""
+    text = f"{condition} {err}"
+    return any(
+        marker in text for marker in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "Unable to infer schema")
+    )
+
+
 def write_store_version(rows: DataFrame, path: str, version: int) -> None:
     """Write ``rows`` as version ``version`` of the store at ``path``."""
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={int(version)}")
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All versions of a store, with a ``version`` column; empty if none yet."""
+def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """All versions of a store, with a ``version`` column; empty if none yet.
+
+    ``schema`` describes the rows without ``version``; it is only used when
+    nothing has been written, so that readers still get the right columns.
+    """
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if not nothing_written(err):
             raise
-        return spark.createDataFrame([], schema.add("version", "int"))
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn("version", F.lit(None).cast("int"))
 
 
 def latest_per_key(

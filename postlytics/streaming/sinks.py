@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.sources.store import latest_per_key, latest_version_number, write_store_version
+from postlytics.sources.store import latest_per_key, latest_version_number, read_store, write_store_version
 
 
 def keyed_upsert(
@@ -34,10 +34,26 @@ def previous_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 
 def read_current(
-    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    schema: str,
 ) -> DataFrame:
-    """Current state of a keyed store: the latest row per key."""
-    return latest_per_key(spark.read.parquet(path), keys, order, values)
+    """Current state of a keyed store: the latest row per key; empty before any write.
+
+    ``schema`` is the DDL of the stored rows, used when nothing was written.
+    """
+    return latest_per_key(read_store(spark, path, schema), keys, order, values)
+
+
+def read_latest_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of the newest version of a store; empty before any write."""
+    last = latest_version_number(spark, path)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{path.rstrip('/')}/version={last}")
 
 
 def run_to_end(writer, checkpoint: str, trigger: dict | None = None, timeout_s: float | None = None):

@@ -16,13 +16,17 @@ from postlytics.functions.hashtags import normalized_hashtags
 from postlytics.functions.timefmt import hour_label
 from postlytics.operators.ingest import RECORD_KEY, decode_posts, decode_with_outcome
 from postlytics.operators.ranking import count_order, top_k
-from postlytics.schema import POST_COLUMNS
-from postlytics.sources.store import latest_version_number, write_store_version
-from postlytics.streaming.sinks import keyed_upsert, previous_version, read_current, run_to_end
+from postlytics.schema import POST_COLUMNS, POSTS_SCHEMA
+from postlytics.sources.store import read_store, write_store_version
+from postlytics.streaming.sinks import keyed_upsert, previous_version, read_current, read_latest_version, run_to_end
 
 # Reads the topic's records as a stream.
 RecordsReader = Callable[[], DataFrame]
 
+# Rows of the stored top list of hashtags.
+TOP_HASHTAGS_SCHEMA = "rank bigint, hashtag string, mentions bigint"
+
+
 def display_name_record_order() -> list:
     """Records by followers, display name (nulls last), post id, then topic position."""
     return [
@@ -48,15 +52,22 @@ def run_topic_ingest(
     run_to_end(writer.outputMode("append"), checkpoint, trigger)
 
 
+def _ingested(spark: SparkSession, output: str) -> DataFrame:
+    schema = "topic string, topic_partition int, record_offset bigint, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in POSTS_SCHEMA.fields
+    ) + ", reason string, outcome string"
+    return read_store(spark, output, schema)
+
+
 def read_ingested_posts(spark: SparkSession, output: str) -> DataFrame:
     """Posts written by ``run_topic_ingest``, keyed by their topic position."""
-    kept = spark.read.parquet(output).where(F.col("outcome") == "kept")
+    kept = _ingested(spark, output).where(F.col("outcome") == "kept")
     return kept.select(*RECORD_KEY, *POST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Records dropped by ``run_topic_ingest`` with their reason."""
-    rejected = spark.read.parquet(output).where(F.col("outcome") == "rejected")
+    rejected = _ingested(spark, output).where(F.col("outcome") == "rejected")
     return rejected.select(*RECORD_KEY, "reason")
 
 
@@ -79,7 +90,8 @@ def run_running_counts(
     counts = _running_counts(decoded, kind)
     upsert = keyed_upsert(store, [key], ["mentions"], ["mentions"])
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
-    return read_current(spark, store, [key], ["mentions"], ["mentions"]).withColumnRenamed("mentions", value)
+    current = read_current(spark, store, [key], ["mentions"], ["mentions"], f"{key} string, mentions bigint")
+    return current.withColumnRenamed("mentions", value)
 
 
 def _count_key(kind: str) -> tuple[str, str]:
@@ -127,7 +139,7 @@ def run_running_top_hashtags(
             batch.unpersist()
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
-    return _latest_version(spark, top_path).select("rank", "hashtag", "mentions")
+    return read_latest_version(spark, top_path, TOP_HASHTAGS_SCHEMA).select("rank", "hashtag", "mentions")
 
 
 def run_running_top_display_names(
@@ -154,7 +166,8 @@ def run_running_top_display_names(
         write_store_version(top_k(pool, display_name_record_order(), k).select("rank", *cols), store, batch_id)
 
     run_to_end(decoded.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
-    return _latest_version(spark, store).select("rank", "user_name", "followers_count", "post_id")
+    schema = "rank bigint, user_name string, followers_count bigint, post_id bigint, topic_partition int, record_offset bigint"
+    return read_latest_version(spark, store, schema).select("rank", "user_name", "followers_count", "post_id")
 
 
 def run_approx_top_hashtags(
@@ -198,12 +211,8 @@ def run_approx_top_hashtags(
             kept.unpersist()
 
     run_to_end(tokens.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
-    summary = _latest_version(spark, summary_path)
-    slack = F.lit(_latest_version(spark, slack_path).first()[0])
+    summary = read_latest_version(spark, summary_path, "hashtag string, count bigint")
+    slack_row = read_latest_version(spark, slack_path, "slack bigint").first()
+    slack = F.lit(0 if slack_row is None else slack_row[0])
     reported = summary.select("hashtag", (F.col("count") + slack).alias("mentions"))
     return top_k(reported, count_order(), k).select("rank", "hashtag", "mentions")
-
-
-def _latest_version(spark: SparkSession, path: str) -> DataFrame:
-    last = latest_version_number(spark, path)
-    return spark.read.parquet(f"{path.rstrip('/')}/version={last}")

@@ -39,7 +39,7 @@ from postlytics.operators.windows import (
     with_pane,
 )
 from postlytics.schema import LEADERBOARD_ID
-from postlytics.sources.store import latest_per_key, latest_version_number, write_store_version
+from postlytics.sources.store import latest_per_key, latest_version_number, read_store, write_store_version
 from postlytics.streaming.sinks import previous_version, read_current, run_to_end
 
 # Reads the posts source; the flag asks for a stream (True) or a batch (False).
@@ -188,7 +188,8 @@ def open_panes(spark: SparkSession, checkpoint: str, key: str, slide: int) -> Da
         state = spark.read.format("statestore").load(checkpoint)
         flat = state.select("key.*", "value.*")
     except Exception as err:
-        if "STATE" in str(err).upper() or "PATH_NOT_FOUND" in str(err):
+        # A stream that never committed a batch has no state to read.
+        if "STDS_COMMITTED_BATCH_UNAVAILABLE" in str(err):
             return None
         raise
     named = flat.toDF("request_id", "pane_window", key, "mentions")
@@ -230,8 +231,9 @@ def read_store_state(spark: SparkSession, store: str, kind: str) -> DataFrame:
     window end go to the larger value.
     """
     key = STORE_KEYS[kind]
+    schema = f"request_id bigint, {key} string, mentions bigint, window_end timestamp"
     return read_current(
-        spark, f"{store}/counts", ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"]
+        spark, f"{store}/counts", ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"], schema
     )
 
 
@@ -319,16 +321,22 @@ def run_top_followers_job(
     return read_leaderboard_snapshots(spark, store)
 
 
+# Rows of the leaderboard snapshot store.
+SNAPSHOT_SCHEMA = (
+    "request_id bigint, id string, window_start timestamp, window_end timestamp, users map<bigint,string>"
+)
+
+
 def read_leaderboard_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """The latest snapshot of every request and window written by the job."""
-    log = spark.read.parquet(f"{store}/snapshots")
+    log = read_store(spark, f"{store}/snapshots", SNAPSHOT_SCHEMA)
     latest = latest_per_key(log, ["request_id", "window_start"], ["version"], ["window_end", "users"])
     return latest.select("request_id", "window_start", "window_end", "users")
 
 
 def read_current_leaderboard(spark: SparkSession, store: str) -> DataFrame:
     """The single stored leaderboard row per request: its latest window's map."""
-    log = spark.read.parquet(f"{store}/snapshots")
+    log = read_store(spark, f"{store}/snapshots", SNAPSHOT_SCHEMA)
     return latest_per_key(log, ["request_id", "id"], ["window_end", "version"], ["users"])
 
 

@@ -192,3 +192,31 @@ def test_stream_window_counts_equal_batch(spark, tables):
 
     panes = sliding_hashtag_counts(posts, 30, 1).select(F.lit(0).alias("request_id"), "hashtag", "mentions", "window_end")
     assert sorted(batch.collect()) == sorted(panes.collect())
+
+
+def test_jobs_on_empty_input_return_empty_results(spark, tables, scratch):
+    inbox = os.path.join(scratch, "empty-posts")
+    records = os.path.join(scratch, "empty-records")
+    os.makedirs(inbox)
+    os.makedirs(records)
+    requests = requests_for_mode(read_table(spark, table_path(tables, "tracked_terms")), MODE_POPULAR_HASHTAGS)
+
+    def reader(streaming):
+        return read_posts(spark, inbox, streaming=streaming)
+
+    def record_reader():
+        return read_topic(spark, fmt="parquet", path=records)
+
+    def run(name):
+        return os.path.join(scratch, name), os.path.join(scratch, name + "-checkpoint")
+
+    assert windowed.run_windowed_store_job(spark, reader, requests, "hashtags", *run("a")).count() == 0
+    assert windowed.run_windowed_store_job(spark, reader, requests, "hours", *run("b")).count() == 0
+    assert windowed.run_top_followers_job(spark, reader, requests, *run("c")).count() == 0
+    assert topic.run_running_counts(spark, record_reader, "hours", *run("d")).count() == 0
+    assert topic.run_running_top_hashtags(spark, record_reader, *run("e")).count() == 0
+    assert topic.run_running_top_display_names(spark, record_reader, *run("f")).count() == 0
+    assert topic.run_approx_top_hashtags(spark, record_reader, *run("g")).count() == 0
+    out, checkpoint = run("h")
+    topic.run_topic_ingest(spark, record_reader, out, checkpoint)
+    assert topic.read_ingested_posts(spark, out).count() == 0
