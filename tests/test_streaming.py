@@ -220,3 +220,19 @@ def test_jobs_on_empty_input_return_empty_results(spark, tables, scratch):
     out, checkpoint = run("h")
     topic.run_topic_ingest(spark, record_reader, out, checkpoint)
     assert topic.read_ingested_posts(spark, out).count() == 0
+
+
+def test_count_job_state_is_per_pane(spark, tables, scratch):
+    requests = requests_for_mode(read_table(spark, table_path(tables, "tracked_terms")), MODE_POPULAR_HASHTAGS)
+
+    def reader(streaming):
+        return read_posts(spark, table_path(tables, "posts"), streaming=streaming)
+
+    checkpoint = os.path.join(scratch, "checkpoint")
+    windowed.run_windowed_store_job(spark, reader, requests, "hashtags", os.path.join(scratch, "store"), checkpoint)
+    state = spark.read.format("statestore").load(checkpoint).select("key.*")
+    window = state.columns[1]
+    spans = state.select(
+        (F.unix_seconds(F.col(f"{window}.end")) - F.unix_seconds(F.col(f"{window}.start"))).alias("span")
+    ).distinct()
+    assert [r["span"] for r in spans.collect()] in ([1], [])

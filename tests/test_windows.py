@@ -122,3 +122,16 @@ def test_leaderboard_grid_gives_empty_maps(spark):
     assert got[20] == {900: "ana", 700: "caio", 500: "davi"}
     assert got[40] == {701: "bia"}
     assert got[60] == {701: "bia"}
+
+
+def test_keyword_filter_and_author_options(spark):
+    posts = window_case_posts(spark)
+    from postlytics.operators.ranking import top_authors
+
+    matched = filters.filter_keywords(posts, "GOL, bom dia")
+    assert sorted(r["post_id"] for r in matched.collect()) == [1, 2, 4, 6]
+    assert filters.filter_keywords(posts, " , ").count() == 0
+    per_lang = {(r["lang"], r["rank"]): r["screen_name"] for r in top_authors(posts, 2, by=["lang"]).collect()}
+    assert per_lang == {("pt", 1): "ana", ("pt", 2): "ana", ("en", 1): "zed"}
+    distinct = [r["screen_name"] for r in top_authors(posts, 3, distinct_users=True).orderBy("rank").collect()]
+    assert distinct == ["zed", "ana", "bia"]
