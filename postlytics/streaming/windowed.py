@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.hashtags import raw_hashtag_count, raw_hashtags
+from postlytics.functions.maps import ranked_map
 from postlytics.functions.timefmt import epoch_pane, hour_label
 from postlytics.operators.filters import filter_language, match_requests
 from postlytics.operators.ranking import author_order, rank_within
@@ -34,7 +35,6 @@ from postlytics.operators.windows import (
     expand_to_windows,
     latest_window_values,
     panes_per_window,
-    top_users_map,
     window_bounds,
     with_pane,
 )
@@ -283,16 +283,21 @@ def _leaderboard_writer(spark: SparkSession, store: str, length: int, slide: int
             .drop("version")
         )
         expanded = expand_to_windows(stored, n).join(touched, ["request_id", "start_pane"], "left_semi")
-        ranked = rank_within(
-            expanded.where(F.col("post_id").isNotNull()), ["request_id", "start_pane"], author_order(), k
+        # Marker rows have no follower count and rank after every candidate,
+        # so a window with posts but no candidate keeps a row and folds into
+        # an empty map.
+        ranked = rank_within(expanded, ["request_id", "start_pane"], author_order(), k)
+        entry = F.when(
+            F.col("post_id").isNotNull(),
+            F.struct(F.col("rank"), F.col("followers_count").alias("key"), F.col("screen_name").alias("value")),
         )
-        maps = top_users_map(ranked, ["request_id", "start_pane"])
-        empty = F.create_map().cast("map<bigint,string>")
-        snapshots = touched.join(maps, ["request_id", "start_pane"], "left").select(
+        snapshots = ranked.groupBy("request_id", "start_pane").agg(
+            ranked_map(F.collect_list(entry)).alias("users")
+        ).select(
             "request_id",
             F.lit(LEADERBOARD_ID).alias("id"),
             *window_bounds(F.col("start_pane"), length, slide),
-            F.coalesce(F.col("users"), empty).alias("users"),
+            "users",
         )
         write_store_version(snapshots, snapshots_path, batch_id)
 
