@@ -24,12 +24,22 @@ FLUSH_WINDOWS = 4_000_000
 """Suspected windows a task gathers before it sends them on."""
 
 
-def _by_doc(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The starts of each document in one binary value of 32-bit numbers."""
-    order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order].astype(np.int32)
-    first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.zeros(0, np.int64)
-    return docs[first], binary_rows(starts, np.r_[first, len(docs)])
+def _dealt(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that has entries, with each column's values packed in one binary value."""
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order].astype(np.int64)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    bounds = np.r_[first, len(bucket)]
+    return pa.record_batch({"bucket": pa.array(bucket[first].astype(np.int32)), **{k: binary_rows(v[order], bounds) for k, v in columns.items()}})
+
+
+def _joined(batches: Iterator[pa.RecordBatch], **kinds: type) -> list[np.ndarray]:
+    """The packed columns of all rows, unpacked and put together."""
+    parts: dict[str, list[np.ndarray]] = {k: [np.zeros(0, kind)] for k, kind in kinds.items()}
+    for batch in batches:
+        for k, kind in kinds.items():
+            parts[k] += [np.frombuffer(x.as_py(), kind) for x in batch.column(k)]
+    return [np.concatenate(x) for x in parts.values()]
 
 
 def _over_smallest(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -44,7 +54,7 @@ def _over_smallest(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int, filter_bits: int) -> DataFrame:
-    """``id`` and ``starts``: places of windows that a smaller id also holds, in a few rows for each id."""
+    """``id`` and ``starts``: places of windows that a smaller id also holds, one row for each id."""
     block = (window + 1) // 2
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
 
@@ -63,21 +73,12 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int, filte
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
 
     def sent(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        # The windows that an earlier text of this task holds are settled here, so a very common one is sent once by each task.
-        over = _over_smallest(hashes, ids)
-        own, places = _by_doc(ids[over], starts[over])
-        nothing = pa.nulls(len(own), pa.binary())
-        yield pa.record_batch([pa.array((own % partitions).astype(np.int32)), nothing, pa.array(own), places], names=["bucket", "hashes", "ids", "starts"]).set_column(
-            2, "ids", binary_rows(own, np.arange(len(own) + 1))
-        )
+        # Windows that an earlier text of this task holds are settled here, so a very common one is sent once by each task.
+        over, starts = _over_smallest(hashes, ids), starts.astype(np.int32)
+        settled = _dealt(ids[over] % partitions, ids=ids[over], starts=starts[over])
+        yield settled.add_column(1, "hashes", pa.nulls(len(settled), pa.binary()))
         hashes, ids, starts = hashes[~over], ids[~over], starts[~over]
-        bucket = ((hashes >> np.uint64(32)) % np.uint64(partitions)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        bounds = np.searchsorted(bucket[order], np.arange(partitions + 1))
-        yield pa.record_batch(
-            [pa.array(np.arange(partitions, dtype=np.int32)), *(binary_rows(x[order], bounds) for x in (hashes, ids, starts.astype(np.int32)))],
-            names=["bucket", "hashes", "ids", "starts"],
-        )
+        yield _dealt((hashes >> np.uint64(32)) % np.uint64(partitions), hashes=hashes, ids=ids, starts=starts)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, kept, count = opened(filters), [], 0
@@ -101,24 +102,27 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, window: int, filte
             yield from sent(*map(np.concatenate, zip(*kept, strict=True)))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[np.ndarray, ...]] = []
+        open_rows = []
         for batch in batches:
-            settled = batch.filter(batch.column("hashes").is_null())
-            if len(settled):
-                yield pa.record_batch([pa.array(np.frombuffer(b"".join(settled.column("ids").to_pylist()), np.int64)), settled.column("starts")], names=["id", "starts"])
-            for h, i, s in zip(*(batch.column(x) for x in ("hashes", "ids", "starts")), strict=True):
-                if h.is_valid and len(h.as_buffer()):
-                    rows.append((np.frombuffer(h.as_py(), np.uint64), np.frombuffer(i.as_py(), np.int64), np.frombuffer(s.as_py(), np.int32)))
-        if rows:
-            hashes, ids, starts = map(np.concatenate, zip(*rows, strict=True))
+            yield batch.filter(batch.column("hashes").is_null()).select(["bucket", "ids", "starts"])
+            open_rows.append(batch.filter(batch.column("hashes").is_valid()))
+        hashes, ids, starts = _joined(open_rows, hashes=np.uint64, ids=np.int64, starts=np.int32)
+        if len(hashes):
             over = _over_smallest(hashes, ids)
-            own, places = _by_doc(ids[over], starts[over])
-            yield pa.record_batch([pa.array(own), places], names=["id", "starts"])
+            yield _dealt(ids[over] % partitions, ids=ids[over], starts=starts[over])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, starts = _joined(batches, ids=np.int64, starts=np.int32)
+        order = np.argsort(ids, kind="stable")
+        first = np.flatnonzero(np.r_[len(ids) > 0, np.diff(ids[order]) != 0][: len(ids)])
+        yield pa.record_batch([pa.array(ids[order][first]), binary_rows(starts[order], np.r_[first, len(ids)])], names=["id", "starts"])
 
     return (
         texts.mapInArrow(probe, "bucket int, hashes binary, ids binary, starts binary")
         .repartition(partitions, "bucket")
-        .mapInArrow(confirm, "id long, starts binary")
+        .mapInArrow(confirm, "bucket int, ids binary, starts binary")
+        .repartition(partitions, "bucket")
+        .mapInArrow(gather, "id long, starts binary")
     )
 
 
@@ -139,7 +143,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     the size of the anchor index's Bloom filters: beyond what they suit, more
     windows are confirmed and no result changes.
     """
-    found = repeated_windows(docs, doc_id, text, window, filter_bits).groupBy(F.col("id").alias("__id")).agg(F.collect_list("starts").alias("__starts"))
+    found = repeated_windows(docs, doc_id, text, window, filter_bits).toDF("__id", "__starts")
 
     @F.arrow_udf("text string, words long, removed long")
     def rebuilt(texts: pa.Array, starts: pa.Array) -> pa.Array:
@@ -158,9 +162,9 @@ def _rebuild(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
     words = Words(texts)
     n = len(words.start)
     edges = np.zeros(n + 1, np.int64)
-    for k, lists in enumerate(starts):
-        if lists.is_valid and words.counts[k]:
-            own = np.frombuffer(b"".join(lists.as_py()), np.int32).astype(np.int64)
+    for k, places in enumerate(starts):
+        if places.is_valid and words.counts[k]:
+            own = np.frombuffer(places.as_py(), np.int32).astype(np.int64)
             own = own[own + window <= words.counts[k]] + words.first[k]
             np.add.at(edges, own, 1)
             np.add.at(edges, own + window, -1)
