@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from postlytics.llm.seen import opened, seen_twice
 
@@ -79,7 +80,7 @@ def drop_repeated_lines(
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _without(texts: pa.Array, lines: pa.Array) -> pa.Array:
     """Each text without the lines at the given places."""
     out = []

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm.line_dedup import drop_repeated_lines
+from postlytics.llm.mixing import mix_sources
+from postlytics.llm.quality import apply_quality_rules, text_measures
+from postlytics.llm.sharding import assign_shards
 from postlytics.llm.substring_dedup import remove_repeated_passages
+from postlytics.llm.toxicity import score_toxicity
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,3 +31,44 @@ def passages_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words it has and loses to earlier documents' passages, and a digest of the rest."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", digest("text").alias("kept_sha256"))
+
+
+def remainder(doc_id: str, divisor: int) -> F.Column:
+    """A fold of the documents: the CRC-32 of the id's digits, modulo ``divisor``."""
+    return F.crc32(F.encode(F.col(doc_id).cast("string"), "UTF-8")) % divisor
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, a toxicity score learned from four of five folds of the labels, and the verdict at 0.5."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(remainder("doc_id", 5) != 0).select("doc_id", "toxic")
+    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    return scored.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, counts of words, symbols and repetition, and whether it passes all quality rules."""
+    docs = apply_quality_rules(documents(spark, tables_dir).select("doc_id", "text"))
+    measured = docs.select("doc_id", text_measures("text").alias("m"), "kept").select("doc_id", "m.*", "kept")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept")
+
+
+WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
+
+
+def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its source's target in words, and the words that the mix takes from it."""
+    docs = documents(spark, tables_dir).select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"))
+    mixed = mix_sources(docs, "size")
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its size and its place in one of 16 shards of nearly equal bytes; equal texts stay together."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = documents(spark, tables_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("version")
+    )
+    placed = assign_shards(docs, "version", "size", "doc_id")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
