@@ -8,21 +8,33 @@ shuffled, to count their documents exactly and to choose the one that keeps them
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from postlytics.llm.seen import opened, seen_twice
+from postlytics.llm.text import slices, string_hashes
+from postlytics.session import new_run_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def line_key(line: Column) -> Column:
-    """What makes two lines equal: outer ASCII white space and ASCII case don't count."""
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
+def line_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The lines' keys of ``min_chars`` code points or more, each with its text and its place there.
+
+    Outer ASCII white space and ASCII case don't count in a key.
+    """
+    split = pc.split_pattern(texts, "\n")
+    first = np.asarray(split.offsets)
+    text = np.asarray(pc.list_parent_indices(split))
+    keys = pc.ascii_lower(pc.utf8_trim(split.flatten(), WHITE_SPACE))
+    long = np.asarray(pc.greater_equal(pc.utf8_length(keys), min_chars))
+    return text[long], (np.arange(len(text)) - (first - first[0])[text])[long], keys.filter(pa.array(long))
 
 
 def drop_repeated_lines(
@@ -40,26 +52,33 @@ def drop_repeated_lines(
     is the size of each Bloom filter: a larger corpus than it suits makes more
     lines go through the exact count, and changes no result.
     """
-    texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
-    lines = (
-        texts.select("id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select("id", "version", "line", line_key(F.col("content")).alias("key"))
-        .where(F.length("key") >= min_chars)
-        .withColumn("hash", F.xxhash64("key"))
-    )
-    filters = seen_twice(lines.select("hash"), lambda batch: [np.asarray(batch.column(0)).view(np.uint64)], filter_bits)
-    held: list = []
+    whole = F.coalesce(F.col(text), F.lit(""))
+    texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(whole).alias("version"), whole.alias("text")).where("id is not null")
+
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in slices(batch):
+            yield string_hashes(line_keys(part.column("text"), min_chars)[2])
 
-    @F.arrow_udf("boolean")
-    def suspected(hashes: pa.Array) -> pa.Array:
-        if not held:
-            held.append(opened(filters))
-        return pa.array(held[0].repeated(np.asarray(hashes).view(np.uint64)))
+    filters = seen_twice(texts.select("text"), hashes, filter_bits)
 
-    holders = lines.where(suspected("hash")).groupBy("key", "id", "version").agg(F.collect_set("line").alias("lines"))
+    def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = opened(filters)
+        for batch in batches:
+            for part in slices(batch):
+                row, line, keys = line_keys(part.column("text"), min_chars)
+                again = seen.repeated(string_hashes(keys))
+                ids = part.select(["id", "version"]).take(pa.array(row[again]))
+                yield pa.record_batch([*ids.columns, pa.array(line[again].astype(np.int32)), keys.filter(pa.array(again))], names=["id", "version", "line", "key"])
+
+    spark, path = docs.sparkSession, f"{new_run_folder(docs.sparkSession, 'line-dedup')}/suspected"
+    id_type = texts.schema["id"].dataType.simpleString()
+    texts.mapInArrow(suspected, f"id {id_type}, version long, line int, key string").write.parquet(path)
+    holders = spark.read.parquet(path)
     repeated = (
-        holders.groupBy("key")
-        .agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
+        holders.groupBy("key", "id")
+        .agg(F.lit(1).alias("doc"))
+        .groupBy("key")
+        .agg(F.count("doc").alias("docs"), F.max("id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
         .select("key", "keeper")
     )
@@ -67,9 +86,8 @@ def drop_repeated_lines(
         holders.join(repeated, "key")
         .where("id <> keeper")
         .groupBy(F.col("id").alias("__id"), F.col("version").alias("__version"))
-        .agg(F.flatten(F.collect_list("lines")).alias("__lines"))
+        .agg(F.collect_set("line").alias("__lines"))
     )
-    whole = F.coalesce(F.col(text), F.lit(""))
     return (
         docs.withColumn(text, whole)
         .join(dropped, (F.col(doc_id) == F.col("__id")) & (F.xxhash64(text) == F.col("__version")), "left")

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from postlytics.llm.byte_bpe import decode_documents, encode_documents, read_ranks
 from postlytics.llm.line_dedup import drop_repeated_lines
 from postlytics.llm.mixing import mix_sources
 from postlytics.llm.quality import apply_quality_rules, text_measures
@@ -72,3 +79,23 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     placed = assign_shards(docs, "version", "size", "doc_id")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def default_ranks() -> bytes:
+    """The rank file of the multilingual byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+@F.arrow_udf(StringType())
+def ids_digest(tokens: pa.Array) -> pa.Array:
+    """SHA-256 of each row's ids, written in decimal and joined by commas."""
+    joined = (pc.binary_join(tokens.slice(k, 1).cast(pa.list_(pa.string())), ",")[0].as_py() for k in range(len(tokens)))
+    return pa.array([hashlib.sha256(x.encode()).hexdigest() for x in joined], pa.string())
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its number of tokens, and digests of their ids and of the text decoded from them."""
+    ranks = default_ranks()
+    encoded = encode_documents(documents(spark, tables_dir).select("doc_id", "text"), ranks).drop("text")
+    counted = encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), ids_digest("tokens").alias("ids_sha256"), "tokens")
+    return decode_documents(counted, ranks).select("doc_id", "n_tokens", "ids_sha256", digest("text").alias("decoded_sha256"))

@@ -69,6 +69,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out + lengths.astype(np.uint64))
 
 
+def string_hashes(texts: pa.Array) -> np.ndarray:
+    """A fingerprint of each string."""
+    data, offsets = _bytes_of(texts)
+    return span_hashes(data, offsets[:-1], offsets[1:])
+
+
 class Words:
     """The words of a slice of texts.
 
