@@ -37,6 +37,7 @@ NEVER = 1 << 40
 MAX_STATES = 300_000
 MAX_KEPT = 500_000
 MAX_RANK_BYTES = 64 << 20
+BLOCK = 1 << 20
 
 
 class Transducer:
@@ -194,18 +195,23 @@ def encode_texts(texts: pa.Array, ranks: bytes) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
 
+def joined(tokens: pa.Array, table: pa.Array) -> Iterator[memoryview]:
+    """For each list of ids, the table's entries put together; nothing for a null."""
+    tokens = pc.fill_null(tokens, pa.scalar([], tokens.type))
+    entries = table.take(tokens.flatten())
+    ends = np.frombuffer(entries.buffers()[1], np.int32)[entries.offset :]
+    data = memoryview(entries.buffers()[2] or b"")
+    rows = np.asarray(tokens.offsets)
+    for begin, end in zip(ends[rows[:-1] - rows[0]], ends[rows[1:] - rows[0]], strict=True):
+        yield data[begin:end]
+
+
 def decode_tokens(tokens: pa.Array, ranks: bytes) -> pa.Array:
-    """The text of each list of ids. A batch is one stream of bytes, decoded in blocks that may end within a character."""
-    own = tokenizer(ranks)
+    """The text of each list of ids, decoded in blocks that may end within a character."""
     out = []
-    for row in tokens:
-        if not row.is_valid:
-            out.append("")
-            continue
+    for data in joined(tokens, tokenizer(ranks).table):
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        pieces = own.table.take(row.values)
-        data = memoryview(pieces.buffers()[2] or b"")[: pieces.offset + int(pc.sum(pc.binary_length(pieces)).as_py() or 0)]
-        out.append("".join(decoder.decode(data[k : k + (1 << 20)], final=k + (1 << 20) >= len(data)) for k in range(0, len(data), 1 << 20)))
+        out.append("".join(decoder.decode(data[k : k + BLOCK], final=k + BLOCK >= len(data)) for k in range(0, len(data), BLOCK)))
     return pa.array(out, pa.string())
 
 

@@ -21,6 +21,8 @@ from postlytics.llm.seen import opened, seen_twice
 from postlytics.llm.text import slices, string_hashes
 from postlytics.session import new_run_folder
 
+SALTS = 32
+"""A very common line's documents are dealt to so many tasks."""
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -80,10 +82,11 @@ def drop_repeated_lines(
         .groupBy("key")
         .agg(F.count("doc").alias("docs"), F.max("id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
-        .select("key", "keeper")
+        .select("key", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
     dropped = (
-        holders.join(repeated, "key")
+        holders.withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS)))
+        .join(repeated, ["key", "salt"])
         .where("id <> keeper")
         .groupBy(F.col("id").alias("__id"), F.col("version").alias("__version"))
         .agg(F.collect_set("line").alias("__lines"))

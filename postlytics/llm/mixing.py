@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postlytics.session import new_run_folder
 
 EPSILON = 1e-9
-ROUND_ROWS = 20_000
+ROUND_ROWS = 2_000
 """About so many documents of a source are balanced in one group."""
 LANDING_ROWS = 12
 """A source's last documents stay out of the flight, so that the landing has enough to even out the words."""

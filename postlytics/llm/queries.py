@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from postlytics.llm.byte_bpe import decode_documents, encode_documents, read_ranks
+from postlytics.llm.byte_bpe import decode_tokens, encode_documents, joined, read_ranks
 from postlytics.llm.line_dedup import drop_repeated_lines
 from postlytics.llm.mixing import mix_sources
 from postlytics.llm.quality import apply_quality_rules, text_measures
@@ -19,6 +19,8 @@ from postlytics.llm.sharding import assign_shards
 from postlytics.llm.substring_dedup import remove_repeated_passages
 from postlytics.llm.toxicity import score_toxicity
 
+DIGESTS = StructType([StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())])
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
@@ -86,16 +88,18 @@ def default_ranks() -> bytes:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
-@F.arrow_udf(StringType())
-def ids_digest(tokens: pa.Array) -> pa.Array:
-    """SHA-256 of each row's ids, written in decimal and joined by commas."""
-    joined = (pc.binary_join(tokens.slice(k, 1).cast(pa.list_(pa.string())), ",")[0].as_py() for k in range(len(tokens)))
-    return pa.array([hashlib.sha256(x.encode()).hexdigest() for x in joined], pa.string())
-
-
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of tokens, and digests of their ids and of the text decoded from them."""
     ranks = default_ranks()
-    encoded = encode_documents(documents(spark, tables_dir).select("doc_id", "text"), ranks).drop("text")
-    counted = encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), ids_digest("tokens").alias("ids_sha256"), "tokens")
-    return decode_documents(counted, ranks).select("doc_id", "n_tokens", "ids_sha256", digest("text").alias("decoded_sha256"))
+    encoded = encode_documents(documents(spark, tables_dir).select("doc_id", "text"), ranks)
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf(DIGESTS)
+    def digests(tokens: pa.Array) -> pa.Array:
+        counts = pc.fill_null(pc.list_value_length(tokens), 0).cast(pa.int64())
+        decimals = pa.array([b"%d," % k for k in range(1 + (pc.max(tokens.flatten()).as_py() or 0))], pa.binary())
+        ids = pa.array([hashlib.sha256(x[:-1]).hexdigest() for x in joined(tokens, decimals)], pa.string())
+        texts = pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decode_tokens(tokens, shared.value).to_pylist()], pa.string())
+        return pa.StructArray.from_arrays([counts, ids, texts], names=DIGESTS.fieldNames())
+
+    return encoded.select("doc_id", digests("tokens").alias("d")).select("doc_id", "d.*")
