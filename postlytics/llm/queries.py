@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from postlytics.llm.byte_bpe import decode_tokens, encode_documents, joined, read_ranks
 from postlytics.llm.line_dedup import drop_repeated_lines
 from postlytics.llm.mixing import mix_sources
+from postlytics.llm.near_dedup import near_duplicates
 from postlytics.llm.quality import apply_quality_rules, text_measures
 from postlytics.llm.sharding import assign_shards
 from postlytics.llm.substring_dedup import remove_repeated_passages
@@ -103,3 +104,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         return pa.StructArray.from_arrays([counts, ids, texts], names=DIGESTS.fieldNames())
 
     return encoded.select("doc_id", digests("tokens").alias("d")).select("doc_id", "d.*")
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the smallest id of its group of near duplicates."""
+    return near_duplicates(documents(spark, tables_dir).select("doc_id", "text"))
