@@ -15,6 +15,7 @@ from postlytics.llm.byte_bpe import decode_tokens, encode_documents, joined, rea
 from postlytics.llm.line_dedup import drop_repeated_lines
 from postlytics.llm.mixing import mix_sources
 from postlytics.llm.near_dedup import near_duplicates
+from postlytics.llm.neighbours import nearest_neighbours
 from postlytics.llm.quality import apply_quality_rules, text_measures
 from postlytics.llm.sharding import assign_shards
 from postlytics.llm.substring_dedup import remove_repeated_passages
@@ -109,3 +110,9 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the smallest id of its group of near duplicates."""
     return near_duplicates(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one, with their distances."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
