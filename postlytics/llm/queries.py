@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from postlytics.llm.byte_bpe import decode_tokens, encode_documents, joined, read_ranks
+from postlytics.llm.language_model import score_texts
 from postlytics.llm.line_dedup import drop_repeated_lines
 from postlytics.llm.mixing import mix_sources
 from postlytics.llm.near_dedup import near_duplicates
@@ -116,3 +117,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings found for every hundredth one, with their distances."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
     return nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its log probability by word frequency and by a language model, both learned from six of seven folds."""
+    held_out = remainder("doc_id", 7) == 2
+    scored = score_texts(documents(spark, tables_dir).select("doc_id", "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
