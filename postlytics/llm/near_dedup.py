@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from postlytics.llm.components import components
+from postlytics.llm.seen import opened, seen_twice
 from postlytics.llm.text import Words, binary_rows, mix, slices, windows
 from postlytics.session import new_run_folder
 
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
 SALTS = 16
+NEXT = 4
+FILTER_BITS = 1 << 26
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,6 +101,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     folder = new_run_folder(spark, "near-dedup")
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
+    # Rows that repeat an id are compared by any of their texts.
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,8 +132,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         """The pairs ``a``, ``b`` that are similar enough."""
         pairs.write.parquet(f"{folder}/{name}-pairs")
         pairs = spark.read.parquet(f"{folder}/{name}-pairs")
-        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        own = texts.join(needed, "id", "left_semi").dropDuplicates(["id"])
+        # A filter of the ids keeps texts that no pair needs from being moved; a few others that pass it find no pair.
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        ids = seen_twice(needed, lambda batch: [np.asarray(batch.column("id")).view(np.uint64)], FILTER_BITS)
+
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = opened(ids)
+            for batch in batches:
+                yield batch.filter(pa.array(seen.seen(np.asarray(batch.column("id")).view(np.uint64))))
+
+        own = texts.mapInArrow(chosen, "id long, text string")
         of = lambda side: own.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
 
         @F.arrow_udf(DoubleType())
@@ -144,17 +156,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 out += [similarity(x, y) for x, y in zip(*sides, strict=True)]
             return pa.array(out, pa.float64())
 
-        pairs.join(of("a"), "a").join(of("b"), "b").where(alike("text_a", "text_b") >= threshold).select("a", "b").write.parquet(f"{folder}/{name}-links")
+        pairs.join(of("a"), "a").join(of("b"), "b").where(alike("text_a", "text_b") >= threshold).select("a", "b").distinct().write.parquet(f"{folder}/{name}-links")
         return spark.read.parquet(f"{folder}/{name}-links")
 
     # First each text is compared with the least id it shares a band with. That joins the large groups.
     links = verified(buckets.groupBy("id").agg(F.min("hub").alias("b")).where("id <> b").withColumnRenamed("id", "a"), "first")
     classes = components(links, f"{folder}/first")
-    # Then, in each band, the least members of groups that are still apart.
+    # Then, in each band, members of groups that are still apart are sorted so that texts that share more bands
+    # stand together, and each is compared with the next few. A band of a few groups is so compared in full.
     grouped = buckets.join(classes, "id", "left").select("band", F.coalesce("class", "id").alias("class"), "id").groupBy("band", "class").agg(F.min("id").alias("id"))
-    mixed = grouped.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    apart = grouped.join(mixed, "band")
-    pairs = apart.alias("x").join(apart.alias("y"), "band").where("x.class < y.class").select(F.col("x.id").alias("b"), F.col("y.id").alias("a")).distinct()
+    mixed = grouped.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most").select("band")
+    places = firsts.select("id", "bands", F.posexplode("bands").alias("place", "band"))
+    rest = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda k: F.element_at("bands", ((F.col("place") + k) % BANDS + 1).cast("int")))
+    apart = grouped.join(mixed, "band").join(places, ["band", "id"]).select("band", rest.alias("rest"), "id", "class")
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            band, ids, group = (np.r_[x, np.asarray(batch.column(c))] for x, c in zip(last, ("band", "id", "class"), strict=True))
+            for step in range(1, NEXT + 1):
+                at = np.arange(max(len(last[0]), step), len(band))
+                at = at[(band[at] == band[at - step]) & (group[at] != group[at - step])]
+                one, other = ids[at], ids[at - step]
+                yield pa.record_batch([pa.array(np.maximum(one, other)), pa.array(np.minimum(one, other))], names=["a", "b"])
+            last = [x[-NEXT:] for x in (band, ids, group)]
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = apart.repartitionByRange(parts, "band", "rest", "id").sortWithinPartitions("band", "rest", "id").mapInArrow(neighbours, "a long, b long").distinct()
     links = links.unionByName(verified(pairs, "second"))
     classes = components(links, f"{folder}/second")
     members = (

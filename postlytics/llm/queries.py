@@ -54,7 +54,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, a toxicity score learned from four of five folds of the labels, and the verdict at 0.5."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(remainder("doc_id", 5) != 0).select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

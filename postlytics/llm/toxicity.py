@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.session import new_run_folder
+
 STEM_CHARS = range(4, 13)
 FUZZY_CHARS = 6
 """Terms of this length or longer may have one error."""
@@ -189,28 +191,32 @@ def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
     return w
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", max_training_rows: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", max_training_rows: int = 20_000) -> DataFrame:
     """Adds ``score``, from 0 to 1 and higher for likelier toxic texts; a column of that name is replaced.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1); rows with a null in either
-    don't count. The lexicon and the model are learned from at most
-    ``max_training_rows`` texts of it, chosen by hash, and then score every text
+    ``labels`` has ``toxic`` (0 or 1) for some of the ids; rows with a null in
+    either don't count. The lexicon and the model are learned from at most
+    ``max_training_rows`` labelled rows, chosen by hash, and then score every text
     of ``docs`` in full. Copies, which mostly share the line that has the least
     hash, are learned from once. Texts without a match, null and empty ones
     included, share the lowest score. Without labelled texts of both kinds the
     score is 0.
     """
     spark = docs.sparkSession
-    training = (
-        labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-        .where("text is not null and toxic in (0, 1)")
+    chosen = labels.select(F.col(doc_id).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
+    chosen = chosen.orderBy(F.xxhash64("id"), "toxic").limit(max_training_rows)
+    path = f"{new_run_folder(spark, 'toxicity')}/training"
+    (
+        docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+        .where("text is not null")
+        .join(F.broadcast(chosen), "id")
         .groupBy(F.array_min(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))).alias("hash"))
-        .agg(F.max_by("text", "toxic").alias("text"), F.max("toxic").alias("toxic"))
-        .orderBy("hash")
-        .limit(max_training_rows)
+        .agg(F.max_by("text", F.struct("toxic", "id")).alias("text"), F.max("toxic").alias("toxic"))
         .repartition(8, "hash")
         .select("text", "toxic")
+        .write.parquet(path)
     )
+    training = spark.read.parquet(path)
     terms, strict = learn_terms(training)
 
     def observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
