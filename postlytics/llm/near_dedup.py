@@ -54,7 +54,7 @@ def signatures(doc: np.ndarray, items: np.ndarray, weights: np.ndarray, texts: i
     time, turn = np.zeros(len(items)), 0
     while len(items):
         turn += 1
-        draw = mix(items + np.uint64(turn) * np.uint64(0xD1B54A32D192ED03))
+        draw = mix(items + np.uint64(turn * 0xD1B54A32D192ED03 & 0xFFFFFFFFFFFFFFFF))
         time = time - np.log(((draw >> np.uint64(11)) + np.uint64(1)) / 2.0**53) / weights
         place = doc * REGISTERS + (mix(draw) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(soonest, place, time)
@@ -166,9 +166,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # stand together, and each is compared with the next few. A band of a few groups is so compared in full.
     grouped = buckets.join(classes, "id", "left").select("band", F.coalesce("class", "id").alias("class"), "id").groupBy("band", "class").agg(F.min("id").alias("id"))
     mixed = grouped.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most").select("band")
-    places = firsts.select("id", "bands", F.posexplode("bands").alias("place", "band"))
-    rest = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda k: F.element_at("bands", ((F.col("place") + k) % BANDS + 1).cast("int")))
-    apart = grouped.join(mixed, "band").join(places, ["band", "id"]).select("band", rest.alias("rest"), "id", "class")
+    place = F.array_position("bands", F.col("band"))
+    rest = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda k: F.element_at("bands", ((place + k) % BANDS + 1).cast("int")))
+    apart = grouped.join(mixed, "band").join(signed.select("id", "bands"), "id").select("band", rest.alias("rest"), "id", "class")
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = [np.zeros(0, np.int64)] * 3
