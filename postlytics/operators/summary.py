@@ -53,8 +53,11 @@ def topic_summary(
         ),
     ).otherwise(F.array().cast(f"array<{item}>"))
     items = matched.select("request_id", F.inline(F.concat(tags, hour, user)))
-    reduced = items.groupBy("request_id", "kind", "key").agg(
-        F.when(F.first("kind") == "top_users", F.max("value")).otherwise(F.sum("value")).alias("value")
+    summed = F.when(F.col("kind") != "top_users", F.col("value"))
+    reduced = (
+        items.groupBy("request_id", "kind", "key")
+        .agg(F.max("value").alias("most"), F.sum(summed).alias("total"))
+        .select("request_id", "kind", "key", F.when(F.col("kind") == "top_users", F.col("most")).otherwise(F.col("total")).alias("value"))
     )
     # One ranking with a literal limit, which Spark runs as a partial group
     # limit in every task, so even a request matching most posts ships only

@@ -44,6 +44,10 @@ def _records_reader(spark: SparkSession, tables_dir: str):
     return read
 
 
+NEVER_LATE = "36500 days"
+"""Jobs over landed history take rows in any order of files, so none may count as late."""
+
+
 def _windowed_job(spark: SparkSession, tables_dir: str, mode: str, kind: str, name: str) -> DataFrame:
     run = new_run_folder(spark, name)
     requests = requests_for_mode(table(spark, tables_dir, "tracked_terms"), mode)
@@ -54,6 +58,7 @@ def _windowed_job(spark: SparkSession, tables_dir: str, mode: str, kind: str, na
         kind,
         store=f"{run}/store",
         checkpoint=f"{run}/checkpoint",
+        watermark=NEVER_LATE,
         broadcast_anchors=anchors_fit_broadcast(requests),
     )
 

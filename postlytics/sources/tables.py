@@ -26,9 +26,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, on whatever storage it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def _stream_reader(spark: SparkSession, schema: StructType, path: str, fmt: str, options: dict):
     reader = spark.readStream.schema(schema).format(fmt).options(**options)
-    if os.path.basename(path.rstrip("/")).endswith(f".{fmt}") and not os.path.isdir(path):
+    if os.path.basename(path.rstrip("/")).endswith(f".{fmt}") and not _is_folder(spark, path):
         # A single landed file: watch its folder and pick the file by name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
