@@ -162,11 +162,13 @@ def test_shards_are_even_and_gapless(spark):
     assert max(map(len, (v for k, v in homes.items() if k != "hot"))) == 1
 
 
-def test_language_scores_prefer_seen_text(docs):
-    rows = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 7 != 2).collect()}
-    assert len(rows) == docs.count() and rows[62].n_tokens == 1
+def test_language_scores_prefer_known_words(spark, docs):
+    held_out = spark.createDataFrame([(100, "w1 w2 w3 w5"), (107, "zq xv yk jj")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in score_texts(docs.select("doc_id", "text").union(held_out), F.col("doc_id") % 7 != 2).collect()}
+    assert len(rows) == docs.count() + 2 and rows[62].n_tokens == 1
     assert all(r.n_known <= r.n_tokens and r.score < 0 for r in rows.values())
-    assert rows[60].score > rows[60].base_score
+    assert rows[100].n_known == 5 and rows[107].n_known == 1
+    assert rows[100].score > rows[107].score
 
 
 def test_tokens_round_trip(docs):
