@@ -66,13 +66,31 @@ def encode_post(
     )
 
 
+def _end_mark(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
+
+
 def parse_value(value: Column) -> Column:
-    """The record value as a ``VARIANT``; null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The record value as the first element of a ``VARIANT`` array; null when it is not valid JSON.
+
+    The parser stops after one JSON value and ignores what follows. So the
+    value is parsed inside an array that a mark of its own hash closes: only
+    if the value is one complete JSON value is the mark the second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), _end_mark(value), F.lit('"]')))
+
+
+def is_complete(value: Column, parsed: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value; null when it did not parse."""
+    return F.try_variant_get(parsed, "$[1]", "string") == _end_mark(value)
 
 
 def _field(parsed: Column, path: str) -> Column:
-    return F.variant_get(parsed, path, "variant")
+    return F.variant_get(parsed, _in_array(path), "variant")
+
+
+def _in_array(path: str) -> str:
+    return path.replace("$", "$[0]", 1)
 
 
 def field_types(parsed: Column) -> dict[str, Column]:
@@ -100,10 +118,10 @@ def _type_is_wrong(type_name: Column, kind: str) -> Column:
     return type_name.isNotNull() & (type_name != "VOID") & ~ok
 
 
-def reject_reason(value: Column, parsed: Column, types: dict[str, Column]) -> Column:
+def reject_reason(value: Column, complete: Column, types: dict[str, Column]) -> Column:
     """Why a record value fails decoding, or null when it is kept.
 
-    ``parsed`` is ``parse_value(value)`` and ``types`` maps each known path
+    ``complete`` is a column holding ``is_complete`` and ``types`` maps each known path
     to a column holding its type name (see ``field_types``).
     """
     wrong_type = None
@@ -114,7 +132,7 @@ def reject_reason(value: Column, parsed: Column, types: dict[str, Column]) -> Co
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(value == "", F.lit("empty"))
-        .when(parsed.isNull() | ~value.rlike(_OBJECT_TEXT), F.lit("malformed"))
+        .when(~F.coalesce(complete, F.lit(False)) | ~value.rlike(_OBJECT_TEXT), F.lit("malformed"))
         .when(wrong_type, F.lit("wrong_type"))
         .when(id_type.isNull() | (id_type == "VOID"), F.lit("no_id"))
     )
@@ -128,16 +146,17 @@ def decoded_post_columns(parsed: Column, fallback_received_at: Column) -> dict[s
     fails, so the columns are safe to evaluate before the record's reason is
     checked, as the optimizer may order filters either way.
     """
+
+    def field(path: str, kind: str = "string") -> Column:
+        return F.try_variant_get(parsed, _in_array(path), kind)
+
     return {
-        "post_id": F.try_variant_get(parsed, "$.id", "bigint"),
-        "created_at": parse_created_at(F.try_variant_get(parsed, "$.createdAt", "string")),
-        "received_at": F.coalesce(
-            parse_iso_instant(F.try_variant_get(parsed, "$.receivedAt", "string")),
-            fallback_received_at,
-        ),
-        "lang": F.try_variant_get(parsed, "$.lang", "string"),
-        "text": F.try_variant_get(parsed, "$.text", "string"),
-        "screen_name": F.try_variant_get(parsed, "$.user.screenName", "string"),
-        "user_name": F.try_variant_get(parsed, "$.user.name", "string"),
-        "followers_count": F.try_variant_get(parsed, "$.user.followersCount", "bigint"),
+        "post_id": field("$.id", "bigint"),
+        "created_at": parse_created_at(field("$.createdAt")),
+        "received_at": F.coalesce(parse_iso_instant(field("$.receivedAt")), fallback_received_at),
+        "lang": field("$.lang"),
+        "text": field("$.text"),
+        "screen_name": field("$.user.screenName"),
+        "user_name": field("$.user.name"),
+        "followers_count": field("$.user.followersCount", "bigint"),
     }

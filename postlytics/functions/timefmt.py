@@ -36,6 +36,10 @@ def _utc_wall_clock(ts: Column) -> Column:
     return F.to_utc_timestamp(ts, F.current_timezone())
 
 
+_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+_ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
 def parse_created_at(text: Column) -> Column:
     """Timestamp from English 12-hour text read in UTC; null when unreadable."""
     spaced = F.regexp_replace(text, NARROW_NO_BREAK_SPACE, " ")
@@ -53,5 +57,6 @@ def format_iso_instant(ts: Column) -> Column:
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """Timestamp from ISO-8601 text; null when unreadable."""
-    return text.try_cast("timestamp")
+    """Timestamp from an ISO-8601 date and time, in UTC unless it names a zone; null for other text."""
+    zoned = F.when(text.rlike(_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_ISO_DATE_TIME), zoned.try_cast("timestamp"))

@@ -43,19 +43,6 @@ TRACKED_TERMS_SCHEMA = T.StructType(
     ]
 )
 
-# The JSON post as a feed serializer publishes it. Every known field is read
-# as a string first so that a field of the wrong type can be told apart from
-# a missing one (see functions.codec).
-JSON_USER_FIELDS = {"name": "string", "screenName": "string", "followersCount": "integer"}
-JSON_POST_FIELDS = {
-    "id": "integer",
-    "createdAt": "string",
-    "receivedAt": "string",
-    "lang": "string",
-    "text": "string",
-    "user": "object",
-}
-
 # Analysis modes a request may ask for, as the job's command line names them.
 MODE_POPULAR_HASHTAGS = "HASHTAGS_MAIS_POPULARES"
 MODE_HASHTAGS_BY_HOUR = "HASHTAGS_POR_HORA"

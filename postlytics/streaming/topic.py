@@ -55,7 +55,7 @@ def run_topic_ingest(
 def _ingested(spark: SparkSession, output: str) -> DataFrame:
     schema = "topic string, topic_partition int, record_offset bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in POSTS_SCHEMA.fields
-    ) + ", reason string, outcome string"
+    ) + ", record_ts timestamp, value string, reason string, outcome string"
     return read_store(spark, output, schema)
 
 
@@ -66,9 +66,9 @@ def read_ingested_posts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """Records dropped by ``run_topic_ingest`` with their reason."""
+    """Records dropped by ``run_topic_ingest``, as they were, with their reason."""
     rejected = _ingested(spark, output).where(F.col("outcome") == "rejected")
-    return rejected.select(*RECORD_KEY, "reason")
+    return rejected.select(*RECORD_KEY, "record_ts", "value", "reason")
 
 
 def run_running_counts(
