@@ -74,9 +74,10 @@ def export_results(hashtags: DataFrame, hours: DataFrame, leaderboard: DataFrame
     return tags.unionByName(hrs).unionByName(top)
 
 
-def write_export(exported: DataFrame, path: str) -> None:
-    """Writes each kind as JSON lines to its own folder under ``path``."""
+def write_export(exported: DataFrame, path: str) -> DataFrame:
+    """Writes each kind as JSON lines to its own folder under ``path``; returns what was written."""
     exported.write.mode("overwrite").partitionBy("kind").text(path)
+    return exported.sparkSession.read.schema("value string, kind string").text(path).select("kind", "value")
 
 
 def read_hashtag_counts(spark, path: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import filters, requests, summary
 from postlytics.plans.common import posts, table
+from postlytics.session import new_run_folder
+from postlytics.sources.store import upsert_results
 
 # DuckDB: the words of a text by the keyword rule (lower-cased, split on
 # anything but letters, digits and '_', empty pieces dropped).
@@ -55,11 +57,17 @@ FROM tracked_terms
 
 
 def topic_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row per request with top hashtags, hourly sums and top users."""
+    """Stores one summary per request, with top hashtags, hourly sums and top users; returns the store's rows."""
     tracked = table(spark, tables_dir, "tracked_terms")
-    return summary.topic_summary(
+    summaries = summary.topic_summary(
         posts(spark, tables_dir), tracked, broadcast_anchors=filters.anchors_fit_broadcast(tracked)
     )
+    store = new_run_folder(spark, "topic-summaries")
+    upsert_results(summaries, store, ["request_id"], ["topic"], SUMMARY_VALUES, version=0)
+    return spark.read.parquet(store).select("request_id", *SUMMARY_VALUES)
+
+
+SUMMARY_VALUES = ["topic", "hashtags", "hours", "top_users"]
 
 
 TOPIC_SUMMARY_JOB_SQL = f"""

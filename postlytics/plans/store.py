@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import results
 from postlytics.plans.common import table
+from postlytics.session import new_run_folder
 
 
 def _current(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -77,6 +78,6 @@ SELECT section, label, count, label || ', ' || CAST(count AS VARCHAR) AS line FR
 
 
 def export_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current store state as JSON rows with the served field names."""
+    """Exports the current store state as JSON lines with the served field names, one folder per kind."""
     hashtags, hours, leaderboard = _current(spark, tables_dir)
-    return results.export_results(hashtags, hours, leaderboard)
+    return results.write_export(results.export_results(hashtags, hours, leaderboard), new_run_folder(spark, "export"))

@@ -2,13 +2,19 @@
 
 import os
 
+from postlytics.operators.summary import topic_summary
 from postlytics.plans import history, requests, windows
+from postlytics.plans.common import posts, table
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _summaries(spark, tables):
+    return topic_summary(posts(spark, tables), table(spark, tables, "tracked_terms"))
+
+
 def test_no_python_in_plans(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     for query in (
@@ -16,7 +22,7 @@ def test_no_python_in_plans(spark, data_root):
         windows.sliding_top_authors,
         windows.window_totals,
         requests.keyword_posts,
-        requests.topic_summary_job,
+        _summaries,
         history.hourly_activity,
     ):
         plan = _plan(query(spark, tables))
@@ -50,7 +56,7 @@ def test_keyword_join_broadcasts_bounded_anchors(spark, data_root):
 
 
 def test_summary_limits_groups_before_the_shuffle(spark, data_root):
-    df = requests.topic_summary_job(spark, os.path.join(data_root, "sf0.001"))
+    df = _summaries(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
 
@@ -62,6 +68,6 @@ def test_store_drift_needs_no_join(spark, data_root):
 
 
 def test_summary_matches_keywords_once(spark, data_root):
-    df = requests.topic_summary_job(spark, os.path.join(data_root, "sf0.001"))
+    df = _summaries(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("BroadcastHashJoin") == 1
