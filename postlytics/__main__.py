@@ -1,10 +1,11 @@
 """Command line: run the tracking job over landed post files.
 
     python -m postlytics TERMS MODE --posts DIR --store DIR --checkpoint DIR
-        [--lang pt] [--window 30] [--slide 1] [--every SECONDS]
+        [--lang pt] [--window 30] [--slide 1] [--every SECONDS] [--run-for SECONDS]
 
 Without ``--every`` the job processes the files available now and stops;
-with it, the job keeps running and starts a micro-batch every SECONDS.
+with it, the job starts a micro-batch every SECONDS and keeps running, for
+``--run-for`` seconds if given.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--window", type=int, default=30, help="window length in seconds")
     parser.add_argument("--slide", type=int, default=1, help="window slide in seconds")
     parser.add_argument("--every", type=int, default=None, help="seconds between micro-batches")
+    parser.add_argument("--run-for", type=float, default=None, help="seconds after which the job stops")
     args = parser.parse_args(argv)
     mode = analysis_mode(args.mode)
     spark = build_session("postlytics-tracking")
@@ -37,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
 
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else None
     result = run_analysis(
-        spark, reader, args.terms, mode, args.store, args.checkpoint, args.window, args.slide, trigger, args.lang
+        spark, reader, args.terms, mode, args.store, args.checkpoint, args.window, args.slide, trigger, args.lang, args.run_for
     )
     result.show(50, truncate=False)
 

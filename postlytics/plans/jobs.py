@@ -22,13 +22,17 @@ from postlytics.streaming import topic as topic_jobs
 from postlytics.streaming import windowed
 
 
+PER_BATCH = {"maxBytesPerTrigger": str(64 << 30)}
+"""How much a micro-batch reads: whole files of about so many bytes."""
+
+
 def _posts_reader(spark: SparkSession, tables_dir: str):
     path = table_path(tables_dir, "posts")
 
     def read(streaming: bool) -> DataFrame:
         if not streaming:
             return spread_over_cores(read_posts(spark, path))
-        stream = read_posts(spark, path, streaming=True, options={"maxFilesPerTrigger": "1"})
+        stream = read_posts(spark, path, streaming=True, options=PER_BATCH)
         return spread_stream_like(stream, read_posts(spark, path))
 
     return read
@@ -38,7 +42,7 @@ def _records_reader(spark: SparkSession, tables_dir: str):
     path = table_path(tables_dir, "feed_records")
 
     def read() -> DataFrame:
-        stream = read_topic(spark, fmt="parquet", path=path, options={"maxFilesPerTrigger": "1"})
+        stream = read_topic(spark, fmt="parquet", path=path, options=PER_BATCH)
         return spread_stream_like(stream, read_topic(spark, fmt="parquet", path=path, streaming=False))
 
     return read

@@ -38,18 +38,22 @@ def run_analysis(
     slide: int = 1,
     trigger: dict | None = None,
     lang: str = "pt",
+    run_seconds: float | None = None,
 ) -> DataFrame:
-    """Runs the analysis ``mode`` for posts in ``lang`` matching ``terms``; returns the store state."""
+    """Runs the analysis ``mode`` for posts in ``lang`` matching ``terms``; returns the store state.
+
+    The job stops after ``run_seconds``, or else when its trigger ends it.
+    """
     key = analysis_mode(mode)
     if not terms or not terms.strip():
         raise ValueError("the tracking job needs keyword terms")
     requests = spark.createDataFrame([(0, terms)], "request_id bigint, terms string")
     if key == MODE_TOP_FOLLOWERS:
         return run_top_followers_job(
-            spark, read_posts, requests, store, checkpoint, length, slide, 5, trigger, lang=lang
+            spark, read_posts, requests, store, checkpoint, length, slide, 5, trigger, run_seconds, lang=lang
         )
     kind = "hashtags" if key == MODE_POPULAR_HASHTAGS else "hours"
     assert key in (MODE_POPULAR_HASHTAGS, MODE_HASHTAGS_BY_HOUR)
     return run_windowed_store_job(
-        spark, read_posts, requests, kind, store, checkpoint, length, slide, trigger=trigger, lang=lang
+        spark, read_posts, requests, kind, store, checkpoint, length, slide, trigger=trigger, run_seconds=run_seconds, lang=lang
     )

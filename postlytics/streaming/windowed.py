@@ -21,6 +21,7 @@ still open are built from the panes left in the stream's state.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,6 +154,7 @@ def run_windowed_store_job(
     slide: int = 1,
     watermark: str = "20 minutes",
     trigger: dict | None = None,
+    run_seconds: float | None = None,
     broadcast_anchors: bool | None = None,
     lang: str = "pt",
 ) -> DataFrame:
@@ -172,7 +174,7 @@ def run_windowed_store_job(
     stream = weighted_rows(matched_portuguese(read_posts(True), requests, broadcast_anchors, lang), kind)
     panes = pane_sums(stream.withWatermark("received_at", watermark), key, slide)
     writer = panes.writeStream.outputMode("append").foreachBatch(_window_closer(spark, store, key, length, slide))
-    run_to_end(writer, checkpoint, trigger)
+    run_to_end(writer, checkpoint, trigger, run_seconds)
     _close_open_windows(spark, checkpoint, kind, store, length, slide)
     return read_store_state(spark, store, kind)
 
@@ -314,6 +316,7 @@ def run_top_followers_job(
     slide: int = 1,
     k: int = 5,
     trigger: dict | None = None,
+    run_seconds: float | None = None,
     broadcast_anchors: bool | None = None,
     lang: str = "pt",
 ) -> DataFrame:
@@ -322,7 +325,7 @@ def run_top_followers_job(
         "request_id", "received_at", "post_id", "screen_name", "followers_count"
     )
     writer = matched.writeStream.outputMode("append").foreachBatch(_leaderboard_writer(spark, store, length, slide, k))
-    run_to_end(writer, checkpoint, trigger)
+    run_to_end(writer, checkpoint, trigger, run_seconds)
     return read_leaderboard_snapshots(spark, store)
 
 
@@ -339,10 +342,20 @@ def read_leaderboard_snapshots(spark: SparkSession, store: str) -> DataFrame:
     return latest.select("request_id", "window_start", "window_end", "users")
 
 
-def read_current_leaderboard(spark: SparkSession, store: str) -> DataFrame:
-    """The single stored leaderboard row per request: its latest window's map."""
+def read_current_leaderboard(spark: SparkSession, store: str, at: datetime | None = None, slide: int = 1) -> DataFrame:
+    """The leaderboard row per request: the map of its latest window with posts.
+
+    With ``at``, the map of the last window that ended by then, which is empty
+    if no matching post arrived in that window.
+    """
     log = read_store(spark, f"{store}/snapshots", SNAPSHOT_SCHEMA)
-    return latest_per_key(log, ["request_id", "id"], ["window_end", "version"], ["users"])
+    if at is None:
+        return latest_per_key(log, ["request_id", "id"], ["window_end", "version"], ["users"])
+    now = F.lit(at)
+    latest = latest_per_key(log.where(F.col("window_end") <= now), ["request_id", "id"], ["window_end", "version"], ["window_end", "users"])
+    is_last = F.col("window_end") + F.expr(f"INTERVAL {slide} SECONDS") > now
+    users = F.when(is_last, F.col("users")).otherwise(F.create_map().cast("map<bigint,string>"))
+    return latest.select("request_id", "id", users.alias("users"))
 
 
 def stream_arrival_counts(posts: DataFrame, interval: int = 1, watermark: str = "20 minutes") -> DataFrame:

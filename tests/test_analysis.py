@@ -1,6 +1,7 @@
 """The tracking job end to end on hand-made post files."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import windows
 from postlytics.sources.tables import read_posts
 from postlytics.streaming.analysis import analysis_mode, run_analysis
-from postlytics.streaming.windowed import stream_window_counts
+from postlytics.streaming.windowed import read_current_leaderboard, stream_window_counts
 from tests.handmade import at, window_case_posts
 
 
@@ -40,10 +41,29 @@ def test_tracking_job_stores_last_window_counts(spark, scratch):
     maps = {r["window_end"]: r["users"] for r in top.collect()}
     assert maps[at(14).replace(tzinfo=None)] == {500: "davi", 700: "caio", 900: "ana"}
     assert maps[at(45).replace(tzinfo=None)] == {701: "bia"}
+    shown = lambda **when: [r["users"] for r in read_current_leaderboard(spark, f"{scratch}/top", **when).collect()]
+    assert shown(at=at(14)) == [{500: "davi", 700: "caio", 900: "ana"}]
+    assert shown(at=at(4000)) == [{}] and shown() != [{}]
     # the Portuguese filter applies: the English post never shows up
     assert all(9999 not in users for users in maps.values())
 
 
+def test_live_job_stops_after_its_run_length(spark, scratch):
+    folder = _landed(spark, scratch)
+    begun = time.monotonic()
+    run_analysis(
+        spark,
+        lambda streaming: read_posts(spark, folder, streaming=streaming),
+        "gol",
+        "USUARIOS_COM_MAIS_SEGUIDORES",
+        f"{scratch}/top",
+        f"{scratch}/c",
+        trigger={"processingTime": "1 second"},
+        run_seconds=5,
+    )
+    assert 5 <= time.monotonic() - begun < 60
+
+
 def test_stream_windows_close_like_batch(spark, scratch):
     folder = _landed(spark, scratch)
     stream = stream_window_counts(read_posts(spark, folder, streaming=True), "hashtags", 30, 1, "5 seconds")
