@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -26,7 +26,8 @@ from postlytics.session import new_run_folder
 BANDS, BAND_ROWS = 25, 5
 REGISTERS = BANDS * BAND_ROWS
 SALTS = 16
-NEXT = 4
+HUBS, MORE_HUBS = 8, 8
+"""How many texts of a band are compared with all others at once, and how many times as many the next time."""
 FILTER_BITS = 1 << 26
 
 
@@ -123,9 +124,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kinds = spark.read.parquet(f"{folder}/kinds")
     firsts = signed.join(kinds.select(F.col("first").alias("id"), F.col("words").alias("own")), "id").where("words = own").dropDuplicates(["id"])
     buckets = firsts.select("id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    salted = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    buckets.withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS))).join(salted, ["band", "salt"]).select("id", "band", "hub").write.parquet(f"{folder}/buckets")
+
+    def by_band(members: DataFrame, bands: DataFrame) -> DataFrame:
+        """Joins on the band. The rows of ``bands`` are repeated, so that a large band's members lie in several tasks."""
+        salted = bands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return members.withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS))).join(salted, ["band", "salt"]).drop("salt")
+
+    by_band(buckets, buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    # An original shares larger bands than its edited copies do, so the texts that share most are compared with the others first.
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    shared.join(company, "id").select("band", "id", F.struct("company", "id").alias("place")).write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -159,32 +168,40 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         pairs.join(of("a"), "a").join(of("b"), "b").where(alike("text_a", "text_b") >= threshold).select("a", "b").distinct().write.parquet(f"{folder}/{name}-links")
         return spark.read.parquet(f"{folder}/{name}-links")
 
-    # First each text is compared with the least id it shares a band with. That joins the large groups.
-    links = verified(buckets.groupBy("id").agg(F.min("hub").alias("b")).where("id <> b").withColumnRenamed("id", "a"), "first")
-    classes = components(links, f"{folder}/first")
-    # Then, in each band, members of groups that are still apart are sorted so that texts that share more bands
-    # stand together, and each is compared with the next few. A band of a few groups is so compared in full.
-    grouped = buckets.join(classes, "id", "left").select("band", F.coalesce("class", "id").alias("class"), "id").groupBy("band", "class").agg(F.min("id").alias("id"))
-    mixed = grouped.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most").select("band")
-    place = F.array_position("bands", F.col("band"))
-    rest = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda k: F.element_at("bands", ((place + k) % BANDS + 1).cast("int")))
-    apart = grouped.join(mixed, "band").join(signed.select("id", "bands"), "id").select("band", rest.alias("rest"), "id", "class")
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = [np.zeros(0, np.int64)] * 3
-        for batch in batches:
-            band, ids, group = (np.r_[x, np.asarray(batch.column(c))] for x, c in zip(last, ("band", "id", "class"), strict=True))
-            for step in range(1, NEXT + 1):
-                at = np.arange(max(len(last[0]), step), len(band))
-                at = at[(band[at] == band[at - step]) & (group[at] != group[at - step])]
-                one, other = ids[at], ids[at - step]
-                yield pa.record_batch([pa.array(np.maximum(one, other)), pa.array(np.minimum(one, other))], names=["a", "b"])
-            last = [x[-NEXT:] for x in (band, ids, group)]
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = apart.repartitionByRange(parts, "band", "rest", "id").sortWithinPartitions("band", "rest", "id").mapInArrow(neighbours, "a long, b long").distinct()
-    links = links.unionByName(verified(pairs, "second"))
-    classes = components(links, f"{folder}/second")
+    def pairs_of(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}-pairs").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+
+    # First each text is compared with one hub, the foremost text of its bands. That joins the large groups.
+    foremost = buckets.groupBy("band").agg(F.max("place").alias("hub"))
+    pairs = by_band(buckets, foremost).groupBy("id").agg(F.max("hub").alias("hub")).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a <> b")
+    links = verified(pairs, "0")
+    classes, waiting, hubs, turn = components(links, f"{folder}/0"), buckets, HUBS, 0
+    compared = pairs_of("0")
+    # Then, in each band that holds several groups, more texts become hubs and are compared with all members of the other
+    # groups. A hub is done with its band. It goes on until each band's waiting members are one group.
+    while True:
+        turn += 1
+        grouped = waiting.join(classes, "id", "left").select("band", "id", "place", F.coalesce("class", "id").alias("class"))
+        largest = grouped.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("n"))
+        mixed = largest.select("band", F.col("most.class").alias("largest"), (F.col("n") - F.col("most.n")).alias("others")).where("others > 0")
+        by_band(grouped, mixed).write.parquet(f"{folder}/{turn}-waiting")
+        waiting = spark.read.parquet(f"{folder}/{turn}-waiting")
+        if waiting.isEmpty():
+            break
+        # If few stand outside the band's largest group, they are the hubs, and the band is done.
+        few = waiting.where((F.col("others") <= hubs) & (F.col("class") != F.col("largest")))
+        order = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("place")))
+        many = waiting.where(F.col("others") > hubs).withColumn("turn", order).where(F.col("turn") <= hubs)
+        few.select("band", "id", "class").unionByName(many.select("band", "id", "class")).write.parquet(f"{folder}/{turn}-hubs")
+        chosen_hubs = spark.read.parquet(f"{folder}/{turn}-hubs")
+        met = by_band(waiting.select("band", "id", "class"), chosen_hubs.select("band", F.col("id").alias("hub"), F.col("class").alias("other"))).where("class <> other")
+        pairs = met.groupBy(F.greatest("id", "hub").alias("high"), F.least("id", "hub").alias("low")).agg(F.min("hub").alias("b"))
+        pairs = pairs.join(compared, ["high", "low"], "left_anti").select(F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("a"), "b")
+        links = classes.select(F.col("id").alias("a"), F.col("class").alias("b")).unionByName(verified(pairs, str(turn)))
+        classes = components(links, f"{folder}/{turn}")
+        compared = compared.unionByName(pairs_of(str(turn)))
+        waiting = waiting.join(chosen_hubs.select("band", "id"), ["band", "id"], "left_anti").select("band", "id", "place")
+        hubs *= MORE_HUBS
     members = (
         signed.select("id", "words")
         .join(kinds, "words")

@@ -90,6 +90,20 @@ def test_near_duplicates_share_a_group(docs):
     assert keep_one(docs).count() == docs.count() - 2
 
 
+def test_edited_copies_join_by_their_original(spark):
+    # Made-up texts: each copy has other words edited, so it is similar to the original but not to other copies.
+    rng = np.random.default_rng(8)
+    original = [f"w{k}" for k in range(300)]
+    rows = [(5000, " ".join(original))]
+    for k in range(1500):
+        copy = list(original)
+        for at in rng.choice(60, 5, replace=False) * 5:
+            copy[at] = f"edit{k}x{at}"
+        rows.append((k, " ".join(copy)))
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.group_id for r in groups} == {0}
+
+
 def test_signatures_estimate_the_similarity_of_weighted_sets():
     items, rng = np.arange(1, 301, dtype=np.uint64), np.random.default_rng(1)
     a, b = (items[:240], rng.integers(1, 4, 240)), (items[40:], rng.integers(1, 4, 260))
