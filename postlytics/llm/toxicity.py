@@ -197,8 +197,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     ``labels`` has ``toxic`` (0 or 1) for some of the ids; rows with a null in
     either don't count. The lexicon and the model are learned from at most
     ``max_training_rows`` labelled rows, chosen by hash, and then score every text
-    of ``docs`` in full. Copies, which mostly share the line that has the least
-    hash, are learned from once. Texts without a match, null and empty ones
+    of ``docs`` in full. Equal texts with equal labels are learned from once. Texts without a match, null and empty ones
     included, share the lowest score. Without labelled texts of both kinds the
     score is 0.
     """
@@ -210,8 +209,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
         .where("text is not null")
         .join(F.broadcast(chosen), "id")
-        .groupBy(F.array_min(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))).alias("hash"))
-        .agg(F.max_by("text", F.struct("toxic", "id")).alias("text"), F.max("toxic").alias("toxic"))
+        .groupBy(F.xxhash64("text").alias("hash"), "toxic")
+        .agg(F.min("text").alias("text"))
         .repartition(8, "hash")
         .select("text", "toxic")
         .write.parquet(path)

@@ -19,7 +19,7 @@ from postlytics.llm.quality import apply_quality_rules, text_measures
 from postlytics.llm.queries import default_ranks, toxicity
 from postlytics.llm.sharding import assign_shards
 from postlytics.llm.substring_dedup import remove_repeated_passages
-from postlytics.llm.toxicity import Matcher
+from postlytics.llm.toxicity import Matcher, score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, id int"
@@ -132,6 +132,14 @@ def test_matcher_accepts_one_error():
     assert found == {"pathetic,": 20, "pathetik": 1, "pthetic": 1, "patthetic": 1, "path": 0, "oafs": 9, "oap": 0, "": 0}
 
 
+def test_toxicity_learns_from_texts_that_share_a_line(spark):
+    # Made-up texts: all have a blank line, and every fifth one an insult.
+    rows = [(k, f"text{k} about thing{k % 7}\n\n{'you numbskull' if k % 5 == 0 else 'good morning'}", int(k % 5 == 0)) for k in range(300)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")).collect()}
+    assert min(s for k, s in scores.items() if k % 5 == 0) > 0.5 > max(s for k, s in scores.items() if k % 5)
+
+
 def test_held_out_toxicity(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     held_out = toxicity(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id")
