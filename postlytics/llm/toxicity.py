@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postlytics.session import new_run_folder
 
 STEM_CHARS = range(4, 13)
-FUZZY_CHARS = 6
+FUZZY_CHARS = 4
 """Terms of this length or longer may have one error."""
 WINDOW = 40
 QUOTES = re.compile("[\"“”„«»]")
@@ -34,17 +34,17 @@ WORD = re.compile(r"[^\W\d_]+")
 class Matcher(dict):
     """Maps a word to its term's weight, of 2 or more, if it starts with one, to 1 if it does so but for one error, else to 0.
 
-    ``near`` has, for each word of the second kind, the terms that it may mean.
-    Terms in ``strict`` match without an error only.
+    ``near`` has, for each word of the second kind, its beginnings that are a term but
+    for one error. Those in ``clean``, which texts without abuse use, don't count.
 
     The states of the automaton are sets of (trie node, errors so far). A
     transition is worked out when a word first takes it and then kept.
     """
 
-    def __init__(self, terms: dict[str, int], strict: frozenset[str] = frozenset()):
+    def __init__(self, terms: dict[str, int], clean: frozenset[str] = frozenset()):
         super().__init__()
         self.terms = terms
-        self.strict = strict
+        self.clean = clean
         self.near: dict[str, set[str]] = {}
         self.children: list[dict[str, int]] = [{}]
         self.ends: list[str] = [""]
@@ -57,15 +57,15 @@ class Matcher(dict):
                     self.ends.append("")
                 node = self.children[node][char]
             self.ends[node] = term
-        self.moves: dict[tuple[frozenset, str], tuple[frozenset, int, set[str]]] = {}
+        self.moves: dict[tuple[frozenset, str], tuple[frozenset, int, bool]] = {}
         self.begin = self._closed({(0, 0)})
 
     def _closed(self, states: set[tuple[int, int]]) -> frozenset:
         """With the states reached by leaving out one letter of a term."""
         return frozenset(states | {(child, 1) for node, errors in states if not errors for child in self.children[node].values()})
 
-    def _move(self, states: frozenset, char: str) -> tuple[frozenset, int, set[str]]:
-        """The states after ``char``, the weight of a term that ends there, and the terms that end there with an error."""
+    def _move(self, states: frozenset, char: str) -> tuple[frozenset, int, bool]:
+        """The states after ``char``, the weight of a term that ends there, and whether one ends there with an error."""
         after = set()
         for node, errors in states:
             if char in self.children[node]:
@@ -74,17 +74,19 @@ class Matcher(dict):
                 after.add((node, 1))
                 after |= {(child, 1) for child in self.children[node].values()}
         closed = self._closed(after)
-        near = {self.ends[node] for node, errors in closed if errors and len(self.ends[node]) >= FUZZY_CHARS} - self.strict
+        near = any(errors and len(self.ends[node]) >= FUZZY_CHARS for node, errors in closed)
         return closed, max((self.terms[self.ends[node]] for node, errors in closed if self.ends[node] and not errors), default=0), near
 
     def __missing__(self, word: str) -> int:
         states, exact, near = self.begin, 0, set()
-        for char in word.lstrip("\"'“”„«»([{*_-"):
+        rest = word.lstrip("\"'“”„«»([{*_-")
+        for k, char in enumerate(rest, 1):
             key = (states, char)
             if key not in self.moves:
                 self.moves[key] = self._move(states, char)
-            states, exact, terms = self.moves[key]
-            near = near | terms if terms else near
+            states, exact, ends = self.moves[key]
+            if ends and rest[:k] not in self.clean:
+                near.add(rest[:k])
             if exact or not states:
                 break
         if len(self) >= CACHED_WORDS:
@@ -96,10 +98,14 @@ class Matcher(dict):
         return self[word]
 
 
-def features(text: str | None, matcher: Matcher) -> tuple[float, ...]:
-    """Densities of the terms' weight, of near and of quoted matches, and the most weight in a window; all 0 without a match."""
+def features(text: str | None, matcher: Matcher, misspelled: bool = False) -> tuple[float, ...]:
+    """Densities of the terms' weight, of near and of quoted matches, and the most weight in a window; all 0 without a match.
+
+    With ``misspelled``, as if each term in the text had an error.
+    """
     words = (text or "").lower().split()
     found = np.frombuffer(bytes(map(matcher.__getitem__, words)), np.uint8)
+    found = np.minimum(found, 1) if misspelled else found
     at = np.flatnonzero(found)
     if not len(at):
         return 0.0, 0.0, 0.0, 0.0
@@ -113,12 +119,9 @@ def features(text: str | None, matcher: Matcher) -> tuple[float, ...]:
     return (weight[-1] / n) ** 0.5, ((len(at) - len(exact)) / n) ** 0.5, (quoted / n) ** 0.5, (most / min(n, WINDOW)) ** 0.5
 
 
-def learn_terms(labelled: DataFrame, limit: int = 1000) -> tuple[dict[str, int], frozenset[str]]:
+def learn_terms(labelled: DataFrame, limit: int = 1000) -> dict[str, int]:
     """Stems that toxic texts use at least 12 times as often as others, at most ``limit`` of them, and their weights.
 
-    The second result has those that mustn't be matched with an error, since
-    clean texts have similar words.
-
     ``labelled`` has ``text`` and ``toxic``. A stem is left out where a longer
     one stands for nearly all its uses, or a shorter one already matches them.
     """
@@ -145,7 +148,7 @@ def learn_terms(labelled: DataFrame, limit: int = 1000) -> tuple[dict[str, int],
 
     totals = labelled.agg(F.sum("toxic").alias("texts"), F.count("*").alias("all"), *(F.sum(F.when(F.col("toxic") == k, F.length("text"))).alias(n) for k, n in ((0, "clean"), (1, "toxic")))).head()
     if not totals["texts"] or not totals["clean"]:
-        return {}, frozenset()
+        return {}
     share = totals["toxic"] / totals["clean"]
     found = (
         labelled.mapInArrow(count, "stem string, clean long, toxic long, clean_texts long, texts long")
@@ -157,26 +160,27 @@ def learn_terms(labelled: DataFrame, limit: int = 1000) -> tuple[dict[str, int],
         .limit(50 * limit)
         .collect()
     )
-    texts, uses = {r["stem"]: r["texts"] for r in found}, {r["stem"]: r["toxic"] for r in found}
+    texts = {r["stem"]: r["texts"] for r in found}
     weights = {r["stem"]: min(30, int(10 * (math.log(r["toxic"] / share / (r["clean"] + 1)) - 2))) for r in found}
     longer: dict[str, int] = defaultdict(int)
     for stem, n in texts.items():
         longer[stem[:-1]] = max(longer[stem[:-1]], n)
     whole = {stem for stem, n in texts.items() if longer[stem] < 0.9 * n}
-    terms = {s: weights[s] for s in [s for s in texts if s in whole and not any(s[:n] in whole for n in range(STEM_CHARS[0], len(s)))][:limit]}
+    return {s: weights[s] for s in [s for s in texts if s in whole and not any(s[:n] in whole for n in range(STEM_CHARS[0], len(s)))][:limit]}
+
+
+def similar_beginnings(labelled: DataFrame, terms: dict[str, int]) -> tuple[frozenset[str], frozenset[str]]:
+    """The beginnings of clean texts' words that are a term but for one error, from the texts of either ``half``."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher, times = Matcher(terms), dict.fromkeys(terms, 0)
+        matcher, found = Matcher(terms), set()
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                for word in text.lower().split():
-                    if matcher[word] == 1:
-                        for term in matcher.near[word]:
-                            times[term] += 1
-        yield pa.record_batch([pa.array(times.keys(), pa.string()), pa.array(times.values(), pa.int64())], names=["term", "times"])
+            for text, half in zip(batch.column("text").to_pylist(), batch.column("half").to_pylist(), strict=True):
+                found.update((start, half) for word in text.lower().split() if matcher[word] == 1 for start in matcher.near[word])
+        yield pa.record_batch([pa.array([w for w, _ in found], pa.string()), pa.array([h for _, h in found], pa.int32())], names=["word", "half"])
 
-    near = labelled.where("toxic = 0").mapInArrow(similar, "term string, times long").groupBy("term").agg(F.sum("times").alias("times")).collect()
-    return terms, frozenset(r["term"] for r in near if r["times"] * share > 0.02 * uses[r["term"]])
+    rows = labelled.where("toxic = 0").select("text", "half").mapInArrow(similar, "word string, half int").distinct().collect()
+    return tuple(frozenset(r["word"] for r in rows if r["half"] == half) for half in (0, 1))
 
 
 def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
@@ -212,30 +216,34 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         .groupBy(F.xxhash64("text").alias("hash"), "toxic")
         .agg(F.min("text").alias("text"))
         .repartition(8, "hash")
-        .select("text", "toxic")
+        .select("text", "toxic", F.pmod("hash", F.lit(2)).cast("int").alias("half"))
         .write.parquet(path)
     )
     training = spark.read.parquet(path)
-    terms, strict = learn_terms(training)
+    terms = learn_terms(training)
+    halves = similar_beginnings(training, terms) if terms else (frozenset(), frozenset())
 
     def observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(terms, strict)
+        # A text's own words mustn't count as known to be clean, or near matches would look surer than they are in new texts.
+        matchers = [Matcher(terms, halves[1]), Matcher(terms, halves[0])]
         for batch in batches:
-            x = [features(t.as_py(), matcher) for t in batch.column("text")]
-            yield pa.record_batch([pa.array(x, pa.list_(pa.float64())), batch.column("toxic")], names=["x", "toxic"])
+            for text, toxic, half in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "half")), strict=True):
+                # Toxic texts also teach what they would look like with their terms misspelled, which few labelled ones show.
+                x = [features(text, matchers[half], misspelled) for misspelled in ((False, True) if toxic else (False,))]
+                yield pa.record_batch([pa.array(x, pa.list_(pa.float64())), pa.array([toxic] * len(x), pa.int32())], names=["x", "toxic"])
 
     rows = training.mapInArrow(observed, "x array<double>, toxic int").collect() if terms else []
     weights = fit(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows])) if rows else None
-    model = spark.sparkContext.broadcast((terms, strict, weights))
+    model = spark.sparkContext.broadcast((terms, halves[0] | halves[1], weights))
     matchers: list[Matcher] = []
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        terms, strict, weights = model.value
+        terms, clean, weights = model.value
         if weights is None:
             return pa.array(np.zeros(len(texts)))
         if not matchers:
-            matchers.append(Matcher(terms, strict))
+            matchers.append(Matcher(terms, clean))
         x = np.array([features(t.as_py(), matchers[0]) for t in texts]).reshape(len(texts), len(weights) - 1)
         return pa.array(1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30))))
 

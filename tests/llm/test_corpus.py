@@ -19,7 +19,7 @@ from postlytics.llm.quality import apply_quality_rules, text_measures
 from postlytics.llm.queries import default_ranks, toxicity
 from postlytics.llm.sharding import assign_shards
 from postlytics.llm.substring_dedup import remove_repeated_passages
-from postlytics.llm.toxicity import Matcher, score_toxicity
+from postlytics.llm.toxicity import Matcher, features, score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, id int"
@@ -140,6 +140,13 @@ def test_toxicity_learns_from_texts_that_share_a_line(spark):
     assert min(s for k, s in scores.items() if k % 5 == 0) > 0.5 > max(s for k, s in scores.items() if k % 5)
 
 
+def test_misspelled_short_terms_match_unless_clean_texts_have_such_words():
+    # Deliberately misspelled insults, made up for the test.
+    matcher = Matcher({"idiot": 20, "trash": 20, "moron": 20, "scum": 20}, frozenset({"sum", "summ"}))
+    assert [matcher[w] for w in ("idi0t", "trsh", "mor0n!", "scuum", "summer,", "scum")] == [1, 1, 1, 1, 0, 20]
+    assert features("what an idi0t and mor0n", matcher) == features("what an idiot and moron", matcher, misspelled=True) > (0, 0, 0, 0)
+
+
 def test_held_out_toxicity(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     held_out = toxicity(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id")
