@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,15 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from postlytics.llm.byte_bpe import decode_tokens, encode_documents, joined, read_ranks
+from postlytics.llm.hard_negatives import hard_negatives
 from postlytics.llm.language_model import score_texts
 from postlytics.llm.line_dedup import drop_repeated_lines
 from postlytics.llm.mixing import mix_sources
 from postlytics.llm.near_dedup import near_duplicates
 from postlytics.llm.neighbours import nearest_neighbours
+from postlytics.llm.piece_bpe import decode_pieces, encode_pieces, pieces_of, read_model
 from postlytics.llm.quality import apply_quality_rules, text_measures
 from postlytics.llm.sharding import assign_shards
 from postlytics.llm.substring_dedup import remove_repeated_passages
 from postlytics.llm.toxicity import score_toxicity
+from postlytics.llm.vector_codes import compress_vectors
 
 DIGESTS = StructType([StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())])
 
@@ -91,23 +95,34 @@ def default_ranks() -> bytes:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
-def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, its number of tokens, and digests of their ids and of the text decoded from them."""
-    ranks = default_ranks()
-    encoded = encode_documents(documents(spark, tables_dir).select("doc_id", "text"), ranks)
-    shared = spark.sparkContext.broadcast(ranks)
+def digested(encoded: DataFrame, decode: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Per document, its number of tokens, and digests of their ids and of the text that ``decode`` makes of them."""
 
     @F.arrow_udf(DIGESTS)
     def digests(tokens: pa.Array) -> pa.Array:
         counts = pc.fill_null(pc.list_value_length(tokens), 0).cast(pa.int64())
         decimals = pa.array([b"%d," % k for k in range(1 + (pc.max(tokens.flatten()).as_py() or 0))], pa.binary())
         ids = pa.array([hashlib.sha256(x[:-1]).hexdigest() for x in joined(tokens, decimals)], pa.string())
-        texts = pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decode_tokens(tokens, shared.value).to_pylist()], pa.string())
+        texts = pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decode(tokens).to_pylist()], pa.string())
         return pa.StructArray.from_arrays([counts, ids, texts], names=DIGESTS.fieldNames())
 
     return encoded.select("doc_id", digests("tokens").alias("d")).select("doc_id", "d.*")
 
 
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level tokens of each document: their number, and digests of their ids and of the text decoded from them."""
+    ranks = default_ranks()
+    shared = spark.sparkContext.broadcast(ranks)
+    return digested(encode_documents(documents(spark, tables_dir).select("doc_id", "text"), ranks), lambda tokens: decode_tokens(tokens, shared.value))
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of each document: their number, and digests of their ids and of the text decoded from them."""
+    model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    shared = spark.sparkContext.broadcast(model)
+    return digested(encode_pieces(documents(spark, tables_dir).select("doc_id", "text"), model), lambda tokens: decode_pieces(tokens, pieces_of(shared.value)))
+
+
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the smallest id of its group of near duplicates."""
     return near_duplicates(documents(spark, tables_dir).select("doc_id", "text"))
@@ -124,3 +139,27 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 7) == 2
     scored = score_texts(documents(spark, tables_dir).select("doc_id", "text"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five best matches of the same label, the ten hardest negatives.
+
+    Every seventh row's label is moved on by one first, so that labels don't just follow the clusters of the vectors.
+    """
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.select("vec_id", "embedding", label.alias("label")), F.col("vec_id") % 100 == 0)
+
+
+MAX_BROADCAST_LABELS = 100_000
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's four-byte code, its squared error and that of its whole label, and a digest of the codebooks."""
+    coded, books = compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), carry=["label"])
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    if totals.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS:
+        totals = F.broadcast(totals)
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
