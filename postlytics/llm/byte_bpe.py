@@ -49,9 +49,9 @@ class Transducer:
         self.prefixes = {t[:n] for t in ranks for n in range(1, len(t) + 1)}
         self.edges: dict[tuple[int, int], list[int]] = {}
         self.own: dict[int, bool] = {}
-        self._restart()
+        self.restart()
 
-    def _restart(self) -> None:
+    def restart(self) -> None:
         # A state is a tuple of (bytes since the place, tokens up to it that aren't emitted, the token before it if there are none).
         begin = ((b"", (), -1),)
         self.states, self.numbers = [begin], {begin: 0}
@@ -125,7 +125,7 @@ class Transducer:
         if whole is not None:
             return [whole]
         if len(self.states) > MAX_STATES:
-            self._restart()
+            self.restart()
         state, out = 0, []
         for byte in piece:
             key = state << 8 | byte
@@ -162,7 +162,7 @@ class Tokenizer:
         pieces = Kept(lambda piece: array("i", self.transducer.encode(piece.encode())).tobytes())
         self.first = Kept(lambda word: b"".join(map(pieces.__getitem__, PIECES.findall(word))))
         self.later = Kept(lambda word: b"".join(map(pieces.__getitem__, PIECES.findall(" " + word))))
-        tokens = self.transducer.bytes
+        self.pieces, tokens = pieces, self.transducer.bytes
         self.table = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
 
     def encode(self, text: str) -> bytes:
@@ -174,6 +174,12 @@ class Tokenizer:
         first, *later = LONE_SPACE.split(text) if BESIDE_SPACE.search(text) else text.split(" ")
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
+    def forget(self) -> None:
+        """Gives up the memory of all states and words met so far."""
+        self.transducer.restart()
+        for kept in (self.pieces, self.first, self.later):
+            kept.clear()
+
     def stream(self, ids: Iterable[int]) -> Iterator[str]:
         """The text of each token as far as its characters are whole; malformed bytes become U+FFFD."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
@@ -184,7 +190,7 @@ class Tokenizer:
 
 @lru_cache(maxsize=1)
 def tokenizer(ranks: bytes) -> Tokenizer:
-    """One for each worker process, so that its states and words outlive a task."""
+    """One for each worker process, so that the vocabulary is read once; tasks forget what else they have gathered."""
     return Tokenizer(ranks)
 
 
@@ -229,9 +235,13 @@ def encode_documents(docs: DataFrame, ranks: bytes, text: str = "text", tokens:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = [encode_texts(part.column("text"), shared.value) for part in slices(pa.record_batch([texts], names=["text"]))]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            for texts in batches:
+                parts = [encode_texts(part.column("text"), shared.value) for part in slices(pa.record_batch([texts], names=["text"]))]
+                yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        finally:
+            tokenizer(shared.value).forget()
 
     return docs.withColumn(tokens, encode(F.col(text)))
 

@@ -4,8 +4,9 @@ A text's word shingles, weighted by how often they occur, throw arrivals of a
 Poisson process at the registers of a signature; the first to arrive at a
 register holds it. A text stops as soon as no later arrival can be a first.
 Two texts agree in a register with the probability Jaccard similarity of their
-shingles. Texts that agree in a whole band of registers are candidates, and
-their similarity is then computed exactly.
+shingles. Texts that agree in a whole band of registers are candidates. Within
+a band's task their signatures tell which of them may be similar enough; only
+pairs that would join two groups go on, and their similarity is computed exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -24,10 +25,16 @@ from postlytics.llm.text import Words, binary_rows, mix, slices, windows
 from postlytics.session import new_run_folder
 
 BANDS, BAND_ROWS = 25, 5
-REGISTERS = BANDS * BAND_ROWS
+REGISTERS = 200
+"""The bands use the first ones; all serve to estimate similarities."""
 SALTS = 16
-HUBS, MORE_HUBS = 8, 8
-"""How many texts of a band are compared with all others at once, and how many times as many the next time."""
+BLOCK_ROWS = 2048
+"""Texts of a band whose signatures meet in one task; a larger band is cut into blocks, and all pairs of blocks meet."""
+STRIP = 128
+MARGIN = 2.5
+"""How many standard deviations an estimate may lie below the threshold."""
+MORE = 8
+"""How many times as many partners each text gets when its nearest ones turned out not to be similar enough."""
 FILTER_BITS = 1 << 26
 
 
@@ -69,10 +76,27 @@ def signatures(doc: np.ndarray, items: np.ndarray, weights: np.ndarray, texts: i
 def band_keys(registers: np.ndarray) -> np.ndarray:
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(registers), 1))
     for k in range(BAND_ROWS):
-        keys = mix(keys * np.uint64(31) + registers[:, k::BAND_ROWS])
+        keys = mix(keys * np.uint64(31) + registers[:, k : BANDS * BAND_ROWS : BAND_ROWS])
     return keys.view(np.int64)
 
 
+def likely_partners(sketches: np.ndarray, classes: np.ndarray, others: np.ndarray, other_classes: np.ndarray, needed: int, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """For each sketch, the ``most`` of ``others`` in other classes that agree best with it, and whether there are more.
+
+    Sketches hold a byte of each register; those that agree in fewer than ``needed`` registers are no partners.
+    """
+    across = np.ascontiguousarray(others.T)
+    for begin in range(0, len(sketches), STRIP):
+        strip = sketches[begin : begin + STRIP]
+        agree = np.zeros((len(strip), len(others)), np.uint8)
+        for k, register in enumerate(across):
+            agree += strip[:, k, None] == register
+        agree[classes[begin : begin + STRIP, None] == other_classes] = 0
+        for row in np.flatnonzero(agree.max(1, initial=0) >= needed):
+            near = np.flatnonzero(agree[row] >= needed)
+            yield begin + int(row), near[np.argsort(-agree[row][near].astype(np.int16), kind="stable")[:most]], len(near) > most
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Probability Jaccard similarity of two sets of ordered items with weights."""
     items = np.union1d(a[0], b[0])
@@ -113,11 +137,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 if len(full):
                     turns = np.arange(len(words.doc)) - words.first[words.doc] + 1
                     whole[full] = np.add.reduceat(mix(words.hashes() + mix(turns)), words.first[full])
-                keys = band_keys(signatures(*shingles(words, size), words.texts))[full]
+                registers = signatures(*shingles(words, size), words.texts)[full]
+                keys, sketch = band_keys(registers), mix(registers).astype(np.uint8)
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
-                yield pa.record_batch([part.column("id").take(pa.array(full)), pa.array(whole[full].view(np.int64)), bands], names=["id", "words", "bands"])
+                yield pa.record_batch([part.column("id").take(pa.array(full)), pa.array(whole[full].view(np.int64)), bands, binary_rows(sketch.ravel(), np.arange(len(full) + 1) * REGISTERS)], names=["id", "words", "bands", "sketch"])
 
-    texts.mapInArrow(sign, "id long, words long, bands array<long>").write.parquet(f"{folder}/signed")
+    texts.mapInArrow(sign, "id long, words long, bands array<long>, sketch binary").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     # Equal texts have equal bands, so only the first of each kind goes on.
     signed.groupBy("words").agg(F.min("id").alias("first")).write.parquet(f"{folder}/kinds")
@@ -134,7 +159,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = spark.read.parquet(f"{folder}/shared")
     # An original shares larger bands than its edited copies do, so the texts that share most are compared with the others first.
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    shared.join(company, "id").select("band", "id", F.struct("company", "id").alias("place")).write.parquet(f"{folder}/buckets")
+    known = shared.join(company, "id").join(firsts.select("id", "sketch"), "id")
+    known.select("band", "id", F.struct("company", "id").alias("place"), "sketch").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -174,34 +200,44 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # First each text is compared with one hub, the foremost text of its bands. That joins the large groups.
     foremost = buckets.groupBy("band").agg(F.max("place").alias("hub"))
     pairs = by_band(buckets, foremost).groupBy("id").agg(F.max("hub").alias("hub")).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a <> b")
-    links = verified(pairs, "0")
-    classes, waiting, hubs, turn = components(links, f"{folder}/0"), buckets, HUBS, 0
-    compared = pairs_of("0")
-    # Then, in each band that holds several groups, more texts become hubs and are compared with all members of the other
-    # groups. A hub is done with its band. It goes on until each band's waiting members are one group.
+    classes = components(verified(pairs, "0"), f"{folder}/0")
+    compared, partners, turn = pairs_of("0"), 1, 0
+    needed = int(REGISTERS * threshold - MARGIN * (REGISTERS * threshold * (1 - threshold)) ** 0.5)
+
+    def meet(cell: pa.Table) -> pa.Table:
+        """The likeliest partners of the texts outside their band's largest class."""
+        cell = cell.combine_chunks()
+        asks = np.asarray(cell["asks"].combine_chunks())
+        ids, own = np.asarray(cell["id"]), np.asarray(cell["class"])
+        sketch = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        found = [(ids[asks][k], ids[~asks][near], more) for k, near, more in likely_partners(sketch[asks], own[asks], sketch[~asks], own[~asks], needed, partners)]
+        count = [len(near) for _, near, _ in found]
+        columns = [np.repeat([k for k, *_ in found], count).astype(np.int64), np.concatenate([near for _, near, _ in found] or [np.zeros(0, np.int64)]), np.repeat([more for *_, more in found], count).astype(bool)]
+        return pa.table(dict(zip(("a", "b", "more"), map(pa.array, columns), strict=True)))
+
+    # Then, in each band that holds several classes, the texts outside its largest class look for partners among all. Each
+    # takes its likeliest partners first, and more of them when those don't join it to another class, until none is left.
     while True:
         turn += 1
-        grouped = waiting.join(classes, "id", "left").select("band", "id", "place", F.coalesce("class", "id").alias("class"))
+        grouped = buckets.join(classes, "id", "left").select("band", "id", "sketch", F.coalesce("class", "id").alias("class"))
         largest = grouped.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("n"))
-        mixed = largest.select("band", F.col("most.class").alias("largest"), (F.col("n") - F.col("most.n")).alias("others")).where("others > 0")
-        by_band(grouped, mixed).write.parquet(f"{folder}/{turn}-waiting")
-        waiting = spark.read.parquet(f"{folder}/{turn}-waiting")
-        if waiting.isEmpty():
-            break
-        # If few stand outside the band's largest group, they are the hubs, and the band is done.
-        few = waiting.where((F.col("others") <= hubs) & (F.col("class") != F.col("largest")))
-        order = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("place")))
-        many = waiting.where(F.col("others") > hubs).withColumn("turn", order).where(F.col("turn") <= hubs)
-        few.select("band", "id", "class").unionByName(many.select("band", "id", "class")).write.parquet(f"{folder}/{turn}-hubs")
-        chosen_hubs = spark.read.parquet(f"{folder}/{turn}-hubs")
-        met = by_band(waiting.select("band", "id", "class"), chosen_hubs.select("band", F.col("id").alias("hub"), F.col("class").alias("other"))).where("class <> other")
-        pairs = met.groupBy(F.greatest("id", "hub").alias("high"), F.least("id", "hub").alias("low")).agg(F.min("hub").alias("b"))
-        pairs = pairs.join(compared, ["high", "low"], "left_anti").select(F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("a"), "b")
+        blocks = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
+        mixed = largest.select("band", F.col("most.class").alias("largest"), blocks(F.col("n")).alias("across"), blocks(F.col("n") - F.col("most.n")).alias("down")).where("down > 0")
+        waiting = by_band(grouped, mixed)
+        place = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+        every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+        asking = waiting.where("class <> largest").select("band", "id", "class", "sketch", F.lit(True).alias("asks"), place("down").alias("i"), every("across").alias("j"))
+        asked = waiting.select("band", "id", "class", "sketch", F.lit(False).alias("asks"), every("down").alias("i"), place("across").alias("j"))
+        met = asking.unionByName(asked).groupBy("band", "i", "j").applyInArrow(meet, "a long, b long, more boolean")
+        met.groupBy(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).agg(F.max("more").alias("more")).write.parquet(f"{folder}/{turn}-met")
+        met = spark.read.parquet(f"{folder}/{turn}-met")
+        pairs = met.join(compared, ["high", "low"], "left_anti").select(F.col("high").alias("a"), F.col("low").alias("b"))
         links = classes.select(F.col("id").alias("a"), F.col("class").alias("b")).unionByName(verified(pairs, str(turn)))
+        if pairs_of(str(turn)).isEmpty() and met.where("more").isEmpty():
+            break
         classes = components(links, f"{folder}/{turn}")
         compared = compared.unionByName(pairs_of(str(turn)))
-        waiting = waiting.join(chosen_hubs.select("band", "id"), ["band", "id"], "left_anti").select("band", "id", "place")
-        hubs *= MORE_HUBS
+        partners *= MORE
     members = (
         signed.select("id", "words")
         .join(kinds, "words")

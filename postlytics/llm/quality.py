@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -121,23 +122,23 @@ def _survivors(texts: pa.Array, rules: tuple[Rule, ...], seen: Callable[[Rule, f
     return left
 
 
-def rule_order(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> tuple[Rule, ...]:
-    """The rules by texts rejected per second, measured on ``sample_rows`` rows, highest first."""
+def rule_order(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = 100) -> tuple[Rule, ...]:
+    """The rules by texts rejected per second, measured on the first ``sample_rows`` rows of each partition, highest first."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
+        for batch in islice(batches, 1):
+            for part in slices(batch.slice(0, sample_rows)):
                 found: list[tuple[int, float, int]] = []
                 _survivors(part.column("text"), rules, lambda rule, s, _, rejected: found.append((rules.index(rule), s, rejected)))
                 place, seconds, rejected = zip(*found, strict=True)
                 yield pa.record_batch([pa.array(place, pa.int32()), pa.array(seconds), pa.array(rejected, pa.int64())], names=["rule", "seconds", "rejected"])
 
-    sample = docs.select(F.col(text).alias("text")).limit(sample_rows).mapInArrow(profile, "rule int, seconds double, rejected long")
+    sample = docs.select(F.col(text).alias("text")).mapInArrow(profile, "rule int, seconds double, rejected long")
     rate = {r["rule"]: r["rate"] for r in sample.groupBy("rule").agg((F.sum("rejected") / F.sum("seconds")).alias("rate")).collect()}
     return tuple(sorted(rules, key=lambda rule: -rate.get(rules.index(rule), 0)))
 
 
-def apply_quality_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = 100) -> DataFrame:
     """Adds ``kept``: whether the text breaks none of the rules; a column of that name is replaced.
 
     The sample only sets the rules' order; every rule holds for every text. A
