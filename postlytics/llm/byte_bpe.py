@@ -17,6 +17,7 @@ import codecs
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ BESIDE_SPACE = regex.compile(rf" (?:[{SPACE}]|\Z)|(?:\A|[{SPACE}]) ")
 LONE_SPACE = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 NEVER = 1 << 40
 MAX_STATES = 300_000
-MAX_KEPT = 500_000
+MAX_KEPT = 300_000
 MAX_RANK_BYTES = 64 << 20
 BLOCK = 1 << 20
 
@@ -158,11 +159,10 @@ class Tokenizer:
 
     def __init__(self, ranks: bytes):
         self.transducer = Transducer({base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines()) if t})
-        # Token ids are kept as the bytes of 32-bit numbers: of pieces, of words, and of words with the space before them.
-        pieces = Kept(lambda piece: array("i", self.transducer.encode(piece.encode())).tobytes())
-        self.first = Kept(lambda word: b"".join(map(pieces.__getitem__, PIECES.findall(word))))
-        self.later = Kept(lambda word: b"".join(map(pieces.__getitem__, PIECES.findall(" " + word))))
-        self.pieces, tokens = pieces, self.transducer.bytes
+        # Token ids are kept as the bytes of 32-bit numbers: of words, and of words with the space before them.
+        encode = lambda text: array("i", chain.from_iterable(self.transducer.encode(piece.encode()) for piece in PIECES.findall(text))).tobytes()
+        self.first, self.later = Kept(encode), Kept(lambda word: encode(" " + word))
+        tokens = self.transducer.bytes
         self.table = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
 
     def encode(self, text: str) -> bytes:
@@ -177,8 +177,8 @@ class Tokenizer:
     def forget(self) -> None:
         """Gives up the memory of all states and words met so far."""
         self.transducer.restart()
-        for kept in (self.pieces, self.first, self.later):
-            kept.clear()
+        self.first.clear()
+        self.later.clear()
 
     def stream(self, ids: Iterable[int]) -> Iterator[str]:
         """The text of each token as far as its characters are whole; malformed bytes become U+FFFD."""

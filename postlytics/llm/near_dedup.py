@@ -25,16 +25,16 @@ from postlytics.llm.text import Words, binary_rows, mix, slices, windows
 from postlytics.session import new_run_folder
 
 BANDS, BAND_ROWS = 25, 5
-REGISTERS = 200
+REGISTERS = 160
 """The bands use the first ones; all serve to estimate similarities."""
 SALTS = 16
 BLOCK_ROWS = 2048
 """Texts of a band whose signatures meet in one task; a larger band is cut into blocks, and all pairs of blocks meet."""
 STRIP = 128
-MARGIN = 2.5
+MARGIN = 1.5
 """How many standard deviations an estimate may lie below the threshold."""
-MORE = 8
-"""How many times as many partners each text gets when its nearest ones turned out not to be similar enough."""
+PARTNERS, MORE = 2, 64
+"""How many likely partners each text gets at first, and how many times as many when these haven't joined it to all."""
 FILTER_BITS = 1 << 26
 
 
@@ -80,21 +80,26 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def likely_partners(sketches: np.ndarray, classes: np.ndarray, others: np.ndarray, other_classes: np.ndarray, needed: int, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
-    """For each sketch, the ``most`` of ``others`` in other classes that agree best with it, and whether there are more.
+def likely_partners(asking: tuple[np.ndarray, ...], asked: tuple[np.ndarray, ...], band: int, needed: int, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
+    """For each text that asks, its ``most`` likeliest partners in other classes, and whether there are more.
 
-    Sketches hold a byte of each register; those that agree in fewer than ``needed`` registers are no partners.
+    Both sides have a class, a byte of each register and the keys of all bands. Partners agree in ``needed``
+    registers or more, and share no band that comes before ``band``, so that each pair is found once.
     """
+    (own_class, own, own_bands), (classes, others, bands) = asking, asked
     across = np.ascontiguousarray(others.T)
-    for begin in range(0, len(sketches), STRIP):
-        strip = sketches[begin : begin + STRIP]
+    for begin in range(0, len(own), STRIP):
+        strip = own[begin : begin + STRIP]
         agree = np.zeros((len(strip), len(others)), np.uint8)
         for k, register in enumerate(across):
             agree += strip[:, k, None] == register
-        agree[classes[begin : begin + STRIP, None] == other_classes] = 0
+        agree[own_class[begin : begin + STRIP, None] == classes] = 0
         for row in np.flatnonzero(agree.max(1, initial=0) >= needed):
             near = np.flatnonzero(agree[row] >= needed)
-            yield begin + int(row), near[np.argsort(-agree[row][near].astype(np.int16), kind="stable")[:most]], len(near) > most
+            shared = own_bands[begin + row] == bands[near]
+            near = near[own_bands[begin + row][shared.argmax(1)] == band]
+            if len(near):
+                yield begin + int(row), near[np.argsort(-agree[row][near].astype(np.int16), kind="stable")[:most]], len(near) > most
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -159,8 +164,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = spark.read.parquet(f"{folder}/shared")
     # An original shares larger bands than its edited copies do, so the texts that share most are compared with the others first.
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    known = shared.join(company, "id").join(firsts.select("id", "sketch"), "id")
-    known.select("band", "id", F.struct("company", "id").alias("place"), "sketch").write.parquet(f"{folder}/buckets")
+    known = shared.join(company, "id").join(firsts.select("id", "sketch", "bands"), "id")
+    known.select("band", "id", F.struct("company", "id").alias("place"), "sketch", "bands").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -201,40 +206,42 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     foremost = buckets.groupBy("band").agg(F.max("place").alias("hub"))
     pairs = by_band(buckets, foremost).groupBy("id").agg(F.max("hub").alias("hub")).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a <> b")
     classes = components(verified(pairs, "0"), f"{folder}/0")
-    compared, partners, turn = pairs_of("0"), 1, 0
     needed = int(REGISTERS * threshold - MARGIN * (REGISTERS * threshold * (1 - threshold)) ** 0.5)
 
     def meet(cell: pa.Table) -> pa.Table:
-        """The likeliest partners of the texts outside their band's largest class."""
+        """The likeliest partners of the texts that ask, among those of their band that are asked."""
         cell = cell.combine_chunks()
-        asks = np.asarray(cell["asks"].combine_chunks())
-        ids, own = np.asarray(cell["id"]), np.asarray(cell["class"])
+        asks, ids, band = np.asarray(cell["asks"].combine_chunks()), np.asarray(cell["id"]), cell["band"][0].as_py()
         sketch = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        found = [(ids[asks][k], ids[~asks][near], more) for k, near, more in likely_partners(sketch[asks], own[asks], sketch[~asks], own[~asks], needed, partners)]
+        sides = [(np.asarray(cell["class"])[side], sketch[side], np.asarray(cell["bands"].combine_chunks().flatten()).reshape(-1, BANDS)[side]) for side in (asks, ~asks)]
+        found = [(ids[asks][k], ids[~asks][near], more) for k, near, more in likely_partners(*sides, band, needed, partners)]
         count = [len(near) for _, near, _ in found]
-        columns = [np.repeat([k for k, *_ in found], count).astype(np.int64), np.concatenate([near for _, near, _ in found] or [np.zeros(0, np.int64)]), np.repeat([more for *_, more in found], count).astype(bool)]
-        return pa.table(dict(zip(("a", "b", "more"), map(pa.array, columns), strict=True)))
-
-    # Then, in each band that holds several classes, the texts outside its largest class look for partners among all. Each
-    # takes its likeliest partners first, and more of them when those don't join it to another class, until none is left.
-    while True:
+        own, more = (np.repeat(np.array([x[side] for x in found], kind), count) for side, kind in ((0, np.int64), (2, bool)))
+        other = np.concatenate([np.zeros(0, np.int64), *[near for _, near, _ in found]])
+        return pa.table({"band": pa.array(np.full(len(own), band)), "a": pa.array(own), "b": pa.array(other), "more": pa.array(more)})
+
+    # Then, in each band that holds several classes, the texts outside its largest class look for partners among all. Those
+    # that have more likely partners than they were given look again, unless they have joined them by then.
+    grouped = lambda: buckets.join(classes, "id", "left").select("band", "id", "sketch", "bands", F.coalesce("class", "id").alias("class"))
+    blocks = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
+    place = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    largest = grouped().groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("n")).where("most.n < n")
+    by_band(buckets.join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class")), largest).where("class <> most.class").select("band", "id").write.parquet(f"{folder}/0-asking")
+    asking = spark.read.parquet(f"{folder}/0-asking")
+    sizes = buckets.groupBy("band").agg(blocks(F.count("*")).alias("across"))
+    compared, partners, turn = pairs_of("0"), PARTNERS, 0
+    while not asking.isEmpty():
         turn += 1
-        grouped = buckets.join(classes, "id", "left").select("band", "id", "sketch", F.coalesce("class", "id").alias("class"))
-        largest = grouped.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("n"))
-        blocks = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
-        mixed = largest.select("band", F.col("most.class").alias("largest"), blocks(F.col("n")).alias("across"), blocks(F.col("n") - F.col("most.n")).alias("down")).where("down > 0")
-        waiting = by_band(grouped, mixed)
-        place = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
-        every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-        asking = waiting.where("class <> largest").select("band", "id", "class", "sketch", F.lit(True).alias("asks"), place("down").alias("i"), every("across").alias("j"))
-        asked = waiting.select("band", "id", "class", "sketch", F.lit(False).alias("asks"), every("down").alias("i"), place("across").alias("j"))
-        met = asking.unionByName(asked).groupBy("band", "i", "j").applyInArrow(meet, "a long, b long, more boolean")
-        met.groupBy(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).agg(F.max("more").alias("more")).write.parquet(f"{folder}/{turn}-met")
+        waiting = by_band(grouped(), sizes.join(asking.groupBy("band").agg(blocks(F.count("*")).alias("down")), "band"))
+        columns = ("band", "id", "class", "sketch", "bands")
+        own = waiting.join(asking, ["band", "id"], "left_semi").select(*columns, F.lit(True).alias("asks"), place("down").alias("i"), every("across").alias("j"))
+        others = waiting.select(*columns, F.lit(False).alias("asks"), every("down").alias("i"), place("across").alias("j"))
+        own.unionByName(others).groupBy("band", "i", "j").applyInArrow(meet, "band long, a long, b long, more boolean").write.parquet(f"{folder}/{turn}-met")
         met = spark.read.parquet(f"{folder}/{turn}-met")
-        pairs = met.join(compared, ["high", "low"], "left_anti").select(F.col("high").alias("a"), F.col("low").alias("b"))
-        links = classes.select(F.col("id").alias("a"), F.col("class").alias("b")).unionByName(verified(pairs, str(turn)))
-        if pairs_of(str(turn)).isEmpty() and met.where("more").isEmpty():
-            break
+        pairs = met.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().join(compared, ["high", "low"], "left_anti")
+        links = classes.select(F.col("id").alias("a"), F.col("class").alias("b")).unionByName(verified(pairs.select(F.col("high").alias("a"), F.col("low").alias("b")), str(turn)))
+        asking = met.where("more").select("band", F.col("a").alias("id")).distinct()
         classes = components(links, f"{folder}/{turn}")
         compared = compared.unionByName(pairs_of(str(turn)))
         partners *= MORE

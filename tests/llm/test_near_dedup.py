@@ -66,8 +66,11 @@ def test_partners_are_the_closest_of_other_classes():
     rng = np.random.default_rng(8)
     own, others = rng.integers(0, 3, (300, 50), np.uint8), rng.integers(0, 3, (400, 50), np.uint8)
     classes, other_classes = rng.integers(0, 2, 300), rng.integers(0, 2, 400)
-    agree = np.where(classes[:, None] == other_classes, 0, (own[:, None] == others).sum(2))
-    found = {k: (near, more) for k, near, more in likely_partners(own, classes, others, other_classes, 25, 3)}
+    bands, other_bands = rng.integers(0, 2, (300, 3)), rng.integers(0, 2, (400, 3))
+    bands[:, 1] = other_bands[:, 1] = 7
+    # All share the band with key 7; a pair that also shares the one before it is found there.
+    agree = np.where((classes[:, None] == other_classes) | (bands[:, None, 0] == other_bands[:, 0]), 0, (own[:, None] == others).sum(2))
+    found = {k: (near, more) for k, near, more in likely_partners((classes, own, bands), (other_classes, others, other_bands), 7, 25, 3)}
     for k, row in enumerate(agree):
         best = sorted((-n, j) for j, n in enumerate(row) if n >= 25)
         assert (k in found) == bool(best)
