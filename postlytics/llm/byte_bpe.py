@@ -35,7 +35,7 @@ PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPA
 BESIDE_SPACE = regex.compile(rf" (?:[{SPACE}]|\Z)|(?:\A|[{SPACE}]) ")
 LONE_SPACE = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 NEVER = 1 << 40
-MAX_STATES = 300_000
+MAX_STATES = 150_000
 MAX_KEPT = 300_000
 MAX_RANK_BYTES = 64 << 20
 BLOCK = 1 << 20
