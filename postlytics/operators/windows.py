@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.functions.hashtags import raw_hashtag_count, raw_hashtags
+from postlytics.functions.hashtags import normalized_hashtags, raw_hashtag_count, raw_hashtags
 from postlytics.functions.maps import ranked_map
 from postlytics.functions.timefmt import epoch_pane, hour_label
 from postlytics.operators.ranking import (
@@ -73,6 +73,12 @@ def hashtag_panes(posts: DataFrame, slide: int = 1) -> DataFrame:
     return tokens.groupBy("pane", "hashtag").agg(F.count(F.lit(1)).alias("mentions"))
 
 
+def normalized_hashtag_panes(posts: DataFrame, slide: int = 15) -> DataFrame:
+    """Normalized hashtag occurrences per (pane, hashtag), as ``mentions``."""
+    tokens = with_pane(posts, slide).select("pane", F.explode(normalized_hashtags(F.col("text"))).alias("hashtag"))
+    return tokens.groupBy("pane", "hashtag").agg(F.count(F.lit(1)).alias("mentions"))
+
+
 def hour_panes(posts: DataFrame, slide: int = 1) -> DataFrame:
     """Raw hashtag sums per (pane, creation hour), as ``mentions``; 0 kept."""
     dated = with_pane(posts.where(F.col("created_at").isNotNull()), slide)
@@ -81,7 +87,8 @@ def hour_panes(posts: DataFrame, slide: int = 1) -> DataFrame:
     )
 
 
-def _windowed_sums(panes: DataFrame, key: str, length: int, slide: int) -> DataFrame:
+def windowed_sums(panes: DataFrame, key: str, length: int, slide: int) -> DataFrame:
+    """Per window, the sum of its panes' ``mentions`` for each key; a pane may have several rows."""
     n = panes_per_window(length, slide)
     sums = expand_to_windows(panes, n).groupBy("start_pane", key).agg(F.sum("mentions").alias("mentions"))
     return sums.select(*window_bounds(F.col("start_pane"), length, slide), key, "mentions")
@@ -89,12 +96,12 @@ def _windowed_sums(panes: DataFrame, key: str, length: int, slide: int) -> DataF
 
 def sliding_hashtag_counts(posts: DataFrame, length: int = 30, slide: int = 1) -> DataFrame:
     """Occurrences of each raw hashtag in every window holding it."""
-    return _windowed_sums(hashtag_panes(posts, slide), "hashtag", length, slide)
+    return windowed_sums(hashtag_panes(posts, slide), "hashtag", length, slide)
 
 
 def sliding_hashtags_per_hour(posts: DataFrame, length: int = 30, slide: int = 1) -> DataFrame:
     """Per window and creation hour, the raw hashtag sum of its posts; 0 kept."""
-    return _windowed_sums(hour_panes(posts, slide), "hour", length, slide)
+    return windowed_sums(hour_panes(posts, slide), "hour", length, slide)
 
 
 def rank_hashtags(counts: DataFrame) -> DataFrame:
@@ -121,8 +128,12 @@ def sliding_top_authors(
     posts: DataFrame, length: int = 30, slide: int = 1, k: int = 5, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per window, the k posts whose authors have most followers, ranked."""
-    n = panes_per_window(length, slide)
-    expanded = expand_to_windows(author_pane_candidates(posts, k, slide, by), n)
+    return top_authors_of_panes(author_pane_candidates(posts, k, slide, by), length, slide, k, by)
+
+
+def top_authors_of_panes(panes: DataFrame, length: int, slide: int, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """The same from the candidates of each pane."""
+    expanded = expand_to_windows(panes, panes_per_window(length, slide))
     ranked = rank_within(expanded, [*by, "start_pane"], author_order(), k)
     return ranked.select(
         *by,
@@ -136,15 +147,23 @@ def sliding_top_authors(
 
 def sliding_top_distinct_authors(posts: DataFrame, length: int = 30, slide: int = 1, k: int = 5) -> DataFrame:
     """Per window, the k distinct screen names with most followers, ranked."""
-    n = panes_per_window(length, slide)
+    return distinct_authors_of_panes(distinct_author_panes(posts, k, slide), length, slide, k)
+
+
+def distinct_author_panes(posts: DataFrame, k: int = 5, slide: int = 1) -> DataFrame:
+    """The top k distinct screen names of each pane."""
     per_pane = (
         with_pane(author_candidates(posts), slide)
         .groupBy("pane", "screen_name")
         .agg(F.max("followers_count").alias("followers_count"))
     )
-    pane_top = rank_within(per_pane, ["pane"], distinct_author_order(), k).drop("rank")
+    return rank_within(per_pane, ["pane"], distinct_author_order(), k).drop("rank")
+
+
+def distinct_authors_of_panes(panes: DataFrame, length: int, slide: int, k: int = 5) -> DataFrame:
+    """Per window, the k distinct screen names with most followers, from the top names of each pane."""
     per_window = (
-        expand_to_windows(pane_top, n)
+        expand_to_windows(panes, panes_per_window(length, slide))
         .groupBy("start_pane", "screen_name")
         .agg(F.max("followers_count").alias("followers_count"))
     )
@@ -162,12 +181,44 @@ def top_users_map(ranked: DataFrame, group: Sequence[str]) -> DataFrame:
     return ranked.groupBy(*group).agg(ranked_map(F.collect_list(entry)).alias("users"))
 
 
+def leaderboard_changes(posts: DataFrame, length: int = 30, slide: int = 1, k: int = 5) -> DataFrame:
+    """The windows whose leaderboard map differs from that of the window before, with the new map.
+
+    A window without a ranked post has an empty map. Each map is set beside the
+    one before it by an equi-join on the window's end, so a gap in the posts, or
+    their end, shows as a window that only the earlier side has.
+    """
+    maps = top_users_map(sliding_top_authors(posts, length, slide, k), ["window_end"])
+    entries = F.array_sort(F.map_entries("users"))
+    before = maps.select((F.col("window_end") + F.expr(f"INTERVAL {slide} SECONDS")).alias("window_end"), entries.alias("earlier"))
+    both = maps.withColumn("entries", entries).join(before, "window_end", "full")
+    changed = both.where(~F.col("entries").eqNullSafe(F.col("earlier")))
+    users = F.coalesce("users", F.create_map().cast("map<bigint,string>"))
+    return changed.select((F.col("window_end") - F.expr(f"INTERVAL {length} SECONDS")).alias("window_start"), "window_end", users.alias("users"))
+
+
 def arrival_counts(posts: DataFrame, interval: int = 1) -> DataFrame:
     """Posts per epoch-aligned tumbling interval of arrival."""
     counts = with_pane(posts, interval).groupBy("pane").agg(F.count(F.lit(1)).alias("posts"))
     return counts.select(*window_bounds(F.col("pane"), interval, interval), "posts")
 
 
+def rising_hashtags(panes: DataFrame, length: int = 60, slide: int = 15, k: int = 10) -> DataFrame:
+    """Per window, the k hashtags whose mentions rose most over the window just before it, ranked.
+
+    A pane counts for the windows that cover it and, as their past, for those
+    that begin within one window length after it, so one aggregation of the
+    panes' ``mentions`` gives both counts.
+    """
+    n = panes_per_window(length, slide)
+    expanded = panes.withColumn("start_pane", F.explode(F.sequence(F.col("pane") - (n - 1), F.col("pane") + n)))
+    now = F.when(F.col("start_pane") <= F.col("pane"), F.col("mentions")).otherwise(0)
+    counts = expanded.groupBy("start_pane", "hashtag").agg(F.sum(now).alias("mentions"), F.sum(F.col("mentions") - now).alias("previous"))
+    rises = counts.withColumn("rise", F.col("mentions") - F.col("previous")).where("rise > 0")
+    ranked = rank_within(rises, ["start_pane"], (F.desc("rise"), F.desc("mentions"), F.asc("hashtag")), k)
+    return ranked.select(*window_bounds(F.col("start_pane"), length, slide), "rank", "hashtag", "mentions", "previous", "rise")
+
+
 def window_totals(posts: DataFrame, length: int = 30, slide: int = 1) -> DataFrame:
     """Per window: posts, distinct raw hashtags and distinct creation hours.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators import filters, history, ranking, tokens
+from postlytics.operators import filters, history, ranking, spread, tokens
 from postlytics.plans.common import posts
 
 # Raw hashtags of a post in DuckDB: pieces of text split on ' ' starting with '#'.
@@ -224,3 +224,39 @@ SELECT * FROM (
         GROUP BY hour, hashtag)
 ) WHERE rank <= 10
 """
+
+
+def hashtag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalized hashtag: posts, distinct authors, their combined followers and who used it first."""
+    return spread.hashtag_reach(posts(spark, tables_dir))
+
+
+_TAGGED = f"SELECT *, unnest(list_distinct({_NORMALIZED})) AS hashtag FROM posts"
+HASHTAG_REACH_SQL = f"""
+WITH tagged AS ({_TAGGED})
+SELECT t.hashtag, count(DISTINCT post_id) AS posts, count(DISTINCT t.screen_name) AS authors, any_value(a.audience) AS audience,
+       min(received_at) AS first_at, any_value(f.screen_name) AS first_author
+FROM tagged t
+JOIN (SELECT hashtag, coalesce(sum(followers), 0) AS audience
+      FROM (SELECT hashtag, CASE WHEN screen_name IS NOT NULL THEN max(followers_count) END AS followers FROM tagged GROUP BY hashtag, screen_name)
+      GROUP BY hashtag) a USING (hashtag)
+JOIN (SELECT hashtag, screen_name FROM tagged
+      QUALIFY row_number() OVER (PARTITION BY hashtag ORDER BY received_at, post_id) = 1) f USING (hashtag)
+GROUP BY t.hashtag
+"""
+
+
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of normalized hashtags that share a post, with their number of shared posts and their overlap."""
+    return spread.related_hashtags(posts(spark, tables_dir))
+
+
+RELATED_HASHTAGS_SQL = f"""
+WITH tagged AS (SELECT DISTINCT post_id, hashtag FROM ({_TAGGED})),
+totals AS (SELECT hashtag, count(*) AS n FROM tagged GROUP BY hashtag),
+pairs AS (
+  SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS posts
+  FROM tagged a JOIN tagged b ON a.post_id = b.post_id AND a.hashtag < b.hashtag GROUP BY ALL)
+SELECT hashtag_a, hashtag_b, posts, posts / (x.n + y.n - posts) AS overlap
+FROM pairs JOIN totals x ON x.hashtag = hashtag_a JOIN totals y ON y.hashtag = hashtag_b
+"""

@@ -7,19 +7,25 @@ and returns what the job's store holds at the end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators.filters import anchors_fit_broadcast
+from postlytics.operators import windows as operators
+from postlytics.operators.filters import anchors_fit_broadcast, filter_language
 from postlytics.operators.requests import requests_for_mode
-from postlytics.plans.common import table
+from postlytics.operators.runs import timed_runs
+from postlytics.plans.common import posts, table
 from postlytics.plans.ingest import DECODED_POSTS_SQL
-from postlytics.plans.requests import MATCHED_POSTS_SQL
+from postlytics.plans.requests import MATCHED_POSTS_SQL, VALIDATE_REQUESTS_SQL
 from postlytics.schema import MODE_HASHTAGS_BY_HOUR, MODE_POPULAR_HASHTAGS, MODE_TOP_FOLLOWERS
 from postlytics.session import new_run_folder
 from postlytics.sources.tables import read_posts, spread_over_cores, spread_stream_like, table_path
 from postlytics.sources.topic import read_topic
 from postlytics.streaming import topic as topic_jobs
 from postlytics.streaming import windowed
+from postlytics.streaming.closing import ClosingWindows
+from postlytics.streaming.history import run_post_history
 
 
 PER_BATCH = {"maxBytesPerTrigger": str(64 << 30)}
@@ -48,10 +54,6 @@ def _records_reader(spark: SparkSession, tables_dir: str):
     return read
 
 
-NEVER_LATE = "36500 days"
-"""Jobs over landed history take rows in any order of files, so none may count as late."""
-
-
 def _windowed_job(spark: SparkSession, tables_dir: str, mode: str, kind: str, name: str) -> DataFrame:
     run = new_run_folder(spark, name)
     requests = requests_for_mode(table(spark, tables_dir, "tracked_terms"), mode)
@@ -62,7 +64,6 @@ def _windowed_job(spark: SparkSession, tables_dir: str, mode: str, kind: str, na
         kind,
         store=f"{run}/store",
         checkpoint=f"{run}/checkpoint",
-        watermark=NEVER_LATE,
         broadcast_anchors=anchors_fit_broadcast(requests),
     )
 
@@ -91,6 +92,58 @@ def top_followers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _closing_windows(
+    spark: SparkSession, tables_dir: str, name: str, to_panes: Callable[[DataFrame], DataFrame], to_windows: Callable[[DataFrame], DataFrame], length: int = 30, slide: int = 1, past: int = 0
+) -> DataFrame:
+    """Streams the Portuguese posts and returns every window, each written once it has closed."""
+    run = new_run_folder(spark, name)
+    posts = filter_language(_posts_reader(spark, tables_dir)(True), "pt")
+    return ClosingWindows(spark, f"{run}/store", to_panes, to_windows, length, slide, past).run(posts, f"{run}/checkpoint")
+
+
+def sliding_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw hashtag counts of Portuguese posts per 30 s window sliding by 1 s, as the windows close."""
+    return _closing_windows(spark, tables_dir, "hashtag-windows", operators.hashtag_panes, lambda panes: operators.windowed_sums(panes, "hashtag", 30, 1))
+
+
+def hashtag_counts_60s_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw hashtag counts of Portuguese posts in 60 s windows sliding by 15 s, as the windows close."""
+    return _closing_windows(
+        spark, tables_dir, "hashtag-minutes", lambda posts: operators.hashtag_panes(posts, 15), lambda panes: operators.windowed_sums(panes, "hashtag", 60, 15), 60, 15
+    )
+
+
+def sliding_hashtags_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 30 s window, raw hashtag sums of Portuguese posts per creation hour, as the windows close."""
+    return _closing_windows(spark, tables_dir, "hour-windows", operators.hour_panes, lambda panes: operators.windowed_sums(panes, "hour", 30, 1))
+
+
+def sliding_top_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 30 s window, the five Portuguese posts with most followers, as the windows close."""
+    return _closing_windows(spark, tables_dir, "author-windows", operators.author_pane_candidates, lambda panes: operators.top_authors_of_panes(panes, 30, 1))
+
+
+def sliding_top_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 30 s window, the five distinct Portuguese-posting authors with most followers, as the windows close."""
+    return _closing_windows(spark, tables_dir, "distinct-author-windows", operators.distinct_author_panes, lambda panes: operators.distinct_authors_of_panes(panes, 30, 1))
+
+
+def trending_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per one-minute window, the ten hashtags whose use rose most over the minute before, as the windows close."""
+    return _closing_windows(spark, tables_dir, "trending", operators.normalized_hashtag_panes, operators.rising_hashtags, 60, 15, 60)
+
+
+def post_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post once, from its earliest delivery as a landed row or a topic record, with its number of deliveries."""
+    run = new_run_folder(spark, "post-history")
+    return run_post_history(spark, _posts_reader(spark, tables_dir), _records_reader(spark, tables_dir), f"{run}/store", f"{run}/checkpoint")
+
+
+def timed_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the keyed store holds after each one-minute run of every valid request's analysis."""
+    return timed_runs(posts(spark, tables_dir), table(spark, tables_dir, "tracked_terms"))
+
+
 def topic_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded posts of the topic's records, keyed by topic position."""
     run = new_run_folder(spark, "topic-ingest")
@@ -191,6 +244,64 @@ _NORMALIZED = (
     "lambda x: regexp_full_match(x, '#[A-Z0-9]+'))"
 )
 
+TRENDING_HASHTAGS_JOB_SQL = f"""
+WITH tokens AS (
+  SELECT epoch_us(received_at) // 15000000 AS pane, unnest({_NORMALIZED}) AS hashtag FROM posts WHERE lang = 'pt'),
+counts AS (
+  SELECT pane - i AS start, hashtag, count(*) FILTER (WHERE i >= 0) AS mentions, count(*) FILTER (WHERE i < 0) AS previous
+  FROM tokens, range(-4, 4) r(i) GROUP BY ALL)
+SELECT make_timestamptz(start * 15000000) AS window_start, make_timestamptz((start + 4) * 15000000) AS window_end,
+       row_number() OVER (PARTITION BY start ORDER BY mentions - previous DESC, mentions DESC, hashtag) AS rank,
+       hashtag, mentions, previous, mentions - previous AS rise
+FROM counts WHERE mentions > previous QUALIFY rank <= 10
+"""
+
+POST_HISTORY_JOB_SQL = f"""
+WITH deliveries AS (
+  SELECT post_id, created_at, received_at, lang, text, screen_name, user_name, followers_count,
+         0 AS feed, NULL AS topic, NULL AS topic_partition, NULL AS record_offset FROM posts
+  UNION ALL BY NAME SELECT *, 1 AS feed FROM ({DECODED_POSTS_SQL}))
+SELECT post_id, created_at, received_at, lang, text, screen_name, user_name, followers_count,
+       count(*) OVER (PARTITION BY post_id) AS deliveries
+FROM deliveries
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at, feed, topic, topic_partition, record_offset) = 1
+"""
+
+# Every post in a run counts for the run's windows that hold it, which end at one of the run's seconds.
+_RUN_WINDOWS = f"""
+SELECT *, run + e AS window_end
+FROM (SELECT *, epoch_us(received_at) // 60000000 * 60 AS run, epoch_us(received_at) // 1000000 AS second FROM ({MATCHED_POSTS_SQL})),
+     range(1, 61) r(e)
+WHERE lang = 'pt' AND second < run + e AND second >= run + e - 30
+"""
+TIMED_ANALYSIS_JOB_SQL = f"""
+WITH w AS ({_RUN_WINDOWS}),
+runs AS (SELECT DISTINCT epoch_us(received_at) // 60000000 * 60 AS run FROM posts),
+counted AS (
+  SELECT request_id, run, window_end, unnest({_RAW}) AS key, 1 AS weight FROM w WHERE upper(mode) = '{MODE_POPULAR_HASHTAGS}'
+  UNION ALL
+  SELECT request_id, run, window_end, {_HOUR}, coalesce(len({_RAW}), 0) FROM w
+  WHERE upper(mode) = '{MODE_HASHTAGS_BY_HOUR}' AND created_at IS NOT NULL),
+stored AS (
+  SELECT request_id, run, key, CAST(arg_max(mentions, window_end) AS BIGINT) AS mentions, max(window_end) AS window_end
+  FROM (SELECT request_id, run, key, window_end, sum(weight) AS mentions FROM counted GROUP BY ALL) GROUP BY ALL),
+ranked AS (
+  SELECT request_id, run, followers_count, screen_name,
+         row_number() OVER (PARTITION BY request_id, run ORDER BY followers_count DESC, screen_name, post_id) AS rank
+  FROM w WHERE upper(mode) = '{MODE_TOP_FOLLOWERS}' AND window_end = run + 60 AND followers_count IS NOT NULL AND screen_name IS NOT NULL),
+maps AS (
+  SELECT request_id, run, map_from_entries(list((followers_count, screen_name))) AS users
+  FROM (SELECT request_id, run, followers_count, arg_max(screen_name, rank) AS screen_name FROM ranked WHERE rank <= 5 GROUP BY ALL)
+  GROUP BY ALL),
+boards AS (
+  SELECT request_id, run FROM ({VALIDATE_REQUESTS_SQL}), runs WHERE status = 'ok' AND mode_key = '{MODE_TOP_FOLLOWERS}')
+SELECT request_id, make_timestamptz(run * 1000000) AS run_start, key, mentions, NULL AS users, make_timestamptz(window_end * 1000000) AS window_end
+FROM stored
+UNION ALL
+SELECT request_id, make_timestamptz(run * 1000000), 'top5', NULL, coalesce(users, MAP([]::BIGINT[], []::VARCHAR[])), make_timestamptz((run + 60) * 1000000)
+FROM boards LEFT JOIN maps USING (request_id, run)
+"""
+
 TOPIC_INGEST_JOB_SQL = DECODED_POSTS_SQL
 
 RUNNING_POSTS_PER_HOUR_SQL = f"""

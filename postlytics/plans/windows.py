@@ -116,6 +116,24 @@ SELECT * FROM (
 """
 
 
+def leaderboard_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 30 s windows at which the leaderboard of Portuguese posts changes, with the new map."""
+    return windows.leaderboard_changes(_portuguese(spark, tables_dir), 30, 1, 5)
+
+
+LEADERBOARD_CHANGES_SQL = f"""
+WITH maps AS (
+  SELECT window_end, map_from_entries(list((followers_count, screen_name) ORDER BY followers_count)) AS users
+  FROM (SELECT window_end, followers_count, arg_max(screen_name, rank) AS screen_name
+        FROM ({SLIDING_TOP_AUTHORS_SQL}) GROUP BY window_end, followers_count)
+  GROUP BY window_end),
+ends AS (SELECT window_end FROM maps UNION SELECT window_end + INTERVAL 1 SECOND FROM maps)
+SELECT e.window_end - INTERVAL 30 SECOND AS window_start, e.window_end, coalesce(m.users, MAP([]::BIGINT[], []::VARCHAR[])) AS users
+FROM ends e LEFT JOIN maps m USING (window_end) LEFT JOIN maps b ON b.window_end = e.window_end - INTERVAL 1 SECOND
+WHERE m.users IS DISTINCT FROM b.users
+"""
+
+
 def arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portuguese posts arriving in each one-second interval."""
     return windows.arrival_counts(_portuguese(spark, tables_dir), 1)

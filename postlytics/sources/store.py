@@ -4,13 +4,18 @@ A keyed store (hashtag counts, hourly counts, the leaderboard) is a change
 log: every write is a set of rows for some keys, and the current value of a
 key is the one from its latest write. Each micro-batch writes its rows to its
 own ``version=<n>`` folder in overwrite mode, so a retried batch replaces
-its own output instead of adding to it; Parquet's commit protocol keeps
-half-written folders invisible. Readers reduce the log to one row per key.
+its own output instead of adding to it; a folder counts once its write has
+left the ``_SUCCESS`` mark. Readers reduce the log to one row per key.
+
+Every ``MERGE_EVERY`` versions the whole log is reduced to one row per key and
+written below ``_merged``. Readers take the newest complete merged version and
+the versions after it, so they see either the old or the new state. What a
+merged version replaces stays until the next one is complete, for readers that
+have begun; then the folders that this process wrote are removed.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,25 +24,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+MERGE_EVERY = 16
+
+_written: set[str] = set()
+"""Version folders written by this process; only these are ever removed."""
+
+
+def _files(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def store_versions(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """Numbers of the complete versions of a store (below ``before``), in order; only folder names are read."""
+    place, files = _files(spark, path)
+    if not files.exists(place):
+        return []
+    found = []
+    for entry in files.listStatus(place):
+        name = entry.getPath().getName()
+        if name.startswith("version=") and files.exists(spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")):
+            found.append(int(name.removeprefix("version=")))
+    return sorted(v for v in found if before is None or v < before)
+
+
 def latest_version_number(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Highest ``version=<n>`` folder of a store (below ``before``), from the file listing.
+    """The newest complete version of a store (below ``before``); None when there is none yet."""
+    return max(store_versions(spark, path, before), default=None)
 
-    Only file names are read, so the cost does not grow with the rows the
-    store holds. None when the store has no version yet.
-    """
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException as err:
-        if not nothing_written(err):
-            raise
-        return None
-    versions = {int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))}
-    if before is not None:
-        versions = {v for v in versions if v < before}
-    return max(versions) if versions else None
+
+def discard_versions(spark: SparkSession, path: str, before: int) -> None:
+    """Removes the versions below ``before`` that this process has written."""
+    for version in store_versions(spark, path, before):
+        folder = _folder(path, version)
+        if folder in _written:
+            place, files = _files(spark, folder)
+            files.delete(place, True)
+            _written.discard(folder)
 
 
-_VERSION_DIR = re.compile(r"/version=(\d+)/")
+def _folder(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/version={int(version)}"
 
 
 def nothing_written(err: AnalysisException) -> bool:
@@ -51,22 +78,47 @@ def nothing_written(err: AnalysisException) -> bool:
 
 def write_store_version(rows: DataFrame, path: str, version: int) -> None:
     """Write ``rows`` as version ``version`` of the store at ``path``."""
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={int(version)}")
+    rows.write.mode("overwrite").parquet(_folder(path, version))
+    _written.add(_folder(path, version))
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """All versions of a store, with a ``version`` column; empty if none yet.
+def replace_store(rows: DataFrame, path: str, version: int) -> None:
+    """Writes ``rows`` as the whole content of the store, where readers take only the newest version.
 
-    ``schema`` describes the rows without ``version``; it is only used when
-    nothing has been written, so that readers still get the right columns.
+    The version before stays, since a retried batch starts from it.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if not nothing_written(err):
-            raise
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("version", F.lit(None).cast("int"))
+    write_store_version(rows, path, version)
+    discard_versions(rows.sparkSession, path, latest_version_number(rows.sparkSession, path, version) or 0)
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+    """The store's newest merged version and all later ones (below ``before``), with a ``version`` column.
+
+    ``schema`` describes the rows without ``version``; it is used when nothing
+    has been written, so that readers still get the right columns.
+    """
+    path = path.rstrip("/")
+    merged = latest_version_number(spark, f"{path}/_merged", before)
+    parts = [(f"{path}/_merged", [merged])] if merged is not None else []
+    later = [v for v in store_versions(spark, path, before) if merged is None or v > merged]
+    if later:
+        parts.append((path, later))
+    rows = [spark.read.option("basePath", base).parquet(*[_folder(base, v) for v in versions]) for base, versions in parts]
+    if not rows:
+        return spark.createDataFrame([], schema).withColumn("version", F.lit(None).cast("int"))
+    return rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
+
+
+def merge_versions(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str], version: int) -> None:
+    """Reduces all versions up to ``version`` to the latest row per key; ``order`` and ``values`` are kept."""
+    path = path.rstrip("/")
+    before = latest_version_number(spark, f"{path}/_merged", version)
+    columns = [c for c in dict.fromkeys([*values, *order]) if c != "version"]
+    log = read_store(spark, path, "version int", version + 1)
+    write_store_version(latest_per_key(log, keys, [*order, "version"], columns), f"{path}/_merged", version)
+    if before is not None:
+        discard_versions(spark, path, before + 1)
+        discard_versions(spark, f"{path}/_merged", before)
 
 
 def latest_per_key(
@@ -100,7 +152,10 @@ def upsert_results(
     ``rows`` may hold several rows per key; the one with the greatest
     ``order`` is written. Writing the same version again replaces it.
     """
-    write_store_version(latest_per_key(rows, keys, order, values), path, version)
+    columns = [c for c in dict.fromkeys([*values, *order]) if c != "version"]
+    write_store_version(latest_per_key(rows, keys, order, columns), path, version)
+    if version % MERGE_EVERY == MERGE_EVERY - 1:
+        merge_versions(rows.sparkSession, path, keys, order, values, version)
 
 
 def replace_snapshot(users: DataFrame, path: str, version: int, snapshot_id: str = "top5") -> None:

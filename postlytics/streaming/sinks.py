@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.sources.store import latest_per_key, latest_version_number, read_store, write_store_version
+from postlytics.sources.store import latest_per_key, latest_version_number, read_store, upsert_results
 
 
 def keyed_upsert(
@@ -20,7 +20,7 @@ def keyed_upsert(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_store_version(latest_per_key(batch, keys, order, values), path, batch_id)
+        upsert_results(batch, path, keys, order, values, batch_id)
 
     return write
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from postlytics.functions.timefmt import hour_label
 from postlytics.operators.ingest import RECORD_KEY, decode_posts, decode_with_outcome
 from postlytics.operators.ranking import count_order, top_k
 from postlytics.schema import POST_COLUMNS, POSTS_SCHEMA
-from postlytics.sources.store import read_store, write_store_version
+from postlytics.sources.store import nothing_written, replace_store
 from postlytics.streaming.sinks import keyed_upsert, previous_version, read_current, read_latest_version, run_to_end
 
 # Reads the topic's records as a stream.
@@ -56,7 +57,12 @@ def _ingested(spark: SparkSession, output: str) -> DataFrame:
     schema = "topic string, topic_partition int, record_offset bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in POSTS_SCHEMA.fields
     ) + ", record_ts timestamp, value string, reason string, outcome string"
-    return read_store(spark, output, schema)
+    try:
+        return spark.read.parquet(output)
+    except AnalysisException as err:
+        if not nothing_written(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_ingested_posts(spark: SparkSession, output: str) -> DataFrame:
@@ -125,16 +131,17 @@ def run_running_top_hashtags(
     k and the batch's updated totals, never from the whole count table.
     """
     counts = _running_counts(decode_posts(read_records()), "hashtags")
-    counts_path, top_path = f"{store}/counts", f"{store}/top"
+    top_path = f"{store}/top"
+    upsert = keyed_upsert(f"{store}/counts", ["hashtag"], ["mentions"], ["mentions"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_store_version(batch, counts_path, batch_id)
+            upsert(batch, batch_id)
             previous = previous_version(spark, top_path, batch_id)
             pool = batch if previous is None else batch.unionByName(previous.select("hashtag", "mentions"))
             best = pool.groupBy("hashtag").agg(F.max("mentions").alias("mentions"))
-            write_store_version(top_k(best, count_order(), k).select("rank", "hashtag", "mentions"), top_path, batch_id)
+            replace_store(top_k(best, count_order(), k).select("rank", "hashtag", "mentions"), top_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -163,7 +170,7 @@ def run_running_top_display_names(
         pool = batch.select(*cols)
         if previous is not None:
             pool = pool.unionByName(previous.select(*cols))
-        write_store_version(top_k(pool, display_name_record_order(), k).select("rank", *cols), store, batch_id)
+        replace_store(top_k(pool, display_name_record_order(), k).select("rank", *cols), store, batch_id)
 
     run_to_end(decoded.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
     schema = "rank bigint, user_name string, followers_count bigint, post_id bigint, topic_partition int, record_offset bigint"
@@ -205,8 +212,8 @@ def run_approx_top_hashtags(
             cut_row = kept.orderBy(F.col("count").asc()).limit(1).collect() if kept.count() > counters else []
             cut = cut_row[0]["count"] if cut_row else 0
             summary = kept.select("hashtag", (F.col("count") - F.lit(cut)).alias("count")).where(F.col("count") > 0)
-            write_store_version(summary, summary_path, batch_id)
-            write_store_version(spark.createDataFrame([(int(slack + cut),)], "slack bigint"), slack_path, batch_id)
+            replace_store(summary, summary_path, batch_id)
+            replace_store(spark.createDataFrame([(int(slack + cut),)], "slack bigint"), slack_path, batch_id)
         finally:
             kept.unpersist()
 

@@ -11,11 +11,11 @@ keeps a store the way a live tracking job updates it every second:
   overwrite the single leaderboard row.
 
 Windows follow arrival time (``received_at``), are epoch-aligned and cover
-``[start, end)``. The count jobs aggregate one-``slide`` panes with an
-event-time watermark in append mode, store each pane once it is closed and
-assemble every window from the stored panes once its last pane has closed.
-Input is processed with ``availableNow``; when it is exhausted, the windows
-still open are built from the panes left in the stream's state.
+``[start, end)``. The last window that holds a key starts with the key's last
+pane (a ``slide``-second interval), so a count job only keeps each key's last
+pane and its sum, in the store itself. A batch adds to that sum or replaces it
+by a later pane's. So posts count however late or out of order their files
+land, also across restarts, and the stream has no state of its own.
 """
 
 from __future__ import annotations
@@ -28,20 +28,19 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.hashtags import raw_hashtag_count, raw_hashtags
 from postlytics.functions.maps import ranked_map
-from postlytics.functions.timefmt import epoch_pane, hour_label
+from postlytics.functions.timefmt import hour_label
 from postlytics.operators.filters import filter_language, match_requests
 from postlytics.operators.ranking import author_order, rank_within
 from postlytics.operators.windows import (
     author_pane_candidates,
     expand_to_windows,
-    latest_window_values,
     panes_per_window,
     window_bounds,
     with_pane,
 )
 from postlytics.schema import LEADERBOARD_ID
-from postlytics.sources.store import latest_per_key, latest_version_number, read_store, write_store_version
-from postlytics.streaming.sinks import previous_version, read_current, run_to_end
+from postlytics.sources.store import latest_per_key, read_store, upsert_results, write_store_version
+from postlytics.streaming.sinks import run_to_end
 
 # Reads the posts source; the flag asks for a stream (True) or a batch (False).
 PostsReader = Callable[[bool], DataFrame]
@@ -76,73 +75,30 @@ def weighted_rows(matched: DataFrame, kind: str) -> DataFrame:
     raise ValueError(f"unknown store kind {kind!r}")
 
 
-def window_sums(rows: DataFrame, key: str, length: int, slide: int) -> DataFrame:
-    """Per request, window and key, the sum of weights; works on streams too."""
-    window = F.window("received_at", f"{length} seconds", f"{slide} seconds")
-    sums = rows.groupBy("request_id", window.alias("window"), key).agg(F.sum("weight").alias("mentions"))
-    return sums.select("request_id", key, "mentions", F.col("window.end").alias("window_end"))
+def _count_writer(spark: SparkSession, store: str, key: str, length: int, slide: int):
+    """Batch writer of the count jobs: brings the last pane's sum of every key in the batch up to date.
 
-
-def pane_sums(rows: DataFrame, key: str, slide: int) -> DataFrame:
-    """Per request, ``slide``-second pane and key, the sum of weights; works on streams too."""
-    pane = F.window("received_at", f"{slide} seconds")
-    sums = rows.groupBy("request_id", pane.alias("pane_window"), key).agg(F.sum("weight").alias("mentions"))
-    return sums.select("request_id", key, "mentions", epoch_pane(F.col("pane_window.start"), slide).alias("pane"))
-
-
-def _write_latest(latest: DataFrame, key: str, store: str, version: int) -> None:
-    rows = latest.select("request_id", key, "mentions", "window_end")
-    write_store_version(rows, f"{store}/counts", version)
-
-
-def _closed_until(spark: SparkSession, store: str, before_version: int | None = None):
-    """The newest closed pane recorded by earlier batches, or None."""
-    progress = previous_version(spark, f"{store}/closed", before_version if before_version is not None else 2**62)
-    return None if progress is None else progress.first()["max_pane"]
-
-
-def _window_closer(spark: SparkSession, store: str, key: str, length: int, slide: int):
-    """Batch writer of the count jobs.
-
-    The stream hands over closed panes. Once pane ``P`` is closed, every
-    pane up to ``P`` is, so every window ending by ``P + 1`` is closed. Of
-    the windows that closed since the previous batch, each key's latest one
-    is written (the earlier ones would be overwritten within the batch
-    anyway); it is computed from the stored panes, at most ``n - 1`` panes
-    back, without expanding them into windows.
+    Only versions before the batch are read, so a retried batch gives the same.
     """
-    n = panes_per_window(length, slide)
+    keys, n = ["request_id", key], panes_per_window(length, slide)
+    last = (F.unix_seconds("window_end") / slide).cast("bigint") - n
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        sums = with_pane(batch, slide).groupBy(*keys, "pane").agg(F.sum("weight").alias("mentions"))
+        latest = sums.groupBy(*keys).agg(F.max("pane").alias("pane"), F.max_by("mentions", "pane").alias("mentions"))
+        latest = latest.persist()
         try:
-            write_store_version(batch, f"{store}/panes", batch_id)
-            before = _closed_until(spark, store, batch_id)
-            newest = batch.agg(F.max("pane")).first()[0]
-            known = [v for v in (before, newest) if v is not None]
-            top = max(known) if known else None
-            write_store_version(
-                spark.createDataFrame([(top,)], "max_pane bigint"), f"{store}/closed", batch_id
-            )
-            if top is None or top == before:
-                return
-            panes = spark.read.parquet(f"{store}/panes").where(F.col("version") <= F.lit(batch_id)).drop("version")
-            panes = panes.where(F.col("pane") <= F.lit(top))
-            if before is not None:
-                panes = panes.where(F.col("pane") >= F.lit(before + 2 - n))
-            latest = latest_window_values(panes, key, length, slide, (top + 1) * slide, by=["request_id"])
-            _write_latest(latest, key, store, batch_id)
+            stored = read_store_state(spark, store, key, batch_id).join(latest, keys, "left_semi")
+            both = latest.unionByName(stored.select(*keys, last.alias("pane"), "mentions"))
+            sums = both.groupBy(*keys, "pane").agg(F.sum("mentions").alias("mentions"))
+            end = F.timestamp_seconds((F.col("pane") + n) * slide).alias("window_end")
+            upsert_results(sums.select(*keys, "mentions", end), f"{store}/counts", keys, ["window_end"], ["mentions", "window_end"], batch_id)
         finally:
-            batch.unpersist()
+            latest.unpersist()
 
     return write
 
 
-def _next_version(spark: SparkSession, store: str) -> int:
-    last = latest_version_number(spark, f"{store}/counts")
-    return 0 if last is None else last + 1
-
-
 def run_windowed_store_job(
     spark: SparkSession,
     read_posts: PostsReader,
@@ -152,7 +108,6 @@ def run_windowed_store_job(
     checkpoint: str,
     length: int = 30,
     slide: int = 1,
-    watermark: str = "20 minutes",
     trigger: dict | None = None,
     run_seconds: float | None = None,
     broadcast_anchors: bool | None = None,
@@ -161,82 +116,20 @@ def run_windowed_store_job(
     """Streams posts into the keyed ``kind`` store and returns its current state.
 
     ``requests`` holds ``request_id, terms`` of the requests to run (already
-    restricted to this job's mode). The stateful part of the stream sums
-    weights per one-``slide`` pane, so its state is one row per open pane
-    and key rather than one per window; rows arriving more than
-    ``watermark`` after the latest arrival seen are dropped, which bounds
-    it. Closed panes are stored and assembled into windows as they close;
-    when the input is exhausted, the windows still open are built from the
-    panes left in the state.
+    restricted to this job's mode).
     """
     key = STORE_KEYS[kind]
-    panes_per_window(length, slide)
     stream = weighted_rows(matched_portuguese(read_posts(True), requests, broadcast_anchors, lang), kind)
-    panes = pane_sums(stream.withWatermark("received_at", watermark), key, slide)
-    writer = panes.writeStream.outputMode("append").foreachBatch(_window_closer(spark, store, key, length, slide))
+    writer = stream.writeStream.outputMode("append").foreachBatch(_count_writer(spark, store, key, length, slide))
     run_to_end(writer, checkpoint, trigger, run_seconds)
-    _close_open_windows(spark, checkpoint, kind, store, length, slide)
-    return read_store_state(spark, store, kind)
-
+    return read_store_state(spark, store, key)
 
-def open_panes(spark: SparkSession, checkpoint: str, key: str, slide: int) -> DataFrame | None:
-    """Panes the stream's state still holds (not yet closed), or None if it has none.
 
-    Read with Spark's state data source from the checkpoint of the pane
-    aggregation; the key is ``(request_id, pane window, key)`` and the value
-    the running sum.
-    """
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-        flat = state.select("key.*", "value.*")
-    except Exception as err:
-        # A stream that never committed a batch has no state to read.
-        if "STDS_COMMITTED_BATCH_UNAVAILABLE" in str(err):
-            return None
-        raise
-    named = flat.toDF("request_id", "pane_window", key, "mentions")
-    return named.select("request_id", key, "mentions", epoch_pane(F.col("pane_window.start"), slide).alias("pane"))
-
-
-def _close_open_windows(
-    spark: SparkSession, checkpoint: str, kind: str, store: str, length: int, slide: int
-) -> None:
-    """The input is exhausted: writes the windows that are still open.
-
-    Each key's last window starts at its last pane, so its value is that
-    pane's sum; the panes come from the stream's state (still open) and the
-    stored closed panes those windows also cover, so the input is not read
-    again.
-    """
-    key = STORE_KEYS[kind]
-    n = panes_per_window(length, slide)
-    pending = open_panes(spark, checkpoint, key, slide)
-    if pending is None:
-        return
-    top = _closed_until(spark, store)
-    panes = pending
-    if top is not None:
-        stored = (
-            spark.read.parquet(f"{store}/panes")
-            .where(F.col("pane").between(top + 2 - n, top))
-            .select("request_id", key, "mentions", "pane")
-        )
-        panes = pending.unionByName(stored)
-    latest = latest_window_values(panes, key, length, slide, by=["request_id"])
-    _write_latest(latest, key, store, _next_version(spark, store))
-
-
-def read_store_state(spark: SparkSession, store: str, kind: str) -> DataFrame:
-    """Current ``request_id, <key>, mentions, window_end`` of a count store.
-
-    Within one window later writes can only carry more rows, so ties on the
-    window end go to the larger value.
-    """
-    key = STORE_KEYS[kind]
+def read_store_state(spark: SparkSession, store: str, key: str, before: int | None = None) -> DataFrame:
+    """Current ``request_id, <key>, mentions, window_end`` of a count store (below version ``before``)."""
     schema = f"request_id bigint, {key} string, mentions bigint, window_end timestamp"
-    return read_current(
-        spark, f"{store}/counts", ["request_id", key], ["window_end", "mentions"], ["mentions", "window_end"], schema
-    )
+    log = read_store(spark, f"{store}/counts", schema, before)
+    return latest_per_key(log, ["request_id", key], ["version"], ["mentions", "window_end"])
 
 
 def _leaderboard_writer(spark: SparkSession, store: str, length: int, slide: int, k: int):
@@ -356,33 +249,3 @@ def read_current_leaderboard(spark: SparkSession, store: str, at: datetime | Non
     is_last = F.col("window_end") + F.expr(f"INTERVAL {slide} SECONDS") > now
     users = F.when(is_last, F.col("users")).otherwise(F.create_map().cast("map<bigint,string>"))
     return latest.select("request_id", "id", users.alias("users"))
-
-
-def stream_arrival_counts(posts: DataFrame, interval: int = 1, watermark: str = "20 minutes") -> DataFrame:
-    """Posts per tumbling arrival interval of a stream, emitted once closed."""
-    window = F.window("received_at", f"{interval} seconds")
-    counts = posts.withWatermark("received_at", watermark).groupBy(window.alias("window")).agg(
-        F.count(F.lit(1)).alias("posts")
-    )
-    return counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "posts"
-    )
-
-
-def stream_window_counts(
-    posts: DataFrame, kind: str, length: int = 30, slide: int = 1, watermark: str = "20 minutes"
-) -> DataFrame:
-    """Sliding-window hashtag counts (``hashtags``) or hourly sums (``hours``) of a stream.
-
-    The same sums as the batch operators, for one stream of posts without
-    requests; in append mode each window is emitted once the watermark
-    passes its end.
-    """
-    rows = weighted_rows(posts.withColumn("request_id", F.lit(0).cast("bigint")), kind)
-    sums = window_sums(rows.withWatermark("received_at", watermark), STORE_KEYS[kind], length, slide)
-    return sums.select(
-        (F.col("window_end") - F.expr(f"INTERVAL {length} SECONDS")).alias("window_start"),
-        "window_end",
-        STORE_KEYS[kind],
-        "mentions",
-    )

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlytics.operators import windows
+from postlytics.operators.runs import timed_runs
+from postlytics.schema import POSTS_SCHEMA
 from postlytics.sources.tables import read_posts
 from postlytics.streaming.analysis import analysis_mode, run_analysis
-from postlytics.streaming.windowed import read_current_leaderboard, stream_window_counts
+from postlytics.streaming.closing import ClosingWindows
+from postlytics.streaming.windowed import read_current_leaderboard
 from tests.handmade import at, window_case_posts
 
 
@@ -66,12 +69,35 @@ def test_live_job_stops_after_its_run_length(spark, scratch):
 
 def test_stream_windows_close_like_batch(spark, scratch):
     folder = _landed(spark, scratch)
-    stream = stream_window_counts(read_posts(spark, folder, streaming=True), "hashtags", 30, 1, "5 seconds")
-    query = stream.writeStream.outputMode("append").format("memory").queryName("closed_windows")
-    query = query.option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start()
-    query.awaitTermination()
-    emitted = spark.table("closed_windows")
+    job = ClosingWindows(spark, f"{scratch}/w", windows.hashtag_panes, lambda panes: windows.windowed_sums(panes, "hashtag", 30, 1), 30, 1, lateness=5)
+    emitted = job.run(read_posts(spark, folder, streaming=True), f"{scratch}/c")
     batch = windows.sliding_hashtag_counts(window_case_posts(spark), 30, 1)
+    assert sorted(emitted.collect()) == sorted(batch.collect())
+    closed = spark.read.parquet(f"{scratch}/w/windows").select(*batch.columns)
     watermark = at(40.5 - 5).replace(tzinfo=None)
-    closed = batch.where(F.col("window_end") <= F.lit(watermark))
-    assert sorted(emitted.collect()) == sorted(closed.collect())
+    assert sorted(closed.collect()) == sorted(batch.where(F.col("window_end") <= F.lit(watermark)).collect())
+
+
+def test_each_run_ends_after_its_minute_and_clears_an_empty_leaderboard(spark):
+    # Runs begin at 12:59, 13:00 and 13:01; the English post of 13:01 makes a run without any matching post.
+    late = spark.createDataFrame([(9, at(75), at(75.5), "en", "#gol", "zed", "Zed", 1)], POSTS_SCHEMA)
+    posts = window_case_posts(spark).unionByName(late)
+    requests = [(1, "gol,copa", "hashtags_mais_populares"), (2, "gol,copa", "USUARIOS_COM_MAIS_SEGUIDORES"), (3, "gol", "OTHER"), (4, " ", "HASHTAGS_POR_HORA")]
+    found = timed_runs(posts, spark.createDataFrame(requests, "request_id long, terms string, mode string")).collect()
+    shown = {(r.request_id, r.run_start.strftime("%H:%M"), r.key): (r.mentions, r.users, r.window_end.strftime("%H:%M:%S")) for r in found}
+    assert shown == {
+        (1, "12:59", "#gol"): (3, None, "13:00:00"),
+        (1, "12:59", "#Gol"): (1, None, "13:00:00"),
+        (1, "12:59", "#copa"): (1, None, "13:00:00"),
+        (1, "13:00", "#copa"): (2, None, "13:01:00"),
+        (2, "12:59", "top5"): (None, {900: "ana", 700: "bia"}, "13:00:00"),
+        (2, "13:00", "top5"): (None, {701: "bia"}, "13:01:00"),
+        (2, "13:01", "top5"): (None, {}, "13:02:00"),
+    }
+
+
+def test_leaderboard_changes_return_to_an_empty_map(spark):
+    changes = {r.window_end: r.users for r in windows.leaderboard_changes(window_case_posts(spark)).collect()}
+    steps = {1: {900: "ana"}, 3: {700: "bia", 900: "ana"}, 71: {}}
+    assert {second: changes[at(second).replace(tzinfo=None)] for second in steps} == steps
+    assert (min(changes), max(changes)) == (at(1).replace(tzinfo=None), at(71).replace(tzinfo=None))

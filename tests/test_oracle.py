@@ -56,6 +56,17 @@ PAIRS = {
     "running_top_display_names": (jobs.running_top_display_names, jobs.RUNNING_TOP_DISPLAY_NAMES_SQL),
     "rejected_feed_records": (ingest.rejected_feed_records, ingest.REJECTED_FEED_RECORDS_SQL),
     "top_hashtags_per_hour": (history.top_hashtags_per_hour, history.TOP_HASHTAGS_PER_HOUR_SQL),
+    "closing_hashtag_counts": (jobs.sliding_hashtag_counts, windows.SLIDING_HASHTAG_COUNTS_SQL),
+    "closing_hashtag_minutes": (jobs.hashtag_counts_60s_windows, windows.HASHTAG_COUNTS_60S_WINDOWS_SQL),
+    "closing_hashtags_per_hour": (jobs.sliding_hashtags_per_hour, windows.SLIDING_HASHTAGS_PER_HOUR_SQL),
+    "closing_top_authors": (jobs.sliding_top_authors, windows.SLIDING_TOP_AUTHORS_SQL),
+    "closing_top_distinct_authors": (jobs.sliding_top_distinct_authors, windows.SLIDING_TOP_DISTINCT_AUTHORS_SQL),
+    "trending_hashtags_job": (jobs.trending_hashtags_job, jobs.TRENDING_HASHTAGS_JOB_SQL),
+    "post_history_job": (jobs.post_history_job, jobs.POST_HISTORY_JOB_SQL),
+    "timed_analysis_job": (jobs.timed_analysis_job, jobs.TIMED_ANALYSIS_JOB_SQL),
+    "leaderboard_changes": (windows.leaderboard_changes, windows.LEADERBOARD_CHANGES_SQL),
+    "hashtag_reach": (history.hashtag_reach, history.HASHTAG_REACH_SQL),
+    "related_hashtags": (history.related_hashtags, history.RELATED_HASHTAGS_SQL),
     "stored_hashtag_counts_series": (
         windows.stored_hashtag_counts_series,
         windows.STORED_HASHTAG_COUNTS_SERIES_SQL,

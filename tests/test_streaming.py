@@ -6,14 +6,19 @@ import duckdb
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from postlytics.operators import windows as operators
+from postlytics.operators.filters import filter_language
 from postlytics.operators.requests import requests_for_mode
-from postlytics.plans import ingest, jobs
-from postlytics.schema import MODE_POPULAR_HASHTAGS, MODE_TOP_FOLLOWERS
+from postlytics.plans import ingest, jobs, windows
+from postlytics.schema import MODE_HASHTAGS_BY_HOUR, MODE_POPULAR_HASHTAGS, MODE_TOP_FOLLOWERS
+from postlytics.sources import store as store_module
+from postlytics.sources.store import latest_per_key, read_store, store_versions, upsert_results
 from postlytics.sources.tables import read_posts, read_table, table_path
 from postlytics.sources.topic import read_topic
 from postlytics.streaming import topic, windowed
+from postlytics.streaming.closing import ClosingWindows
+from postlytics.streaming.history import run_post_history
 from tests.compare import diff
 
 
@@ -86,9 +91,9 @@ def test_popular_hashtags_job_resumes_over_new_files(spark, tables, scratch):
 
     for key in keys[:2]:
         _publish(stage, inbox, key)
-    windowed.run_windowed_store_job(spark, reader, requests, "hashtags", store, checkpoint, watermark="3 hours")
+    windowed.run_windowed_store_job(spark, reader, requests, "hashtags", store, checkpoint)
     _publish(stage, inbox, keys[2])
-    result = windowed.run_windowed_store_job(spark, reader, requests, "hashtags", store, checkpoint, watermark="3 hours")
+    result = windowed.run_windowed_store_job(spark, reader, requests, "hashtags", store, checkpoint)
 
     con = _oracle(tables, os.path.join(inbox, "*.parquet"), jobs.POPULAR_HASHTAGS_JOB_SQL)
     problem = diff(result, con, jobs.POPULAR_HASHTAGS_JOB_SQL)
@@ -184,14 +189,91 @@ def test_approx_top_hashtags_error_bound(spark, tables, scratch):
     assert [row["rank"] for row in result] == list(range(1, len(result) + 1))
 
 
-def test_stream_window_counts_equal_batch(spark, tables):
-    posts = read_posts(spark, table_path(tables, "posts"))
-    rows = windowed.weighted_rows(posts.withColumn("request_id", F.lit(0)), "hashtags")
-    batch = windowed.window_sums(rows, "hashtag", 30, 1)
-    from postlytics.operators.windows import sliding_hashtag_counts
+@pytest.mark.parametrize("kind", ["hashtags", "hours"])
+def test_count_jobs_take_older_files_after_a_restart(spark, tables, scratch, kind):
+    middle = sorted(t.value for t in pq.read_table(table_path(tables, "posts"), columns=["received_at"]).column("received_at"))
+    middle = middle[len(middle) // 2]
+    stage, keys = _staged_input(tables, scratch, lambda i, row: int(row["received_at"].timestamp() * 1_000_000) < middle)
+    inbox = os.path.join(scratch, "inbox")
+    store, checkpoint = os.path.join(scratch, "store"), os.path.join(scratch, "checkpoint")
+    mode, sql = {"hashtags": (MODE_POPULAR_HASHTAGS, jobs.POPULAR_HASHTAGS_JOB_SQL), "hours": (MODE_HASHTAGS_BY_HOUR, jobs.HASHTAGS_BY_HOUR_JOB_SQL)}[kind]
+    requests = requests_for_mode(read_table(spark, table_path(tables, "tracked_terms")), mode)
+    for key in keys:
+        _publish(stage, inbox, key)
+        result = windowed.run_windowed_store_job(spark, lambda streaming: read_posts(spark, inbox, streaming=streaming), requests, kind, store, checkpoint)
+    problem = diff(result, _oracle(tables, os.path.join(inbox, "*.parquet"), sql), sql)
+    assert problem is None, problem
+
+
+CLOSING = {
+    "counts": (operators.hashtag_panes, lambda panes: operators.windowed_sums(panes, "hashtag", 30, 1), 30, 1, 0, windows.SLIDING_HASHTAG_COUNTS_SQL),
+    "authors": (operators.author_pane_candidates, lambda panes: operators.top_authors_of_panes(panes, 30, 1), 30, 1, 0, windows.SLIDING_TOP_AUTHORS_SQL),
+    "trending": (operators.normalized_hashtag_panes, operators.rising_hashtags, 60, 15, 60, jobs.TRENDING_HASHTAGS_JOB_SQL),
+}
+
+
+@pytest.mark.parametrize("kind", CLOSING)
+def test_windows_close_once_over_several_files_and_a_restart(spark, tables, scratch, kind):
+    times = sorted(t.value for t in pq.read_table(table_path(tables, "posts"), columns=["received_at"]).column("received_at"))
+
+    def chunk_of(i, row):
+        chunk = sum(int(row["received_at"].timestamp() * 1_000_000) >= times[len(times) * k // 5] for k in range(1, 5))
+        # Some rows land with the next file, late, but not by more than an hour after the newest one of their own.
+        late = i % 17 == 0 and chunk < 4 and times[len(times) * (chunk + 1) // 5] - row["received_at"].timestamp() * 1_000_000 < 1200e6
+        return chunk + late
+
+    stage, keys = _staged_input(tables, scratch, chunk_of)
+    inbox, store = os.path.join(scratch, "inbox"), os.path.join(scratch, "store")
+    to_panes, to_windows, length, slide, past, sql = CLOSING[kind]
+    for some in (keys[:3], keys[3:]):
+        for key in some:
+            _publish(stage, inbox, key)
+        stream = filter_language(read_posts(spark, inbox, streaming=True, options={"maxFilesPerTrigger": "1", "latestFirst": "false"}), "pt")
+        job = ClosingWindows(spark, store, to_panes, to_windows, length, slide, past, lateness=3 * 3600)
+        result = job.run(stream, os.path.join(scratch, "checkpoint"))
+        problem = diff(result, _oracle(tables, os.path.join(inbox, "*.parquet"), sql), sql)
+        assert problem is None, problem
+    # Windows closed during the stream, not only at its end.
+    assert spark.read.parquet(f"{store}/windows").count() > 0
+
+
+def test_post_history_adds_up_deliveries_across_restarts(spark, tables, scratch):
+    posts_stage, posts_keys = _staged_input(tables, os.path.join(scratch, "posts"), lambda i, row: (i * 7919) % 3)
+    records_stage, records_keys = _staged_records(tables, os.path.join(scratch, "records"), parts=3)
+    inboxes = [os.path.join(scratch, name) for name in ("posts-inbox", "records-inbox")]
+    one = {"maxFilesPerTrigger": "1"}
+    for last in (1, 3):
+        for key in range(last):
+            _publish(posts_stage, inboxes[0], posts_keys[-1 - key])
+            _publish(records_stage, inboxes[1], records_keys[-1 - key])
+        result = run_post_history(
+            spark,
+            lambda streaming: read_posts(spark, inboxes[0], streaming=streaming, options=one),
+            lambda: read_topic(spark, fmt="parquet", path=inboxes[1], options=one),
+            os.path.join(scratch, "store"),
+            os.path.join(scratch, "checkpoint"),
+        )
+    con = _oracle(tables, os.path.join(inboxes[0], "*.parquet"), "")
+    con.execute(f"CREATE VIEW feed_records AS SELECT * FROM read_parquet('{os.path.join(inboxes[1], '*.parquet')}')")
+    problem = diff(result, con, jobs.POST_HISTORY_JOB_SQL)
+    assert problem is None, problem
+
 
-    panes = sliding_hashtag_counts(posts, 30, 1).select(F.lit(0).alias("request_id"), "hashtag", "mentions", "window_end")
-    assert sorted(batch.collect()) == sorted(panes.collect())
+def test_stores_keep_few_versions_and_readers_see_all_keys(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 4)
+    path, expected = f"{scratch}/store", {}
+    other = f"{scratch}/store/version=-5"
+    spark.range(1).selectExpr("'old' AS key", "1L AS n", "0L AS at").write.parquet(other)
+    expected["old"] = 1
+    for version in range(14):
+        rows = [("hot", version * 10, version), (f"k{version}", 1, version)]
+        upsert_results(spark.createDataFrame(rows, "key string, n long, at long"), path, ["key"], ["at"], ["n"], version)
+        expected |= {key: n for key, n, _ in rows}
+        current = latest_per_key(read_store(spark, path, "key string, n long, at long"), ["key"], ["version"], ["n"])
+        assert {r["key"]: r["n"] for r in current.collect()} == expected
+        assert len(store_versions(spark, path)) <= 2 * 4 + 1 and len(store_versions(spark, f"{path}/_merged")) <= 2
+    # A folder that this process has not written is never removed.
+    assert os.path.exists(other)
 
 
 def test_jobs_on_empty_input_return_empty_results(spark, tables, scratch):
@@ -220,19 +302,3 @@ def test_jobs_on_empty_input_return_empty_results(spark, tables, scratch):
     out, checkpoint = run("h")
     topic.run_topic_ingest(spark, record_reader, out, checkpoint)
     assert topic.read_ingested_posts(spark, out).count() == 0
-
-
-def test_count_job_state_is_per_pane(spark, tables, scratch):
-    requests = requests_for_mode(read_table(spark, table_path(tables, "tracked_terms")), MODE_POPULAR_HASHTAGS)
-
-    def reader(streaming):
-        return read_posts(spark, table_path(tables, "posts"), streaming=streaming)
-
-    checkpoint = os.path.join(scratch, "checkpoint")
-    windowed.run_windowed_store_job(spark, reader, requests, "hashtags", os.path.join(scratch, "store"), checkpoint)
-    state = spark.read.format("statestore").load(checkpoint).select("key.*")
-    window = state.columns[1]
-    spans = state.select(
-        (F.unix_seconds(F.col(f"{window}.end")) - F.unix_seconds(F.col(f"{window}.start"))).alias("span")
-    ).distinct()
-    assert [r["span"] for r in spans.collect()] in ([1], [])
