@@ -3,9 +3,10 @@
 A source that should count ``f`` times its size takes every document ``floor(f)``
 times, and once more a sample in which each document has the remaining fraction
 as its inclusion probability. The cube method draws that sample: it moves the
-probabilities of three documents at a time along the one direction that keeps
+probabilities of three documents at a time along the one line that keeps
 both their expected number and their expected words, until one of them is
-decided. A group of documents ends with at most two undecided ones, which move
+decided. Which way along the line is drawn by lot, with odds that keep each
+document's own probability. A group of documents ends with at most two undecided ones, which move
 on to a next, much smaller round; the last few of a source are settled outright.
 """
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.llm.text import mix
 from postlytics.session import new_run_folder
 
 EPSILON = 1e-9
@@ -51,10 +53,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: float) -> D
     return weighed.withColumn("target", F.least("limit", F.lit(level) * F.col("weight"))).select("source", "source_size", "target")
 
 
-def flight(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
+def flight(size: np.ndarray, chance: np.ndarray, lots: np.ndarray) -> np.ndarray:
     """The cube method's flight phase over one group: chances of 0 or 1, but for two documents at most.
 
-    The sum of the chances and that of chance times size stay as they are.
+    The sum of the chances and that of chance times size stay as they are. With ``lots``
+    drawn evenly from 0 to 1, one for each document, so does each document's mean over many draws.
     """
     chance = chance.copy()
     held: list[int] = []
@@ -68,7 +71,9 @@ def flight(size: np.ndarray, chance: np.ndarray) -> np.ndarray:
             move = (float(size[b] - size[c]), float(size[c] - size[a]), float(size[a] - size[b]))
             if not any(move):
                 move = (1.0, -1.0, 0.0)
-            step = min(((1 - chance[i]) / m if m > 0 else -chance[i] / m) for i, m in zip(held, move, strict=True) if m)
+            ahead = min(((1 - chance[i]) / m if m > 0 else -chance[i] / m) for i, m in zip(held, move, strict=True) if m)
+            back = min((chance[i] / m if m > 0 else (chance[i] - 1) / m) for i, m in zip(held, move, strict=True) if m)
+            step = ahead if lots[k] * (ahead + back) < back else -back
             for i, m in zip(held, move, strict=True):
                 chance[i] = min(1.0, max(0.0, chance[i] + step * m))
             held = [i for i in held if EPSILON < chance[i] < 1 - EPSILON]
@@ -88,7 +93,8 @@ def _balanced(last: bool):
         table = table.sort_by([("order", "ascending"), ("doc_id", "ascending")])
         size, chance = np.asarray(table["size"]), np.asarray(table["chance"]).copy()
         in_flight = max(0, len(size) - LANDING_ROWS) if last else len(size)
-        chance[:in_flight] = flight(size[:in_flight], chance[:in_flight])
+        lots = (mix(~np.asarray(table["order"]).view(np.uint64)) >> np.uint64(11)) / 2.0**53
+        chance[:in_flight] = flight(size[:in_flight], chance[:in_flight], lots)
         open_ones = np.flatnonzero((chance > EPSILON) & (chance < 1 - EPSILON))
         if last and len(open_ones):
             chance[open_ones] = landing(size[open_ones], chance[open_ones])
@@ -144,14 +150,15 @@ def mix_sources(
     totals.write.parquet(f"{folder}/totals")
     source_targets(spark.read.parquet(f"{folder}/totals"), weights, most).write.parquet(f"{folder}/targets")
     targets = spark.read.parquet(f"{folder}/targets").withColumn("share", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    targets = targets.withColumn("whole", F.floor(F.col("share") + EPSILON)).withColumnRenamed("source", "__source")
+    targets = targets.withColumn("whole", F.floor(F.col("share") + EPSILON)).select(F.col("source").alias("__source"), F.struct("source_size", "target", "share", "whole").alias("__mix"))
     one_each = rows.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("r")).select("doc_id", "r.*")
-    fractions = one_each.join(targets, F.col("source").eqNullSafe(F.col("__source"))).select("source", "doc_id", "size", F.greatest(F.col("share") - F.col("whole"), F.lit(0.0)).alias("chance"))
+    fractions = one_each.join(targets, F.col("source").eqNullSafe(F.col("__source"))).select("source", "doc_id", "size", F.greatest(F.col("__mix.share") - F.col("__mix.whole"), F.lit(0.0)).alias("chance"))
     taken = balanced_sample(fractions, folder).where("taken").select(F.col("doc_id").alias("__id"))
     return (
         docs.drop("source_size", "target", "copies")
         .join(targets, F.col(source).eqNullSafe(F.col("__source")))
         .join(taken, F.col(doc_id) == F.col("__id"), "left")
-        .withColumn("copies", (F.col("whole") + F.col("__id").isNotNull().cast("int")).cast("int"))
-        .drop("__source", "__id", "share", "whole")
+        .withColumns({"source_size": F.col("__mix.source_size"), "target": F.col("__mix.target")})
+        .withColumn("copies", (F.col("__mix.whole") + F.col("__id").isNotNull().cast("int")).cast("int"))
+        .drop("__source", "__id", "__mix")
     )

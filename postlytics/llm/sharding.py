@@ -112,20 +112,20 @@ def assign_shards(rows: DataFrame, group: str, size: str, row_id: str, shards: i
         at = at + (F.col("__hash") >= F.lit(cut)).cast("int")
     if placed:
         table = spark.createDataFrame(placed, "hash long, piece int, pieces int, home int")
-        piece = F.pmod(F.xxhash64(row_id), F.col("pieces"))
-        homes = table.groupBy("hash").agg(F.max("pieces").alias("pieces"), F.map_from_entries(F.collect_list(F.struct("piece", "home"))).alias("homes"))
-        hashed = hashed.join(F.broadcast(homes), F.col("__hash") == F.col("hash"), "left")
-        at = F.coalesce(F.element_at("homes", piece.cast("int")), at)
+        piece = F.pmod(F.xxhash64(row_id), F.col("__pieces"))
+        homes = table.groupBy(F.col("hash").alias("__placed")).agg(F.max("pieces").alias("__pieces"), F.map_from_entries(F.collect_list(F.struct("piece", "home"))).alias("__homes"))
+        hashed = hashed.join(F.broadcast(homes), F.col("__hash") == F.col("__placed"), "left")
+        at = F.coalesce(F.element_at("__homes", piece.cast("int")), at)
     # Rows are numbered within ranges of a shard's hashes; a range's first number follows from the counts of those before it.
     count = groups.agg(F.sum("rows")).head()[0] or 0
     ranges = max(1, -(-count // (shards * SLOT_ROWS)))
     part = F.pmod(F.xxhash64("__hash", row_id), F.lit(ranges)).cast("int")
-    dealt = hashed.withColumn("shard", at.cast("int")).withColumn("__part", part).drop("hash", "pieces", "homes")
+    dealt = hashed.withColumn("shard", at.cast("int")).withColumn("__part", part).drop("__placed", "__pieces", "__homes")
     starts = (
         dealt.groupBy("shard", "__part")
         .agg(F.count("*").alias("n"))
         .withColumn("__before", F.sum("n").over(Window.partitionBy("shard").orderBy("__part")) - F.col("n"))
-        .drop("n")
+        .select("shard", "__part", "__before")
     )
     place = F.row_number().over(Window.partitionBy("shard", "__part").orderBy("__hash", row_id))
     return dealt.withColumn("slot", place - 1).join(F.broadcast(starts), ["shard", "__part"]).withColumn("slot", F.col("slot") + F.col("__before")).drop("__hash", "__size", "__part", "__before")

@@ -173,11 +173,32 @@ def test_mixture_meets_targets_and_repeats(docs):
 def test_flight_keeps_number_and_words():
     rng = np.random.default_rng(5)
     size, chance = rng.integers(1, 900, 500), np.full(500, 0.3)
-    after = flight(size, chance)
+    after = flight(size, chance, rng.random(500))
     assert ((after > 0) & (after < 1)).sum() <= 2
     assert after.sum() == pytest.approx(150) and (after * size).sum() == pytest.approx((chance * size).sum())
 
 
+def test_flight_draws_small_and_large_texts_alike():
+    rng = np.random.default_rng(6)
+    size = np.sort(rng.lognormal(4, 1, 200)).astype(int)
+    drawn = np.zeros(200)
+    for _ in range(400):
+        order = rng.permutation(200)
+        drawn[order] += flight(size[order], np.full(200, 0.1), rng.random(200)) / 400
+    # Each class of 20 texts is drawn 8,000 times with probability 0.1: a standard deviation is 0.0034.
+    assert np.abs(drawn.reshape(10, 20).mean(1) - 0.1).max() < 0.014
+
+
+def test_columns_of_any_name_stay_as_they_are(spark):
+    names = ("hash", "homes", "pieces", "home", "piece", "n", "order", "whole", "share", "group", "groups", "chance", "taken", "weight", "limit", "bytes", "rows")
+    rows = [(k, "hot" if k < 40 else f"t{k}", f"s{k % 3}", 1 + k % 9, *(f"{n}{k}" for n in names)) for k in range(120)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", "size", *names])
+    for result in (mix_sources(docs, "size"), assign_shards(docs, "text", "size", "doc_id")):
+        assert sorted(tuple(r) for r in result.select(docs.columns).collect()) == rows
+    empty = docs.limit(0)
+    assert mix_sources(empty, "size").count() == assign_shards(empty, "text", "size", "doc_id").count() == 0
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k, f"t{k % 900}" if k > 300 else "hot", 1 + k % 50) for k in range(4000)] + [(9999, None, None)]
     placed = assign_shards(spark.createDataFrame(rows, "id int, text string, size int"), "text", "size", "id").collect()
