@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.keywords import term_alternatives, text_words
 
-# Upper bound on keyword anchors (one per distinct first word of a request's
-# alternatives) that is shipped to every task for the keyword join.
-MAX_BROADCAST_ANCHORS = 100_000
+# Upper bound on the words that the keyword join ships to every task: those of
+# a request's alternatives, for each of its anchors.
+MAX_BROADCAST_WORDS = 500_000
 
 
 def filter_language(posts: DataFrame, lang: str = "pt") -> DataFrame:
@@ -65,11 +65,13 @@ def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: boo
     request's anchors present in the post only the first one yields the row,
     so a post matching several alternatives still appears once per request.
     The anchors are broadcast when ``broadcast_anchors`` is set, or, when it
-    is None, if ``anchors_fit_broadcast`` finds them few enough; otherwise
-    the join is left to the planner (a shuffle join on the word).
+    is None, if ``anchors_fit_broadcast`` finds them few enough. Otherwise the
+    words are joined by a shuffle, without their posts (see ``_match_shuffled``).
     """
     if broadcast_anchors is None:
         broadcast_anchors = anchors_fit_broadcast(requests)
+    if not broadcast_anchors and not posts.isStreaming:
+        return _match_shuffled(posts, requests)
     anchors = request_anchors(requests)
     if broadcast_anchors:
         anchors = F.broadcast(anchors)
@@ -88,12 +90,36 @@ def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: boo
     return joined.where(once & matches).select("request_id", *post_cols)
 
 
+def _match_shuffled(posts: DataFrame, requests: DataFrame) -> DataFrame:
+    """As ``match_requests``, for more requests than fit in a broadcast.
+
+    Only words and a fingerprint of their text meet the anchors. Each text's
+    possible requests are then joined to the posts by the fingerprint, with the
+    alternatives that start with a word of the text, and checked in full.
+    """
+    # Requests that repeat an id stay apart.
+    anchors = request_anchors(requests.withColumn("request_id", F.struct("request_id", F.monotonically_increasing_id().alias("row"))))
+    keyed = posts.withColumn("_text_key", F.xxhash64("text"))
+    words = keyed.select(F.col("_text_key").alias("_key"), F.explode(F.array_distinct(text_words(F.col("text")))).alias("_word"))
+    own = anchors.select("request_id", "anchor", F.filter("alternatives", lambda a: a[0] == F.col("anchor")).alias("own"))
+    possible = (
+        words.join(own, words["_word"] == own["anchor"])
+        .groupBy("_key", F.col("request_id").alias("_request"))
+        .agg(F.flatten(F.collect_set("own")).alias("_alternatives"))
+    )
+    in_text = F.array_distinct(text_words(F.col("text")))
+    full_match = F.exists("_alternatives", lambda alt: F.size(F.array_except(alt, F.col("_words"))) == 0)
+    joined = keyed.join(possible, F.col("_text_key") == F.col("_key")).withColumn("_words", in_text)
+    return joined.where(full_match).select(F.col("_request.request_id").alias("request_id"), *posts.columns)
+
+
 def filter_keywords(posts: DataFrame, terms: str) -> DataFrame:
     """Posts whose text matches one ``terms`` string by the keyword rule."""
     requests = posts.sparkSession.createDataFrame([(0, terms)], "request_id bigint, terms string")
     return match_requests(posts, requests).drop("request_id")
 
 
-def anchors_fit_broadcast(requests: DataFrame, limit: int = MAX_BROADCAST_ANCHORS) -> bool:
-    """Whether the request anchors are few enough to ship to every task."""
-    return request_anchors(requests).limit(limit + 1).count() <= limit
+def anchors_fit_broadcast(requests: DataFrame, limit: int = MAX_BROADCAST_WORDS) -> bool:
+    """Whether the request anchors and their alternatives have few enough words to ship to every task."""
+    words = request_anchors(requests).agg(F.sum(F.size(F.flatten("alternatives")))).head()[0]
+    return (words or 0) <= limit

@@ -19,7 +19,7 @@ from postlytics.operators.ingest import RECORD_KEY, decode_posts, decode_with_ou
 from postlytics.operators.ranking import count_order, top_k
 from postlytics.schema import POST_COLUMNS, POSTS_SCHEMA
 from postlytics.sources.store import nothing_written, replace_store
-from postlytics.streaming.sinks import keyed_upsert, previous_version, read_current, read_latest_version, run_to_end
+from postlytics.streaming.sinks import disk_state, keyed_upsert, previous_version, read_current, read_latest_version, run_to_end
 
 # Reads the topic's records as a stream.
 RecordsReader = Callable[[], DataFrame]
@@ -95,7 +95,8 @@ def run_running_counts(
     key, value = _count_key(kind)
     counts = _running_counts(decoded, kind)
     upsert = keyed_upsert(store, [key], ["mentions"], ["mentions"])
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+    with disk_state(spark):
+        run_to_end(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
     current = read_current(spark, store, [key], ["mentions"], ["mentions"], f"{key} string, mentions bigint")
     return current.withColumnRenamed("mentions", value)
 
@@ -145,7 +146,8 @@ def run_running_top_hashtags(
         finally:
             batch.unpersist()
 
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    with disk_state(spark):
+        run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
     return read_latest_version(spark, top_path, TOP_HASHTAGS_SCHEMA).select("rank", "hashtag", "mentions")
 
 

@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+
+from postlytics.operators.filters import match_requests
 from postlytics.operators.summary import topic_summary
 from postlytics.plans import history, requests, windows
 from postlytics.plans.common import posts, table
@@ -55,6 +58,15 @@ def test_keyword_join_broadcasts_bounded_anchors(spark, data_root):
     assert "BroadcastHashJoin" in df._jdf.queryExecution().sparkPlan().toString()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_keyword_join_without_broadcast_finds_the_same(spark, data_root, folder):
+    rows = posts(spark, os.path.join(data_root, folder)).select("post_id", "received_at", "text")
+    tracked = table(spark, os.path.join(data_root, folder), "tracked_terms")
+    shuffled, sent = (match_requests(rows, tracked, broadcast_anchors=b).groupBy("request_id", *rows.columns).count() for b in (False, True))
+    assert shuffled.count() > 0
+    assert shuffled.exceptAll(sent).count() == sent.exceptAll(shuffled).count() == 0
+
+
 def test_summary_limits_groups_before_the_shuffle(spark, data_root):
     df = _summaries(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()

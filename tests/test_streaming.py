@@ -1,5 +1,6 @@
 """Streaming jobs against batch statements, across restarts and out-of-order files."""
 
+import glob
 import os
 
 import duckdb
@@ -163,6 +164,8 @@ def test_topic_jobs_resume_without_loss_or_repeats(spark, tables, scratch, kind)
     result, sql = run()
     problem = diff(result, _records_oracle(tables, inbox), sql)
     assert problem is None, problem
+    if kind in ("counts", "top"):
+        assert glob.glob(os.path.join(checkpoint, "state", "**", "*.changelog"), recursive=True)
 
 
 def test_approx_top_hashtags_error_bound(spark, tables, scratch):
