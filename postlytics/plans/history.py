@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators import filters, history, ranking, spread, tokens
+from postlytics.operators import filters, history, influence, ranking, spellings, spread, tokens
 from postlytics.plans.common import posts
+from postlytics.session import new_run_folder
 
 # Raw hashtags of a post in DuckDB: pieces of text split on ' ' starting with '#'.
 _RAW = "list_filter(string_split(text, ' '), lambda x: starts_with(x, '#'))"
@@ -260,3 +261,26 @@ pairs AS (
 SELECT hashtag_a, hashtag_b, posts, posts / (x.n + y.n - posts) AS overlap
 FROM pairs JOIN totals x ON x.hashtag = hashtag_a JOIN totals y ON y.hashtag = hashtag_b
 """
+
+
+def hashtag_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a hashtag with its tag's commonest spelling, and the mentions of both."""
+    return spellings.hashtag_spellings(posts(spark, tables_dir))
+
+
+# DuckDB has no look-behind: a '#' after a word character is blanked out first.
+HASHTAG_SPELLINGS_SQL = r"""
+WITH found AS (
+  SELECT unnest(regexp_extract_all(regexp_replace(text, '([\p{L}\p{N}\p{M}_])#', '\1 ', 'g'), '#[\p{L}\p{N}_][\p{L}\p{N}\p{M}_]*')) AS spelling
+  FROM posts),
+counts AS (
+  SELECT spelling, count(*) AS mentions, strip_accents(lower(replace(spelling, 'ß', 'ss'))) AS folded FROM found GROUP BY spelling)
+SELECT spelling, first_value(spelling) OVER (PARTITION BY folded ORDER BY mentions DESC, spelling) AS tag, mentions,
+       sum(mentions) OVER (PARTITION BY folded) AS tag_mentions
+FROM counts
+"""
+
+
+def account_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account its share of attention, in mentions by accounts that get attention themselves."""
+    return influence.account_influence(posts(spark, tables_dir), new_run_folder(spark, "influence"))

@@ -24,7 +24,9 @@ from postlytics.sources.tables import read_posts, spread_over_cores, spread_stre
 from postlytics.sources.topic import read_topic
 from postlytics.streaming import topic as topic_jobs
 from postlytics.streaming import windowed
+from postlytics.streaming.authors import run_author_history
 from postlytics.streaming.closing import ClosingWindows
+from postlytics.streaming.deletions import run_deletions
 from postlytics.streaming.history import run_post_history
 
 
@@ -139,6 +141,18 @@ def post_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_post_history(spark, _posts_reader(spark, tables_dir), _records_reader(spark, tables_dir), f"{run}/store", f"{run}/checkpoint")
 
 
+def author_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each author kept the same display name and follower count."""
+    run = new_run_folder(spark, "author-history")
+    return run_author_history(spark, _posts_reader(spark, tables_dir)(True), f"{run}/store", f"{run}/checkpoint")
+
+
+def purge_deleted_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes the posts that deletion notices in the topic name from the stored history; one row per post named."""
+    run = new_run_folder(spark, "deletions")
+    return run_deletions(spark, _posts_reader(spark, tables_dir)(True), _records_reader(spark, tables_dir)(), f"{run}/store", f"{run}/checkpoint")
+
+
 def timed_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the keyed store holds after each one-minute run of every valid request's analysis."""
     return timed_runs(posts(spark, tables_dir), table(spark, tables_dir, "tracked_terms"))
@@ -302,6 +316,33 @@ SELECT request_id, make_timestamptz(run * 1000000), 'top5', NULL, coalesce(users
 FROM boards LEFT JOIN maps USING (request_id, run)
 """
 
+AUTHOR_HISTORY_JOB_SQL = """
+WITH first AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
+marked AS (
+  SELECT *, coalesce(user_name = lag(user_name) OVER own AND followers_count = lag(followers_count) OVER own, false) AS same
+  FROM first WHERE created_at IS NOT NULL AND screen_name IS NOT NULL AND user_name IS NOT NULL AND followers_count IS NOT NULL
+  WINDOW own AS (PARTITION BY screen_name ORDER BY created_at, post_id)),
+numbered AS (SELECT *, count(*) FILTER (WHERE NOT same) OVER (PARTITION BY screen_name ORDER BY created_at, post_id) AS period FROM marked),
+periods AS (
+  SELECT screen_name, period, arg_min(post_id, (created_at, post_id)) AS first_post_id, min(created_at) AS valid_from,
+         user_name, followers_count, count(*) AS posts
+  FROM numbered GROUP BY ALL)
+SELECT screen_name, first_post_id, valid_from, lead(valid_from) OVER (PARTITION BY screen_name ORDER BY period) AS valid_to,
+       user_name, followers_count, posts
+FROM periods
+"""
+
+_DELETED = "json_extract(value, '$.delete.status.id')"
+PURGE_DELETED_POSTS_JOB_SQL = f"""
+WITH notices AS (
+  SELECT try_cast(CAST({_DELETED} AS VARCHAR) AS BIGINT) AS post_id, record_ts
+  FROM (SELECT * FROM feed_records WHERE json_valid(value)) WHERE json_type({_DELETED}) IN ('BIGINT', 'UBIGINT')),
+named AS (SELECT post_id, count(*) AS notices, min(record_ts) AS first_notice_at FROM notices WHERE post_id IS NOT NULL GROUP BY post_id)
+SELECT *, (SELECT count(*) FROM posts p WHERE p.post_id = named.post_id) AS posts_removed,
+       (SELECT count(*) FROM ({DECODED_POSTS_SQL}) d WHERE d.post_id = named.post_id) AS records_removed
+FROM named
+"""
+
 TOPIC_INGEST_JOB_SQL = DECODED_POSTS_SQL
 
 RUNNING_POSTS_PER_HOUR_SQL = f"""

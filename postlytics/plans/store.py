@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlytics.operators import results
 from postlytics.plans.common import table
 from postlytics.session import new_run_folder
+from postlytics.sources.store import compact_store, write_store_version
 
 
 def _current(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -81,3 +83,42 @@ def export_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the current store state as JSON lines with the served field names, one folder per kind."""
     hashtags, hours, leaderboard = _current(spark, tables_dir)
     return results.write_export(results.export_results(hashtags, hours, leaderboard), new_run_folder(spark, "export"))
+
+
+STORES = {
+    "hashtags": ("hashtag_count_writes", "hashtag", ["written_at", "batch_id", "mentions"], "mentions"),
+    "hours": ("hourly_count_writes", "hour", ["written_at", "batch_id", "mentions"], "mentions"),
+    "top5": ("leaderboard_writes", "id", ["written_at", "batch_id"], "users"),
+}
+"""Each keyed store's change log, key, order of writes and stored value."""
+
+
+def compact_stores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compacts the three keyed stores to one current row per key; ``replaced`` counts the writes dropped.
+
+    The change logs are landed as stores of this run, since the given ones stay
+    as they are. A second compaction finds nothing to merge and removes the
+    versions that the first one replaced.
+    """
+    run, parts = new_run_folder(spark, "compaction"), []
+    for store, (log, key, order, value) in STORES.items():
+        path = f"{run}/{store}"
+        write_store_version(table(spark, tables_dir, log), path, 0)
+        for _ in range(2):
+            rows = compact_store(spark, path, [key], order, [value])
+        held = {"mentions": F.lit(None).cast("long"), "users": F.lit(None).cast("map<bigint,string>"), value: F.col(value)}
+        parts.append(rows.select(F.lit(store).alias("store"), F.col(key).alias("key"), *[c.alias(n) for n, c in held.items()], "batch_id", "written_at", "replaced"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _compacted_sql(store: str) -> str:
+    log, key, order, value = STORES[store]
+    held = {"mentions": "NULL::BIGINT", "users": "NULL::MAP(BIGINT, VARCHAR)", value: value}
+    return f"""
+SELECT '{store}' AS store, {key} AS key, {held["mentions"]} AS mentions, {held["users"]} AS users, batch_id, written_at,
+       count(*) OVER (PARTITION BY {key}) - 1 AS replaced
+FROM {log} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {", ".join(f"{c} DESC" for c in order)}) = 1
+"""
+
+
+COMPACT_STORES_JOB_SQL = " UNION ALL ".join(f"({_compacted_sql(store)})" for store in STORES)

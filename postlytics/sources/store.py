@@ -106,7 +106,7 @@ def read_store(spark: SparkSession, path: str, schema: StructType | str, before:
     rows = [spark.read.option("basePath", base).parquet(*[_folder(base, v) for v in versions]) for base, versions in parts]
     if not rows:
         return spark.createDataFrame([], schema).withColumn("version", F.lit(None).cast("int"))
-    return rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
+    return rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1], allowMissingColumns=True)
 
 
 def merge_versions(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str], version: int) -> None:
@@ -121,6 +121,51 @@ def merge_versions(spark: SparkSession, path: str, keys: Sequence[str], order: S
         discard_versions(spark, f"{path}/_merged", before)
 
 
+def purge_store(spark: SparkSession, path: str, unwanted: DataFrame, key: str) -> None:
+    """Rewrites the store without the rows whose ``key`` is in ``unwanted``, if it has any or many versions.
+
+    The rows that stay become one merged version. The versions it replaces are
+    removed at once if this process wrote them, since their rows are to go;
+    others are no longer read, and removing them is up to the store's owner.
+    """
+    path = path.rstrip("/")
+    newest = latest_version_number(spark, path)
+    if newest is None:
+        return
+    rows = read_store(spark, path, "version int")
+    merged = latest_version_number(spark, f"{path}/_merged")
+    few = len(store_versions(spark, path)) < MERGE_EVERY
+    if merged == newest or (few and rows.join(unwanted, key, "left_semi").isEmpty()):
+        return
+    write_store_version(rows.join(unwanted, key, "left_anti").drop("version"), f"{path}/_merged", newest)
+    discard_versions(spark, path, newest + 1)
+    discard_versions(spark, f"{path}/_merged", newest)
+
+
+def compact_store(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Reduces the store to the current row of each key and returns its rows.
+
+    ``replaced`` counts the writes that a key's row stands for, besides its own,
+    over all compactions. The new state counts once it is complete, so readers
+    see the old or the new one, also if this stops midway; versions written
+    meanwhile come after it and stay. The versions that an earlier compaction
+    replaced are dropped first, so readers have until the next one to finish.
+    A store without new versions stays as it is.
+    """
+    path = path.rstrip("/")
+    newest, merged = latest_version_number(spark, path), latest_version_number(spark, f"{path}/_merged")
+    if merged is not None:
+        discard_versions(spark, path, merged + 1)
+        discard_versions(spark, f"{path}/_merged", merged)
+    if newest is not None and (merged is None or newest > merged):
+        log = read_store(spark, path, "version int", newest + 1)
+        earlier = F.coalesce("replaced", F.lit(0)) if "replaced" in log.columns else F.lit(0)
+        latest = F.max_by(F.struct(*dict.fromkeys([*values, *order])), F.struct(*order, "version")).alias("latest")
+        rows = log.groupBy(*keys).agg(latest, (F.sum(earlier + 1) - 1).cast("long").alias("replaced"))
+        write_store_version(rows.select(*keys, "latest.*", "replaced"), f"{path}/_merged", newest)
+    return read_store(spark, path, "version int").drop("version")
+
+
 def latest_per_key(
     log: DataFrame,
     keys: Sequence[str],

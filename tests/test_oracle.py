@@ -67,6 +67,10 @@ PAIRS = {
     "leaderboard_changes": (windows.leaderboard_changes, windows.LEADERBOARD_CHANGES_SQL),
     "hashtag_reach": (history.hashtag_reach, history.HASHTAG_REACH_SQL),
     "related_hashtags": (history.related_hashtags, history.RELATED_HASHTAGS_SQL),
+    "hashtag_spellings": (history.hashtag_spellings, history.HASHTAG_SPELLINGS_SQL),
+    "compact_stores_job": (store.compact_stores_job, store.COMPACT_STORES_JOB_SQL),
+    "author_history_job": (jobs.author_history_job, jobs.AUTHOR_HISTORY_JOB_SQL),
+    "purge_deleted_posts_job": (jobs.purge_deleted_posts_job, jobs.PURGE_DELETED_POSTS_JOB_SQL),
     "stored_hashtag_counts_series": (
         windows.stored_hashtag_counts_series,
         windows.STORED_HASHTAG_COUNTS_SERIES_SQL,
