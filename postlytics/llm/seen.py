@@ -2,8 +2,9 @@
 
 One filter holds every hash seen, the other those seen again. Each task fills
 a pair of its own; pairs merge without loss, since a hash that two tasks have
-seen once has all its bits in both. The filters have a fixed size: over a
-larger input they call more hashes repeated, but never miss one.
+seen once has all its bits in both. Merging works on single ranges of bits, so
+many tasks share it and none reads whole pairs. The filters have a fixed size:
+over a larger input they call more hashes repeated, but never miss one.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ from pyspark.sql import DataFrame
 from postlytics.llm.text import mix
 
 PROBES = 3
-MERGERS = 8
+PIECES = 64
+"""The filters are cut into so many ranges of bits, each merged on its own."""
 
 
 class Seen:
     """The pair of filters, ``bits`` (a power of two) wide each."""
 
-    def __init__(self, bits: int, once: bytes | None = None, again: bytes | None = None):
+    def __init__(self, bits: int):
         self.bits = bits
-        self.once = np.zeros(bits // 8, np.uint8) if once is None else np.frombuffer(once, np.uint8)
-        self.again = np.zeros(bits // 8, np.uint8) if again is None else np.frombuffer(again, np.uint8)
+        self.once = np.zeros(bits // 8, np.uint8)
+        self.again = np.zeros(bits // 8, np.uint8)
 
     def _places(self, hashes: np.ndarray) -> list[np.ndarray]:
         step = mix(hashes) | np.uint64(1)
@@ -55,11 +57,6 @@ class Seen:
         self._set(self.again, [p[repeated] for p in places])
         self._set(self.once, places)
 
-    def merge(self, other: Seen) -> None:
-        self.again |= other.again
-        self.again |= self.once & other.once
-        self.once |= other.once
-
     def seen(self, hashes: np.ndarray) -> np.ndarray:
         return self._all(self.once, self._places(hashes))
 
@@ -67,17 +64,32 @@ class Seen:
         return self._all(self.again, self._places(hashes))
 
     def packed(self) -> pa.RecordBatch:
-        pack = lambda bits: pa.array([pa.compress(bits.tobytes(), "zstd", asbytes=True)], pa.binary())
-        return pa.record_batch([pack(self.once), pack(self.again)], names=["once", "again"])
+        """One row for each range of bits that holds any."""
+        pieces = min(PIECES, len(self.once))
+        cut = enumerate(zip(np.split(self.once, pieces), np.split(self.again, pieces), strict=True))
+        return _packed({k: x for k, x in cut if x[0].any()})
 
     @classmethod
-    def unpacked(cls, bits: int, once: bytes, again: bytes) -> Seen:
-        loose = lambda x: bytearray(pa.decompress(x, bits // 8, "zstd", asbytes=True))
-        return cls(bits, loose(once), loose(again))
+    def unpacked(cls, bits: int, rows: list[tuple[int, bytes, bytes]]) -> Seen:
+        seen = cls(bits)
+        size = len(seen.once) // min(PIECES, len(seen.once))
+        for k, once, again in rows:
+            seen.once[k * size : (k + 1) * size] = _loose(once, size)
+            seen.again[k * size : (k + 1) * size] = _loose(again, size)
+        return seen
+
+
+def _packed(pieces: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    pack = lambda side: pa.array([pa.compress(x[side].tobytes(), "zstd", asbytes=True) for x in pieces.values()], pa.binary())
+    return pa.record_batch([pa.array(list(pieces), pa.int32()), pack(0), pack(1)], names=["piece", "once", "again"])
+
+
+def _loose(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size, "zstd", asbytes=True), np.uint8)
 
 
 def seen_twice(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> Broadcast:
-    """Fills the filters from all rows and sends them to every executor, packed.
+    """Fills the filters from all rows and sends them, packed, to every executor. They are ``bits`` wide at most.
 
     ``hashes_of`` turns an Arrow batch into arrays of hashes, one entry for
     each sighting. Read the result with :func:`opened`.
@@ -91,16 +103,21 @@ def seen_twice(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[n
         yield own.packed()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = Seen(bits)
+        size, totals = bits // 8 // min(PIECES, bits // 8), {}
         for batch in batches:
-            for once, again in zip(batch.column(0), batch.column(1), strict=True):
-                total.merge(Seen.unpacked(bits, once.as_py(), again.as_py()))
-        yield total.packed()
-
-    kind = "once binary, again binary"
-    merged = rows.mapInArrow(fill, kind).repartition(MERGERS).mapInArrow(merge, kind).repartition(1).mapInArrow(merge, kind)
-    row = merged.head()
-    return rows.sparkSession.sparkContext.broadcast((bits, bytes(row["once"]), bytes(row["again"])))
+            for k, *packed in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                once, again = (_loose(x, size) for x in packed)
+                if k in totals:
+                    known, repeated = totals[k]
+                    repeated |= again | (known & once)
+                    known |= once
+                else:
+                    totals[k] = once.copy(), again.copy()
+        yield _packed(totals)
+
+    kind = "piece int, once binary, again binary"
+    rows = rows.mapInArrow(fill, kind).repartition(PIECES, "piece").mapInArrow(merge, kind)
+    return rows.sparkSession.sparkContext.broadcast((bits, [(r["piece"], bytes(r["once"]), bytes(r["again"])) for r in rows.collect()]))
 
 
 def opened(filters: Broadcast) -> Seen:
