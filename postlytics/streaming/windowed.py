@@ -39,8 +39,8 @@ from postlytics.operators.windows import (
     with_pane,
 )
 from postlytics.schema import LEADERBOARD_ID
-from postlytics.sources.store import latest_per_key, read_store, upsert_results, write_store_version
-from postlytics.streaming.sinks import run_to_end
+from postlytics.sources.store import latest_per_key, latest_version_number, read_store, replace_snapshot, upsert_results, write_store_version
+from postlytics.streaming.sinks import read_latest_version, run_to_end
 
 # Reads the posts source; the flag asks for a stream (True) or a batch (False).
 PostsReader = Callable[[bool], DataFrame]
@@ -249,3 +249,18 @@ def read_current_leaderboard(spark: SparkSession, store: str, at: datetime | Non
     is_last = F.col("window_end") + F.expr(f"INTERVAL {slide} SECONDS") > now
     users = F.when(is_last, F.col("users")).otherwise(F.create_map().cast("map<bigint,string>"))
     return latest.select("request_id", "id", users.alias("users"))
+
+
+def publish_leaderboard(spark: SparkSession, store: str, at: datetime | None = None, slide: int = 1) -> DataFrame:
+    """Replaces the one served row ``id, users`` by the leaderboard at the time ``at``; returns it.
+
+    If no matching post arrived in the window that ended then, the row's map is
+    emptied. Without ``at`` it is that of the latest window with posts. The
+    store belongs to a job of one request.
+    """
+    path = f"{store}/leaderboard"
+    nobody = F.create_map().cast("map<bigint,string>")
+    users = read_current_leaderboard(spark, store, at, slide).agg(F.coalesce(F.first("users"), nobody).alias("users"))
+    last = latest_version_number(spark, path)
+    replace_snapshot(users, path, 0 if last is None else last + 1, LEADERBOARD_ID)
+    return read_latest_version(spark, path, "id string, users map<bigint,string>")

@@ -12,7 +12,8 @@ from postlytics.schema import POSTS_SCHEMA
 from postlytics.sources.tables import read_posts
 from postlytics.streaming.analysis import analysis_mode, run_analysis
 from postlytics.streaming.closing import ClosingWindows
-from postlytics.streaming.windowed import read_current_leaderboard
+from postlytics.streaming.sinks import read_latest_version
+from postlytics.streaming.windowed import publish_leaderboard, read_current_leaderboard
 from tests.handmade import at, window_case_posts
 
 
@@ -101,3 +102,13 @@ def test_leaderboard_changes_return_to_an_empty_map(spark):
     steps = {1: {900: "ana"}, 3: {700: "bia", 900: "ana"}, 71: {}}
     assert {second: changes[at(second).replace(tzinfo=None)] for second in steps} == steps
     assert (min(changes), max(changes)) == (at(1).replace(tzinfo=None), at(71).replace(tzinfo=None))
+
+
+def test_an_empty_window_clears_the_served_leaderboard(spark, scratch):
+    folder = _landed(spark, scratch)
+    run_analysis(spark, lambda streaming: read_posts(spark, folder, streaming=streaming), "gol,copa", "USUARIOS_COM_MAIS_SEGUIDORES", f"{scratch}/top", f"{scratch}/c")
+    served = lambda: [(r.id, r.users) for r in read_latest_version(spark, f"{scratch}/top/leaderboard", "id string").collect()]
+    assert served() == [("top5", {701: "bia"})]
+    for second, users in ((3, {900: "ana", 700: "bia"}), (36, {}), (41, {701: "bia"}), (500, {}), (-500, {})):
+        publish_leaderboard(spark, f"{scratch}/top", at(second))
+        assert served() == [("top5", users)]
