@@ -35,6 +35,7 @@ END_WORD = 1
 BEGIN, END, RARE = 0x7FFFFFFE, 0x7FFFFFFF, 0x80000000
 GROUP_WORDS = 1_000_000
 SEND_TOKENS = 2_000_000
+LEARN_TOKENS = 500_000
 PARTS, PART_TOKENS = 32, 2_500_000
 RUNS = "part int, texts binary, lengths binary, u binary, v binary, w binary"
 
@@ -132,6 +133,21 @@ def run_chances(u: np.ndarray, v: np.ndarray, w: np.ndarray, training: np.ndarra
     return (total / (SWEEPS - BURN_IN))[triple]
 
 
+def restaurant_groups(v: np.ndarray, size: int = LEARN_TOKENS) -> Iterator[np.ndarray]:
+    """Positions of the runs, all of a middle word together, in groups of about ``size``.
+
+    Different middle words share nothing but the corpus, so each group can be
+    learned by itself. Only a single word's runs make a larger group.
+    """
+    order = np.argsort(v, kind="stable").astype(np.int32)
+    starts = np.r_[np.flatnonzero(np.diff(v[order], prepend=~v[order[:1]])), len(v)]
+    begin = 0
+    while begin < len(starts) - 1:
+        end = max(begin + 1, int(np.searchsorted(starts, starts[begin] + size, side="right")) - 1)
+        yield order[starts[begin] : starts[end]]
+        begin = end
+
+
 def count_words(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's fingerprint and count, in a few rows for each task; texts' ends count as a word."""
     gathered: list[pa.Table] = []
@@ -245,9 +261,13 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     def learn(rows: pa.Table) -> pa.Table:
         texts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in rows["texts"]])
         lengths, u, v, w = (np.concatenate([_unpack(x.as_py(), np.uint32) for x in rows[name]]) for name in ("lengths", "u", "v", "w"))
-        chance = run_chances(u, v, w, np.repeat(texts & 1, lengths), shared.value.chances(w), np.random.default_rng(rows["part"][0].as_py()))
         keys, text = np.unique(texts & -2, return_inverse=True)
-        return pa.table({"key": keys, "n": np.bincount(text, lengths).astype(np.int64), "score": np.bincount(np.repeat(text, lengths), np.log10(chance), len(keys))})
+        of, training = np.repeat(text.astype(np.int32), lengths), np.repeat((texts & 1).astype(bool), lengths)
+        score, rng = np.zeros(len(keys)), np.random.default_rng(rows["part"][0].as_py())
+        for at in restaurant_groups(v):
+            chance = run_chances(u[at], v[at], w[at], training[at], shared.value.chances(w[at]), rng)
+            score += np.bincount(of[at], np.log10(chance), len(keys))
+        return pa.table({"key": keys, "n": np.bincount(text, lengths).astype(np.int64), "score": score})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

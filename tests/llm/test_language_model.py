@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlytics.llm.language_model import Vocabulary, run_chances, score_texts
+from postlytics.llm.language_model import Vocabulary, restaurant_groups, run_chances, score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string"
@@ -70,6 +70,15 @@ def test_probabilities_after_a_context_add_up_to_one():
     assert chance[5] > chance[6] > chance[7]
 
 
+def test_restaurants_are_learned_in_small_whole_groups():
+    v = np.random.default_rng(3).zipf(1.3, 5000).astype(np.uint32)
+    groups = list(restaurant_groups(v, 400))
+    assert sorted(np.concatenate(groups)) == list(range(len(v)))
+    assert sum(len(set(v[at])) for at in groups) == len(set(v))
+    assert all(len(at) <= 400 or len(set(v[at])) == 1 for at in groups)
+    assert not list(restaurant_groups(v[:0]))
+
+
 def test_no_training_and_no_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], SCHEMA)
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in score_texts(docs, F.lit(False)).collect()} == {(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0)}
