@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding by a finite-state transducer.
 
 A BPE merge table is usually applied by merging pairs over and over. Here it is
-compiled into a transducer that reads a piece byte by byte. Its state holds, for
-each place where the next token may still begin, the tokens up to there; what all
-of them share is emitted, so tokens come out after a lookahead of at most the
-longest token. States and moves are worked out when a text first needs them.
+compiled into a transducer whose states are the places in a trie of all tokens.
+It reads on through the trie as far as it can and emits the longest token there
+that merging would leave after the one before it. Only one sequence of such tokens
+leads to any place in a piece, so a place from which none goes on is given up for
+good, and the time grows with the piece's length.
 
 Decoding streams: bytes of tokens go through an incremental UTF-8 decoder, which
 holds back the bytes of a character until it is whole.
@@ -17,7 +18,6 @@ import codecs
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPA
 BESIDE_SPACE = regex.compile(rf" (?:[{SPACE}]|\Z)|(?:\A|[{SPACE}]) ")
 LONE_SPACE = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 NEVER = 1 << 40
-MAX_STATES = 150_000
+MAX_PAIRS = 500_000
 MAX_KEPT = 300_000
 MAX_RANK_BYTES = 64 << 20
 BLOCK = 1 << 20
@@ -47,16 +47,15 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes = {i: t for t, i in ranks.items()}
-        self.prefixes = {t[:n] for t in ranks for n in range(1, len(t) + 1)}
+        # The trie of all tokens: every beginning of one, with the tokens that it begins with, shortest first.
+        self.trie: dict[bytes, tuple[int, ...]] = {b"": ()}
+        for text in sorted({t[:n] for t in ranks for n in range(1, len(t) + 1)}):
+            above = self.trie[text[:-1]]
+            self.trie[text] = (*above, ranks[text]) if text in ranks else above
+        self.length = {i: len(t) for t, i in ranks.items()}
         self.edges: dict[tuple[int, int], list[int]] = {}
         self.own: dict[int, bool] = {}
-        self.restart()
-
-    def restart(self) -> None:
-        # A state is a tuple of (bytes since the place, tokens up to it that aren't emitted, the token before it if there are none).
-        begin = ((b"", (), -1),)
-        self.states, self.numbers = [begin], {begin: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.pairs = Pairs(self._follows)
 
     def merged(self, text: bytes, parts_left: int = 1) -> list[int]:
         """Merging by definition: the pair of lowest rank first, leftmost first, down to ``parts_left`` tokens."""
@@ -97,45 +96,52 @@ class Transducer:
             else:
                 j += 1
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        live, ended, more = [], None, bytes((byte,))
-        for since, tokens, before in self.states[state]:
-            since += more
-            if since in self.prefixes:
-                live.append((since, tokens, before))
-                token = self.ranks.get(since)
-                if ended is None and token is not None and self._follows(tokens[-1] if tokens else before, token):
-                    ended = (b"", (*tokens, token), -1)
-        live.append(ended)
-        shared, first = 0, live[0][1]
-        while shared < len(first) and all(tokens[shared : shared + 1] == first[shared : shared + 1] for _, tokens, _ in live):
-            shared += 1
-        emitted = first[:shared]
-        if emitted:
-            live = [(since, tokens[shared:], emitted[-1] if len(tokens) == shared else -1) for since, tokens, _ in live]
-        after = tuple(live)
-        number = self.numbers.get(after)
-        if number is None:
-            number = self.numbers[after] = len(self.states)
-            self.states.append(after)
-        return number, emitted
-
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of one piece; a piece that is a token itself is that token."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MAX_STATES:
-            self.restart()
-        state, out = 0, []
-        for byte in piece:
-            key = state << 8 | byte
-            move = self.moves.get(key)
-            if move is None:
-                move = self.moves[key] = self._move(state, byte)
-            state, emitted = move
-            out += emitted
-        return [*out, *self.states[state][-1][1]]
+        size, deeper, pairs, length = len(piece), self.trie.get, self.pairs, self.length
+        out, waiting, dead = [], [], set()
+        begin, before = 0, -1
+        while True:
+            for end in range(begin + 1, size + 1):
+                place = deeper(piece[begin:end])
+                if place is None:
+                    break
+                tokens = place
+            left = len(tokens)
+            while True:
+                if left:
+                    left -= 1
+                    token = tokens[left]
+                    if pairs[before << 32 | token] and (not dead or begin + length[token] not in dead):
+                        break
+                else:
+                    dead.add(begin)
+                    tokens, left = waiting.pop()
+                    begin -= length[out.pop()]
+                    before = out[-1] if out else -1
+            out.append(token)
+            begin += length[token]
+            if begin == size:
+                return out
+            waiting.append((tokens, left))
+            before = token
+
+
+class Pairs(dict):
+    """Whether a token can follow another one (-1: none), worked out when first asked for; forgotten when there are ``MAX_PAIRS``."""
+
+    def __init__(self, follows: Callable[[int, int], bool]):
+        super().__init__()
+        self.follows = follows
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= MAX_PAIRS:
+            self.clear()
+        out = self[pair] = self.follows(pair >> 32, pair & 0xFFFFFFFF)
+        return out
 
 
 class Kept(dict):
@@ -160,7 +166,9 @@ class Tokenizer:
     def __init__(self, ranks: bytes):
         self.transducer = Transducer({base64.b64decode(t): int(i) for t, i in map(bytes.split, ranks.splitlines()) if t})
         # Token ids are kept as the bytes of 32-bit numbers: of words, and of words with the space before them.
-        encode = lambda text: array("i", chain.from_iterable(self.transducer.encode(piece.encode()) for piece in PIECES.findall(text))).tobytes()
+        # Most new words are known ones with other punctuation, so their pieces are kept, too.
+        self.pieces = Kept(lambda piece: array("i", self.transducer.encode(piece.encode())).tobytes())
+        encode = lambda text: b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
         self.first, self.later = Kept(encode), Kept(lambda word: encode(" " + word))
         tokens = self.transducer.bytes
         self.table = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
@@ -175,8 +183,9 @@ class Tokenizer:
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
     def forget(self) -> None:
-        """Gives up the memory of all states and words met so far."""
-        self.transducer.restart()
+        """Gives up the memory of all words and pairs of tokens met so far."""
+        self.transducer.pairs.clear()
+        self.pieces.clear()
         self.first.clear()
         self.later.clear()
 

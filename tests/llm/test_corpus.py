@@ -231,6 +231,18 @@ def test_tokens_round_trip(docs):
         assert "".join(tokenizer.stream(ids)) == word
 
 
+def test_each_piece_is_worked_out_once_and_as_merging_would():
+    tokenizer = Tokenizer(default_ranks())
+    own, seen = tokenizer.transducer.encode, []
+    tokenizer.transducer.encode = lambda piece: seen.append(piece) or own(piece)
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("aeinorstüñ"), rng.integers(1, 30))) for _ in range(300)]
+    for mark in ("", ",", "!?"):
+        tokenizer.encode("".join(f" {word}{mark}" for word in words))
+    assert len(seen) == len(set(seen))
+    assert all(own(piece) == tokenizer.transducer.merged(piece) for piece in seen)
+
+
 def test_tokens_equal_the_reference_library(spark, data_root):
     tiktoken = pytest.importorskip("tiktoken")
     import base64
