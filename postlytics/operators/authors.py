@@ -21,7 +21,9 @@ def author_periods(posts: DataFrame) -> DataFrame:
     known = known.where("screen_name is not null and created_at is not null and state.user_name is not null and state.followers_count is not null")
     hour = Window.partitionBy("screen_name", "hour").orderBy("created_at", "post_id")
     changed = F.coalesce(F.col("state") != F.lag("state").over(hour), F.lit(True))
-    marked = known.withColumn("hour", F.date_trunc("hour", "created_at")).withColumn("changed", changed.cast("int"))
+    # Posts that come in by author are dealt out anew, or all hours of one would stay in one task.
+    dealt = known.withColumn("hour", F.date_trunc("hour", "created_at")).repartition("screen_name", "hour")
+    marked = dealt.withColumn("changed", changed.cast("int"))
     runs = (
         marked.withColumn("run", F.sum("changed").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("screen_name", "hour", "run")

@@ -109,6 +109,22 @@ def read_store(spark: SparkSession, path: str, schema: StructType | str, before:
     return rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1], allowMissingColumns=True)
 
 
+def current_rows(
+    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], order: Sequence[str], values: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """The latest row per key of a store of keyed writes (below ``before``).
+
+    One version holds every key once, so only several ones have to be reduced.
+    """
+    path = path.rstrip("/")
+    merged = latest_version_number(spark, f"{path}/_merged", before)
+    later = [v for v in store_versions(spark, path, before) if merged is None or v > merged]
+    log = read_store(spark, path, schema, before)
+    if (merged is not None) + len(later) <= 1:
+        return log.select(*keys, *values)
+    return latest_per_key(log, keys, order, values)
+
+
 def merge_versions(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str], version: int) -> None:
     """Reduces all versions up to ``version`` to the latest row per key; ``order`` and ``values`` are kept."""
     path = path.rstrip("/")
@@ -198,7 +214,12 @@ def upsert_results(
     ``order`` is written. Writing the same version again replaces it.
     """
     columns = [c for c in dict.fromkeys([*values, *order]) if c != "version"]
-    write_store_version(latest_per_key(rows, keys, order, columns), path, version)
+    put_rows(latest_per_key(rows, keys, order, columns), path, keys, order, values, version)
+
+
+def put_rows(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str], version: int) -> None:
+    """As :func:`upsert_results`, for ``rows`` that hold every key once."""
+    write_store_version(rows, path, version)
     if version % MERGE_EVERY == MERGE_EVERY - 1:
         merge_versions(rows.sparkSession, path, keys, order, values, version)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators.authors import PERIOD_COLUMNS, author_periods
-from postlytics.sources.store import latest_per_key, read_store, upsert_results
+from postlytics.sources.store import current_rows, latest_version_number, put_rows
 from postlytics.streaming.sinks import run_to_end
 
 POSTS = "post_id long, received_at timestamp, created_at timestamp, screen_name string, user_name string, followers_count long, batch long"
@@ -23,25 +23,37 @@ def run_author_history(spark: SparkSession, posts: DataFrame, store: str, checkp
     """
     columns = [c.split()[0] for c in POSTS.split(", ")[:-1]]
 
-    def stored_posts(before: int | None = None) -> DataFrame:
-        return latest_per_key(read_store(spark, f"{store}/posts", POSTS, before), ["post_id"], ["batch", "version"], columns[1:])
+    values = [c for c in PERIOD_COLUMNS if c != "first_post_id"]
+
+    def stored_posts(before: int) -> DataFrame:
+        return current_rows(spark, f"{store}/posts", POSTS, ["post_id"], ["batch", "version"], columns[1:], before)
 
     def stored_periods(before: int | None = None) -> DataFrame:
-        values = [c for c in PERIOD_COLUMNS if c != "first_post_id"]
-        log = read_store(spark, f"{store}/periods", PERIODS, before)
-        return latest_per_key(log, ["first_post_id"], ["batch", "version"], values).where("posts > 0").select(*PERIOD_COLUMNS)
+        rows = current_rows(spark, f"{store}/periods", PERIODS, ["first_post_id"], ["batch", "version"], values, before)
+        return rows.where("posts > 0").select(*PERIOD_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("long").alias("batch")
-        own = _earliest(batch.select(*columns)).persist()
+        own = _earliest(batch.select(*columns))
+
+        def put_posts(rows: DataFrame) -> None:
+            put_rows(rows.select("*", number), f"{store}/posts", ["post_id"], ["batch"], columns[1:], batch_id)
+
+        def put_periods(rows: DataFrame) -> None:
+            put_rows(rows.select("*", number), f"{store}/periods", ["first_post_id"], ["batch"], values, batch_id)
+
+        if latest_version_number(spark, f"{store}/posts", batch_id) is None:
+            put_posts(own)
+            put_periods(author_periods(stored_posts(batch_id + 1)))
+            return
+        own = own.persist()
         try:
             known = stored_posts(batch_id).join(own, "post_id", "left_semi").select(*columns)
-            upsert_results(_earliest(own.unionByName(known)).select("*", number), f"{store}/posts", ["post_id"], ["batch"], columns[1:], batch_id)
+            put_posts(_earliest(own.unionByName(known)))
             touched = own.unionByName(known).select("screen_name").distinct()
             periods = author_periods(stored_posts(batch_id + 1).join(touched, "screen_name", "left_semi")).persist()
             gone = stored_periods(batch_id).join(touched, "screen_name", "left_semi").join(periods, "first_post_id", "left_anti")
-            changed = periods.unionByName(gone.withColumn("posts", F.lit(0).cast("long"))).select("*", number)
-            upsert_results(changed, f"{store}/periods", ["first_post_id"], ["batch"], [c for c in PERIOD_COLUMNS if c != "first_post_id"], batch_id)
+            put_periods(periods.unionByName(gone.withColumn("posts", F.lit(0).cast("long"))))
             periods.unpersist()
         finally:
             own.unpersist()

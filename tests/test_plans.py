@@ -1,9 +1,11 @@
 """Physical plans: no Python in the hot path, filters at the scan, partial work before shuffles."""
 
 import os
+import re
 
 import pytest
 
+from postlytics.operators.authors import author_periods
 from postlytics.operators.filters import match_requests
 from postlytics.operators.summary import topic_summary
 from postlytics.plans import history, requests, windows
@@ -83,3 +85,9 @@ def test_summary_matches_keywords_once(spark, data_root):
     df = _summaries(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("BroadcastHashJoin") == 1
+
+
+def test_an_authors_hours_are_dealt_to_several_tasks(spark, data_root):
+    by_author = posts(spark, os.path.join(data_root, "sf0.001")).repartition("screen_name")
+    plan = author_periods(by_author)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(screen_name#\d+, hour#\d+", plan)
