@@ -10,6 +10,7 @@ from postlytics.operators.filters import match_requests
 from postlytics.operators.summary import topic_summary
 from postlytics.plans import history, requests, windows
 from postlytics.plans.common import posts, table
+from postlytics.sources.store import current_rows, upsert_results
 
 
 def _plan(df) -> str:
@@ -91,3 +92,13 @@ def test_an_authors_hours_are_dealt_to_several_tasks(spark, data_root):
     by_author = posts(spark, os.path.join(data_root, "sf0.001")).repartition("screen_name")
     plan = author_periods(by_author)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(screen_name#\d+, hour#\d+", plan)
+
+
+def test_a_store_of_one_version_is_read_without_a_shuffle(spark, tmp_path):
+    path, columns = str(tmp_path / "store"), (["key"], ["at"], ["at", "value"])
+    read = lambda: current_rows(spark, path, "key long, at long, value string", *columns)
+    assert read().count() == 0
+    upsert_results(spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "key long, at long, value string"), path, *columns, 0)
+    assert "Exchange" not in _plan(read()) and sorted(map(tuple, read().collect())) == [(1, 2, "b"), (2, 1, "c")]
+    upsert_results(spark.createDataFrame([(2, 3, "d")], "key long, at long, value string"), path, *columns, 1)
+    assert sorted(map(tuple, read().collect())) == [(1, 2, "b"), (2, 3, "d")]
