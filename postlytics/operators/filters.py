@@ -11,6 +11,9 @@ from postlytics.functions.keywords import term_alternatives, text_words
 # a request's alternatives, for each of its anchors.
 MAX_BROADCAST_WORDS = 500_000
 
+# Up to so many anchor words are looked for in a post before its words become rows.
+MAX_LISTED_ANCHORS = 5_000
+
 
 def filter_language(posts: DataFrame, lang: str = "pt") -> DataFrame:
     """Posts whose language code equals ``lang`` exactly (case-sensitive)."""
@@ -60,7 +63,8 @@ def request_anchors(requests: DataFrame) -> DataFrame:
 def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: bool | None = None) -> DataFrame:
     """``request_id`` plus the post columns, once per request and matching post row.
 
-    Each post's distinct words are joined on the anchors, then the row is
+    Each post's distinct words are joined on the anchors (only those that are
+    one, if the anchors are few enough to be listed), then the row is
     kept when some alternative's words are all among the post's words. Of the
     request's anchors present in the post only the first one yields the row,
     so a post matching several alternatives still appears once per request.
@@ -73,11 +77,15 @@ def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: boo
     if not broadcast_anchors and not posts.isStreaming:
         return _match_shuffled(posts, requests)
     anchors = request_anchors(requests)
+    looked_up = F.col("_words")
     if broadcast_anchors:
+        listed = [r.anchor for r in anchors.select("anchor").distinct().limit(MAX_LISTED_ANCHORS + 1).collect()]
+        if len(listed) <= MAX_LISTED_ANCHORS:
+            looked_up = F.filter("_words", lambda word: word.isin(listed))
         anchors = F.broadcast(anchors)
     post_cols = posts.columns
     words = posts.withColumn("_words", F.array_distinct(text_words(F.col("text"))))
-    exploded = words.withColumn("_word", F.explode("_words"))
+    exploded = words.withColumn("_word", F.explode(looked_up))
     joined = exploded.join(anchors, exploded["_word"] == anchors["anchor"], "inner")
     first_present = F.element_at(
         F.filter("anchors", lambda a: F.array_contains(F.col("_words"), a)), 1

@@ -19,14 +19,13 @@ def topic_summary(
     Posts of any language that match the request's terms feed three maps:
     the ``k_hashtags`` most frequent raw hashtags, every creation hour with
     its raw hashtag sum, and the ``k_users`` screen names with most
-    followers. The matched posts are read once: each yields tagged
+    followers. The posts are read once: each yields tagged
     ``(kind, key, value)`` items for the three maps, which one aggregation
     reduces per request (a sum for hashtags and hours, a maximum for users)
     before a per-request ranking keeps the top k. Every map is bounded by k
     or by the number of hours, and requests that match nothing get empty
     maps.
     """
-    matched = match_requests(posts, requests, broadcast_anchors)
     item = "struct<kind:string,key:string,value:bigint>"
     tags = F.transform(
         F.coalesce(raw_hashtags(F.col("text")), F.array().cast("array<string>")),
@@ -52,7 +51,9 @@ def topic_summary(
             )
         ),
     ).otherwise(F.array().cast(f"array<{item}>"))
-    items = matched.select("request_id", F.inline(F.concat(tags, hour, user)))
+    # A post's items are worked out once, not for each request that it matches.
+    matched = match_requests(posts.select("text", F.concat(tags, hour, user).alias("items")), requests, broadcast_anchors)
+    items = matched.select("request_id", F.inline("items"))
     summed = F.when(F.col("kind") != "top_users", F.col("value"))
     reduced = (
         items.groupBy("request_id", "kind", "key")

@@ -102,3 +102,9 @@ def test_a_store_of_one_version_is_read_without_a_shuffle(spark, tmp_path):
     assert "Exchange" not in _plan(read()) and sorted(map(tuple, read().collect())) == [(1, 2, "b"), (2, 1, "c")]
     upsert_results(spark.createDataFrame([(2, 3, "d")], "key long, at long, value string"), path, *columns, 1)
     assert sorted(map(tuple, read().collect())) == [(1, 2, "b"), (2, 3, "d")]
+
+
+def test_only_anchor_words_become_rows(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    assert "explode(filter(" in _plan(requests.keyword_posts(spark, tables))
+    assert "explode(filter(" in _plan(_summaries(spark, tables))
