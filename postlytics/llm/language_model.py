@@ -11,14 +11,20 @@ a word's probability is averaged over the seatings.
 All runs of three words are dealt to tasks by the middle word, so a task holds
 whole restaurants with their parents. It both learns there and scores the runs
 of all texts; only sums for each text leave it.
+
+The contexts that end in a very frequent word are more than one task can hold.
+They are dealt to several, which add up their tables after every sweep, so all
+see the same parent. Each draw depends on its words and sweep alone. The scores
+are therefore the same however the restaurants are dealt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +37,9 @@ DISCOUNTS = (0.7, 0.8, 0.9)
 """What each table takes from its dish's customers, in the corpus and after one and two words."""
 STRENGTH = 1.0
 SWEEPS, BURN_IN = 8, 3
+SEED = 0
 END_WORD = 1
-BEGIN, END, RARE = 0x7FFFFFFE, 0x7FFFFFFF, 0x80000000
+NOBODY, BEGIN, END, RARE = 0x7FFFFFFD, 0x7FFFFFFE, 0x7FFFFFFF, 0x80000000
 GROUP_WORDS = 1_000_000
 SEND_TOKENS = 2_000_000
 LEARN_TOKENS = 500_000
@@ -83,21 +90,48 @@ class Vocabulary:
         return out
 
 
-def seat(customers: np.ndarray, room: np.ndarray, tables: np.ndarray, above: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """New numbers of tables for each dish, given its customers, the restaurant's tables so far and the dish's probability in the parent.
+def draw(customers: np.ndarray, chance: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Binomial numbers that depend on ``key``, not on what else is drawn; large ones by the normal approximation."""
+    level = (mix(key) >> np.uint64(11)) * 2.0**-53
+    less = np.minimum(chance, 1 - chance)
+    mean = customers * less
+    turn = (mix(key ^ np.uint64(RARE)) >> np.uint64(11)) * 2.0**-53
+    normal = np.sqrt(-2 * np.log1p(-level)) * np.cos(2 * np.pi * turn)
+    out = np.clip(np.rint(mean + normal * np.sqrt(mean * (1 - less))), 0, customers)
+    at = np.flatnonzero(mean < 30)
+    out[at] = 0
+    n, odds, left = customers[at], (less / (1 - less))[at], level[at]
+    mass, k = (1 - less[at]) ** n, 0
+    while len(on := np.flatnonzero((left >= mass) & (n > k))):
+        at, n, odds, left, mass = at[on], n[on], odds[on], left[on] - mass[on], mass[on]
+        mass = mass * odds * (n - k) / (k + 1)
+        k += 1
+        out[at] = k
+        if k > 200:
+            break
+    return np.where(chance > 0.5, customers - out, out)
+
+
+def seat(customers: np.ndarray, opened: np.ndarray, above: np.ndarray, discount: float, key: np.ndarray) -> np.ndarray:
+    """New numbers of tables for each dish, given its customers, all tables of its restaurant so far and its probability in the parent.
 
     A dish's customers come in blocks that double in size; within a block the chance to open a table is held.
     """
-    opening = (STRENGTH + discount * np.bincount(room, tables))[room] * above
+    opening = (STRENGTH + discount * opened) * above
     out, seated = np.minimum(customers, 1).astype(float), 1
     while len(waiting := np.flatnonzero(customers > seated)):
         block = np.minimum(customers[waiting] - seated, seated).astype(np.int64)
         weight = opening[waiting]
-        out[waiting] += rng.binomial(block, weight / (weight + seated + block / 2 - discount * out[waiting]))
+        out[waiting] += draw(block, weight / (weight + seated + block / 2 - discount * out[waiting]), key[waiting] + np.uint64(seated))
         seated *= 2
     return out
 
 
+def draw_keys(seed: int, turn: int, pairs: np.ndarray, u: np.ndarray | int = NOBODY) -> np.ndarray:
+    """What the draws of a sweep depend on, for each pair of words and the word before them."""
+    return mix(mix(pairs + np.uint64(seed)) + (np.uint64(turn) << np.uint64(32) | np.asarray(u, np.uint64)))
+
+
 def predictive(customers: np.ndarray, room: np.ndarray, tables: np.ndarray, above: np.ndarray, discount: float) -> np.ndarray:
     """Each dish's probability in its restaurant; an empty restaurant leaves all to its parent."""
     seats = STRENGTH + np.bincount(room, customers)
@@ -105,12 +139,15 @@ def predictive(customers: np.ndarray, room: np.ndarray, tables: np.ndarray, abov
     return (customers - discount * tables) / seats[room] + left[room] * above
 
 
-def run_chances(u: np.ndarray, v: np.ndarray, w: np.ndarray, training: np.ndarray, corpus: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """The probability of each ``w`` after ``u`` and ``v``, learned from the runs that ``training`` marks.
+def run_chances(
+    u: np.ndarray, v: np.ndarray, w: np.ndarray, training: np.ndarray, corpus: np.ndarray, rng: np.random.Generator, parents: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> np.ndarray:
+    """The probability of each ``w`` after ``u`` and ``v``, learned from as many uses of each run as ``training`` says.
 
-    ``corpus`` is the probability of each ``w`` without a context.
+    ``corpus`` is the probability of each ``w`` without a context. The first number of ``rng`` seeds all draws.
+    ``parents`` gives the probabilities after ``v`` before each sweep and after the last, if they are known already.
     """
-    wide = np.uint64(32)
+    wide, seed = np.uint64(32), rng.integers(1 << 62)
     pairs, first, pair = np.unique(v.astype(np.uint64) << wide | w, return_index=True, return_inverse=True)
     above = corpus[first]
     second = np.unique(pairs >> wide, return_inverse=True)[1]
@@ -121,14 +158,18 @@ def run_chances(u: np.ndarray, v: np.ndarray, w: np.ndarray, training: np.ndarra
     tables = np.minimum(customers, 1).astype(float)
     shared = np.bincount(parent, tables, len(pairs))
     shared_tables = np.minimum(shared, 1)
+    known = parents(pairs, above) if parents else None
+    after_one = known[0] if parents else predictive(shared, second, shared_tables, above, DISCOUNTS[1])
     total = np.zeros(len(triples))
     for turn in range(SWEEPS):
-        after_one = predictive(shared, second, shared_tables, above, DISCOUNTS[1])
-        tables = seat(customers, both, tables, after_one[parent], DISCOUNTS[2], rng)
-        shared = np.bincount(parent, tables, len(pairs))
-        shared_tables = seat(shared, second, shared_tables, above, DISCOUNTS[1], rng)
-        if turn >= BURN_IN:
+        tables = seat(customers, np.bincount(both, tables)[both], after_one[parent], DISCOUNTS[2], draw_keys(seed, turn, pairs[parent], u[first]))
+        if parents:
+            after_one = known[turn + 1]
+        else:
+            shared = np.bincount(parent, tables, len(pairs))
+            shared_tables = seat(shared, np.bincount(second, shared_tables)[second], above, DISCOUNTS[1], draw_keys(seed, turn, pairs))
             after_one = predictive(shared, second, shared_tables, above, DISCOUNTS[1])
+        if turn >= BURN_IN:
             total += predictive(customers, both, tables, after_one[parent], DISCOUNTS[2])
     return (total / (SWEEPS - BURN_IN))[triple]
 
@@ -180,12 +221,8 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def word_runs(part: pa.RecordBatch, vocabulary: Vocabulary, parts: int, room_tokens: int) -> tuple[np.ndarray, ...]:
-    """For every token and text's end of a slice: its part, its text's number, the two words before it, and itself.
-
-    A restaurant with more than ``room_tokens`` customers is several rooms, by the word before; where
-    that is as frequent, also by the text.
-    """
+def word_runs(part: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """For every token and text's end of a slice: its text's number, the two words before it, and itself."""
     words = Words(part.column("text"), lower=True)
     length = words.counts + 1
     first = np.cumsum(length) - length
@@ -196,15 +233,171 @@ def word_runs(part: pa.RecordBatch, vocabulary: Vocabulary, parts: int, room_tok
     v[first] = BEGIN
     u = np.r_[np.uint32(BEGIN), v[:-1]][: len(w)]
     u[first] = BEGIN
-    uses = vocabulary.uses(v)
-    room = v.astype(np.uint64) << np.uint64(32)
-    crowded = np.flatnonzero(uses > room_tokens)
-    if len(crowded):
-        rooms = uses[crowded] // room_tokens + 1
-        by_text = np.minimum(uses[crowded], vocabulary.uses(u[crowded])) // room_tokens + 1
-        fingerprint = mix(np.asarray(part.column("key")).view(np.uint64))[text[crowded]]
-        room[crowded] |= (mix(u[crowded]) % rooms.astype(np.uint64)) << np.uint64(16) | fingerprint % by_text.astype(np.uint64)
-    return (mix(room) % np.uint64(parts)).astype(np.int32), text, u, v, w
+    return text, u, v, w
+
+
+def join_words(v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return v.astype(np.uint64) << np.uint64(32) | w
+
+
+class Rooms:
+    """Which task has which runs.
+
+    The contexts that end in a word with ``size`` uses or more are dealt to several tasks, whole. Only the
+    runs of a context with as many uses itself (``busy``, with its ``uses``) are dealt by their texts.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, parts: int, size: int, busy: np.ndarray, uses: np.ndarray):
+        order = np.argsort(busy)
+        self.vocabulary, self.parts, self.size = vocabulary, parts, size
+        self.busy, self.shares = busy[order], uses[order] // size + 1
+
+    def crowded(self, v: np.ndarray) -> np.ndarray:
+        return self.vocabulary.uses(v) >= self.size
+
+    def pieces(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+        """How many tasks have a context's runs."""
+        if not len(self.busy):
+            return np.ones(len(u), np.int64)
+        context = join_words(v, u)
+        at = np.minimum(np.searchsorted(self.busy, context), len(self.busy) - 1)
+        return np.where(self.busy[at] == context, self.shares[at], 1)
+
+    def place(self, u: np.ndarray, v: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """The task for each run; ``piece`` is any number that tells apart the texts of a busy context."""
+        room = v.astype(np.uint64) << np.uint64(32)
+        at = np.flatnonzero(self.crowded(v))
+        rooms = (self.vocabulary.uses(v[at]) // self.size + 1).astype(np.uint64)
+        room[at] |= (mix(u[at]) % rooms) << np.uint64(16) | piece[at] % self.pieces(u[at], v[at]).astype(np.uint64)
+        return (mix(room) % np.uint64(self.parts)).astype(np.int32)
+
+
+class Parents:
+    """The restaurants for single words whose contexts are dealt to several tasks: all customers and tables before each sweep and after the last."""
+
+    def __init__(self) -> None:
+        self.words, self.customers, self.tables = np.zeros(0, np.int64), [], []
+
+    def add(self, totals: pa.Table) -> None:
+        totals = totals.sort_by("v")
+        self.words = np.asarray(totals["v"])
+        self.customers.append(np.asarray(totals["customers"]))
+        self.tables.append(np.asarray(totals["tables"]))
+
+    def find(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's restaurant, and whether it has any customers."""
+        v = (pairs >> np.uint64(32)).astype(np.int64)
+        at = np.minimum(np.searchsorted(self.words, v), len(self.words) - 1)
+        return at, self.words[at] == v
+
+    def chances(self, pairs: np.ndarray, above: np.ndarray, dishes: pa.Table) -> np.ndarray:
+        """Each pair's probability before every sweep and after the last, given the customers and tables of ``dishes``."""
+        turns = len(self.customers)
+        out = np.tile(above, (turns, 1))
+        room, open_ = self.find(pairs)
+        keys = np.asarray(dishes["pair"]).view(np.uint64)
+        order = np.argsort(keys)
+        at = np.minimum(np.searchsorted(keys, pairs, sorter=order), max(len(keys) - 1, 0))
+        at = order[at] if len(keys) else at
+        served = keys[at] == pairs if len(keys) else np.zeros(len(pairs), bool)
+        customers, tables = (np.asarray(dishes[name].combine_chunks().flatten()).reshape(-1, turns) for name in ("customers", "tables"))
+        for turn in range(turns):
+            seats = STRENGTH + self.customers[turn]
+            left = (STRENGTH + DISCOUNTS[1] * self.tables[turn]) / seats
+            own = np.zeros(len(pairs))
+            own[served] = customers[at[served], turn] - DISCOUNTS[1] * tables[at[served], turn]
+            out[turn, open_] = (own / seats[room] + left[room] * above)[open_]
+        return out
+
+
+def learn_parents(texts: DataFrame, vocabulary: Vocabulary, parts: int, size: int, folder: str) -> tuple[Rooms, Parents, DataFrame]:
+    """Learns the restaurants for words with ``size`` uses or more, whose contexts are dealt to several tasks.
+
+    In every sweep each task seats the customers of its contexts, and the tables are added up over all
+    tasks. Tasks repeat the earlier sweeps instead of keeping their seatings; runs that occur once have one table
+    in all of them. The last result has what each task (``part``) needs to seat its customers in the same way: the
+    parents' dishes, and the training uses of runs in busy contexts.
+    """
+    spark = texts.sparkSession
+    seed = np.random.default_rng(SEED).integers(1 << 62)
+    word = F.shiftright("pair", 32).alias("v")
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[pa.Table] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            table = pa.concat_tables(gathered).group_by(["pair", "u"]).aggregate([("n", "sum")]).rename_columns(["pair", "u", "n"])
+            gathered.clear()
+            yield from table.to_batches(100_000)
+
+        for batch in batches:
+            for part in slices(batch):
+                text, u, v, w = word_runs(part, vocabulary_of.value)
+                at = np.flatnonzero(vocabulary_of.value.uses(v) >= size)
+                training = np.asarray(part.column("training").cast(pa.int64()))[text[at]]
+                gathered.append(pa.table({"pair": join_words(v[at], w[at]).view(np.int64), "u": u[at].astype(np.int64), "n": training}))
+                if sum(map(len, gathered)) >= GROUP_WORDS:
+                    yield from flush()
+        if gathered:
+            yield from flush()
+
+    vocabulary_of = spark.sparkContext.broadcast(vocabulary)
+    texts.select("text", "training").mapInArrow(list_runs, "pair long, u long, n long").groupBy("pair", "u").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    busy = runs.groupBy(word, "u").agg(F.sum("n").alias("n")).where(F.col("n") >= size).toArrow()
+    rooms = Rooms(vocabulary, parts, size, join_words(np.asarray(busy["v"]), np.asarray(busy["u"]).astype(np.uint64)), np.asarray(busy["n"]))
+    rooms_of = spark.sparkContext.broadcast(rooms)
+
+    def place_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            u, v = np.asarray(batch["u"]).astype(np.uint32), (np.asarray(batch["pair"]) >> 32).astype(np.uint32)
+            pieces = rooms_of.value.pieces(u, v)
+            at = np.repeat(np.arange(len(u)), pieces)
+            piece = np.arange(len(at)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            part = rooms_of.value.place(u[at], v[at], piece.astype(np.uint64))
+            yield pa.record_batch([pa.array(part), pa.array(piece), pa.array(pieces[at] > 1), *(batch[name].take(pa.array(at)) for name in ("pair", "u", "n"))], names=["part", "piece", "busy", "pair", "u", "n"])
+
+    placed = runs.mapInArrow(place_runs, "part int, piece long, busy boolean, pair long, u long, n long")
+    own = F.col("piece") == 0
+    one, many = F.count_if(own & (F.col("n") == 1)), F.col("n") > 1
+    dishes = placed.groupBy("pair").agg(F.collect_set(F.when(own & many, F.col("part"))).alias("learners"), one.alias("single"), F.count_if(own & (F.col("n") > 0)).alias("all")).where("all > 0")
+    dishes.select("pair", "learners", "single", F.array("all").alias("customers"), F.array(F.lit(1).cast("long")).alias("tables")).write.parquet(f"{folder}/sweep-0")
+    contexts = placed.where(own).groupBy("part", word, "u").agg(one.alias("single"), F.collect_list(F.when(many, F.col("pair"))).alias("pairs"), F.collect_list(F.when(many, F.col("n"))).alias("uses"))
+    contexts.where(F.size("pairs") > 0).drop("v").write.parquet(f"{folder}/contexts")
+    contexts = spark.read.parquet(f"{folder}/contexts")
+    parents = Parents()
+
+    def seat_contexts(contexts: pa.Table, dishes: pa.Table) -> pa.Table:
+        lists = contexts["pairs"].combine_chunks()
+        of = np.repeat(np.arange(len(contexts)), np.asarray(lists.value_lengths()).astype(np.int64))
+        pairs, customers = np.asarray(lists.flatten()).view(np.uint64), np.asarray(contexts["uses"].combine_chunks().flatten())
+        u, single = np.asarray(contexts["u"])[of], np.asarray(contexts["single"])
+        kinds, kind = np.unique(pairs, return_inverse=True)
+        known = parents.chances(kinds, vocabulary_of.value.chances(kinds.astype(np.uint32)), dishes)
+        tables = np.ones(len(pairs))
+        for turn, after_one in enumerate(known):
+            opened = np.bincount(of, tables, len(contexts)) + single
+            tables = seat(customers, opened[of], after_one[kind], DISCOUNTS[2], draw_keys(seed, turn, pairs, u))
+        return pa.table({"pair": kinds.view(np.int64), "n": np.bincount(kind, tables, len(kinds)).astype(np.int64)})
+
+    def seat_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, customers = np.asarray(batch["pair"]).view(np.uint64), np.asarray(batch["now"])
+            above = vocabulary_of.value.chances(pairs.astype(np.uint32))
+            tables = seat(customers, parents.tables[-1][parents.find(pairs)[0]], above, DISCOUNTS[1], draw_keys(seed, len(parents.tables) - 1, pairs))
+            yield pa.record_batch([*batch.columns, pa.array(tables.astype(np.int64))], names=[*batch.schema.names, "opened"])
+
+    for sweep in range(SWEEPS + 1):
+        dishes = spark.read.parquet(f"{folder}/sweep-{sweep}")
+        parents.add(dishes.groupBy(word).agg(F.sum(F.element_at("customers", -1)).alias("customers"), F.sum(F.element_at("tables", -1)).alias("tables")).toArrow())
+        if sweep < SWEEPS:
+            sent = dishes.select(F.explode("learners").alias("part"), "pair", "customers", "tables")
+            seated = contexts.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(seat_contexts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+            now = dishes.join(seated, "pair", "left").withColumn("now", F.col("single") + F.coalesce("n", F.lit(0))).drop("n")
+            after = now.mapInArrow(seat_parents, "pair long, learners array<int>, single long, customers array<long>, tables array<long>, now long, opened long")
+            after.select("pair", "learners", "single", F.concat("customers", F.array("now")).alias("customers"), F.concat("tables", F.array("opened")).alias("tables")).write.parquet(f"{folder}/sweep-{sweep + 1}")
+    known = placed.select("part", "pair").distinct().join(dishes.select("pair", "customers", "tables"), "pair")
+    return rooms, parents, known.unionByName(placed.where("busy and n > 0").select("part", "pair", "u", "n"), allowMissingColumns=True)
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", room_tokens: int = 2_000_000) -> DataFrame:
@@ -233,6 +426,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     vocabulary = Vocabulary(np.asarray(frequent["key"]), np.asarray(frequent["n"]), total["tokens"], total["kinds"], total["texts"])
     shared = spark.sparkContext.broadcast(vocabulary)
     parts = max(PARTS, -(-total["tokens"] // PART_TOKENS))
+    crowded = max(total["texts"], vocabulary.counts.max(initial=0)) >= room_tokens
+    if crowded:
+        rooms, parents, learned = learn_parents(texts, vocabulary, parts, room_tokens, folder)
+    else:
+        rooms = Rooms(vocabulary, parts, room_tokens, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    rooms_of = spark.sparkContext.broadcast(rooms)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, keys = [], []
@@ -250,24 +449,44 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
         for batch in batches:
             for part in slices(batch):
-                place, text, *run = word_runs(part, shared.value, parts, room_tokens)
-                runs.append((place, text + sum(map(len, keys)), *run))
+                text, u, v, w = word_runs(part, shared.value)
+                place = rooms_of.value.place(u, v, mix(np.asarray(part.column("key")).view(np.uint64))[text])
+                runs.append((place, text + sum(map(len, keys)), u, v, w))
                 keys.append(np.asarray(part.column("key")) | np.asarray(part.column("training").cast(pa.int64())))
                 if sum(len(x[0]) for x in runs) >= SEND_TOKENS:
                     yield flush()
         if runs:
             yield flush()
 
-    def learn(rows: pa.Table) -> pa.Table:
+    def learn(rows: pa.Table, learned: pa.Table | None) -> pa.Table:
+        if not len(rows):
+            return pa.table({"key": np.zeros(0, np.int64), "n": np.zeros(0, np.int64), "score": np.zeros(0)})
         texts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in rows["texts"]])
         lengths, u, v, w = (np.concatenate([_unpack(x.as_py(), np.uint32) for x in rows[name]]) for name in ("lengths", "u", "v", "w"))
         keys, text = np.unique(texts & -2, return_inverse=True)
-        of, training = np.repeat(text.astype(np.int32), lengths), np.repeat((texts & 1).astype(bool), lengths)
-        score, rng = np.zeros(len(keys)), np.random.default_rng(rows["part"][0].as_py())
-        for at in restaurant_groups(v):
-            chance = run_chances(u[at], v[at], w[at], training[at], shared.value.chances(w[at]), rng)
-            score += np.bincount(of[at], np.log10(chance), len(keys))
-        return pa.table({"key": keys, "n": np.bincount(text, lengths).astype(np.int64), "score": score})
+        of, uses = np.repeat(text.astype(np.int32), lengths), np.repeat((texts & 1).astype(np.int32), lengths)
+        score = np.zeros(len(keys) + 1)
+
+        def add(at: np.ndarray, known: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> None:
+            for group in restaurant_groups(v[at]):
+                own = at[group]
+                chance = run_chances(u[own], v[own], w[own], uses[own], shared.value.chances(w[own]), np.random.default_rng(SEED), known)
+                score[:] += np.bincount(of[own], np.log10(chance), len(score))
+
+        if learned is None:
+            add(np.arange(len(v), dtype=np.int32))
+        else:
+            # The runs of a busy context are counted over all tasks; such counts belong to no text.
+            counted = learned.filter(pc.is_valid(learned["n"]))
+            pairs = np.asarray(counted["pair"])
+            uses[rooms_of.value.pieces(u, v) > 1] = 0
+            u, v, w = np.r_[u, np.asarray(counted["u"]).astype(np.uint32)], np.r_[v, (pairs >> 32).astype(np.uint32)], np.r_[w, pairs.astype(np.uint32)]
+            of, uses = np.r_[of, np.full(len(pairs), len(keys), np.int32)], np.r_[uses, np.asarray(counted["n"])]
+            dishes = learned.filter(pc.is_null(learned["n"]))
+            dealt = rooms_of.value.crowded(v)
+            add(np.flatnonzero(~dealt))
+            add(np.flatnonzero(dealt), lambda pairs, above: parents.chances(pairs, above, dishes))
+        return pa.table({"key": keys, "n": np.bincount(text, lengths).astype(np.int64), "score": score[:-1]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -289,7 +508,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                     names=["doc_id", "key", "n_tokens", "known", "base", "rare"],
                 )
 
-    modelled = texts.select("text", "key", "training").mapInArrow(deal, RUNS).groupBy("part").applyInArrow(learn, "key long, n long, score double")
+    dealt = texts.select("text", "key", "training").mapInArrow(deal, RUNS).groupBy("part")
+    scores = "key long, n long, score double"
+    modelled = dealt.cogroup(learned.groupBy("part")).applyInArrow(learn, scores) if crowded else dealt.applyInArrow(lambda rows: learn(rows, None), scores)
     # Equal texts are summed together, so their score is the mean.
     modelled = modelled.groupBy(F.col("key").alias("of")).agg(F.sum("n").alias("all_tokens"), F.sum("score").alias("all_scores"))
     kind = texts.schema["doc_id"].dataType.simpleString()

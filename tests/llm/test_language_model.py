@@ -83,3 +83,11 @@ def test_no_training_and_no_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], SCHEMA)
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in score_texts(docs, F.lit(False)).collect()} == {(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0)}
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_are_the_same_when_restaurants_are_dealt_to_several_tasks(spark):
+    rng = np.random.default_rng(5)
+    texts = [*sentences(rng, 120), "W1 " * 900, "W1 W2 " * 300, "W1 never seen W1", None]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), SCHEMA).repartition(3)
+    whole, dealt = ({r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 7 != 2, room_tokens=size).collect()} for size in (2_000_000, 150))
+    assert dealt == pytest.approx(whole, abs=1e-6)
