purge_deleted_posts_job: work through each batch with one small table of notices

Symptom: Over 0.1 GB the job read 3,893,833 rows for 1,884,500 of input, and 13 of its stages went over the cached batch again.
Evidence: Several stages filled the batch's cache at once, so executors decoded the same records twice. The notices were aggregated anew for every join, their size was unknown, so the whole history was shuffled to drop a few posts, and the search for posts to purge read the history just written.
Fix: Stored and new notices become one cached table, which is counted first: that fills the batch's cache once and lets Spark broadcast the table while it is small. The purge searches only history versions older than the newest notices, as later ones never hold a named post.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1126 -> 832 s, shuffle 2.36 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.02 -> 5.53 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 136 -> 34 MB; at 6 GB of input CPU 4334 -> 3230 s, shuffle 14.14 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 250.90 -> 33.20 GB, longest task 69 -> 68 s, peak JVM execution memory of a task 139 -> 35 MB; with hot keys, at 1 GB of input CPU 1036 -> 832 s, shuffle 2.34 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.46 -> 5.48 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 136 -> 34 MB.

@@ -137,12 +137,14 @@ def merge_versions(spark: SparkSession, path: str, keys: Sequence[str], order: S
         discard_versions(spark, f"{path}/_merged", before)
 
 
-def purge_store(spark: SparkSession, path: str, unwanted: DataFrame, key: str) -> None:
+def purge_store(spark: SparkSession, path: str, unwanted: DataFrame, key: str, before: int | None = None) -> None:
     """Rewrites the store without the rows whose ``key`` is in ``unwanted``, if it has any or many versions.
 
     The rows that stay become one merged version. The versions it replaces are
     removed at once if this process wrote them, since their rows are to go;
     others are no longer read, and removing them is up to the store's owner.
+    Callers that know the versions from ``before`` on to be free of unwanted
+    rows name it, so that only older ones are searched for them.
     """
     path = path.rstrip("/")
     newest = latest_version_number(spark, path)
@@ -151,7 +153,9 @@ def purge_store(spark: SparkSession, path: str, unwanted: DataFrame, key: str) -
     rows = read_store(spark, path, "version int")
     merged = latest_version_number(spark, f"{path}/_merged")
     few = len(store_versions(spark, path)) < MERGE_EVERY
-    if merged == newest or (few and rows.join(unwanted, key, "left_semi").isEmpty()):
+    older = merged is not None or store_versions(spark, path, before)
+    searched = rows if before is None else rows.where(F.col("version") < before)
+    if merged == newest or (few and (not older or searched.join(unwanted, key, "left_semi").isEmpty())):
         return
     write_store_version(rows.join(unwanted, key, "left_anti").drop("version"), f"{path}/_merged", newest)
     discard_versions(spark, path, newest + 1)

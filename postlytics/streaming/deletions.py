@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from postlytics.functions.codec import decoded_post_columns
 from postlytics.operators.ingest import classify_records
 from postlytics.schema import POST_COLUMNS, POSTS_SCHEMA
-from postlytics.sources.store import latest_per_key, purge_store, read_store, upsert_results, write_store_version
+from postlytics.sources.store import latest_per_key, latest_version_number, purge_store, read_store, upsert_results, write_store_version
 from postlytics.streaming.sinks import run_to_end
 
 COUNTS = ["notices", "posts_removed", "records_removed"]
@@ -38,13 +38,33 @@ def record_events(records: DataFrame) -> DataFrame:
     ).where("post_id is not null or deleted is not null")
 
 
-def _removed(deliveries: DataFrame) -> DataFrame:
-    """Deliveries counted for their notice, as rows of the notices' store."""
-    return deliveries.groupBy("post_id").agg(
-        F.lit(0).cast("long").alias("notices"),
-        F.count_if(~F.col(DECODED)).alias("posts_removed"),
-        F.count_if(DECODED).alias("records_removed"),
-        F.lit(None).cast("timestamp").alias("first_notice_at"),
+def _ledger(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per deleted post its stored totals with the batch's notices added; ``told`` if it has some, ``first_told`` if it had none before."""
+    none_removed = [F.lit(0).cast("long").alias(c) for c in COUNTS[1:]]
+    told = batch.where("deleted is not null").select(
+        F.col("deleted").alias("post_id"), F.lit(1).cast("long").alias("notices"), *none_removed, F.col("record_ts").alias("first_notice_at"), F.lit(True).alias("told")
+    )
+    return (
+        known.withColumn("told", F.lit(False))
+        .unionByName(told)
+        .groupBy("post_id")
+        .agg(*[F.sum(c).alias(c) for c in COUNTS], F.min("first_notice_at").alias("first_notice_at"), F.bool_or("told").alias("told"), F.bool_and("told").alias("first_told"))
+    )
+
+
+def _changed_totals(ledger: DataFrame, removed: DataFrame) -> DataFrame:
+    """The ledger's rows with new notices or ``removed`` deliveries, which are added to their counts."""
+    counts = removed.groupBy("post_id").agg(F.count_if(~F.col(DECODED)).alias("posts"), F.count_if(DECODED).alias("records"))
+    return (
+        ledger.join(counts, "post_id", "left")
+        .where("told or posts is not null")
+        .select(
+            "post_id",
+            "notices",
+            (F.col("posts_removed") + F.coalesce("posts", F.lit(0))).alias("posts_removed"),
+            (F.col("records_removed") + F.coalesce("records", F.lit(0))).alias("records_removed"),
+            "first_notice_at",
+        )
     )
 
 
@@ -73,25 +93,23 @@ def run_deletions(spark: SparkSession, posts: DataFrame, records: DataFrame, sto
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        ledger = _ledger(stored_notices(spark, store, batch_id), batch).persist()
         try:
-            known = stored_notices(spark, store, batch_id)
-            named = batch.where("deleted is not null").groupBy(F.col("deleted").alias("post_id"))
-            notices = named.agg(F.count("*").alias("notices"), *[F.lit(0).cast("long").alias(c) for c in COUNTS[1:]], F.min("record_ts").alias("first_notice_at"))
-            deleted = known.select("post_id").union(notices.select("post_id")).distinct()
+            # Fills both caches in one pass; the joins below then know how small the ledger is.
+            ledger.count()
             deliveries = batch.where("post_id is not null").select(*POST_COLUMNS, DECODED)
             history = read_store(spark, f"{store}/history", HISTORY, batch_id)
-            late = deliveries.join(deleted, "post_id", "left_semi")
-            earlier = history.join(notices.join(known, "post_id", "left_anti"), "post_id", "left_semi")
-            news = notices.unionByName(_removed(late)).unionByName(_removed(earlier)).persist()
-            rows = news.unionByName(known.join(news, "post_id", "left_semi"))
-            totals = rows.groupBy("post_id").agg(*[F.sum(c).alias(c) for c in COUNTS], F.min("first_notice_at").alias("first_notice_at"))
+            late = deliveries.join(ledger, "post_id", "left_semi").select("post_id", DECODED)
+            earlier = history.join(ledger.where("first_told"), "post_id", "left_semi").select("post_id", DECODED)
+            totals = _changed_totals(ledger, late.unionByName(earlier))
             upsert_results(totals, f"{store}/notices", ["post_id"], ["notices"], [*COUNTS, "first_notice_at"], batch_id)
-            write_store_version(deliveries.join(deleted, "post_id", "left_anti"), f"{store}/history", batch_id)
-            news.unpersist()
+            write_store_version(deliveries.join(ledger, "post_id", "left_anti"), f"{store}/history", batch_id)
         finally:
+            ledger.unpersist()
             batch.unpersist()
 
     run_to_end(events.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
     notices = stored_notices(spark, store)
-    purge_store(spark, f"{store}/history", notices, "post_id")
+    # A version of the history never holds posts that notices up to the same version name.
+    purge_store(spark, f"{store}/history", notices, "post_id", latest_version_number(spark, f"{store}/notices"))
     return notices.select("post_id", "notices", "first_notice_at", "posts_removed", "records_removed")

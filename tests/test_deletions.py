@@ -5,9 +5,10 @@ import glob
 import pyarrow.parquet as pq
 
 from postlytics.schema import FEED_RECORDS_SCHEMA, POSTS_SCHEMA
-from postlytics.sources.store import compact_store, latest_per_key, read_store, store_versions, write_store_version
+from postlytics.sources.store import compact_store, latest_per_key, purge_store, read_store, store_versions, write_store_version
 from postlytics.sources.tables import read_posts
 from postlytics.sources.topic import read_topic
+from postlytics.streaming import deletions
 from postlytics.streaming.deletions import remaining_posts, run_deletions
 from tests.handmade import at
 
@@ -49,6 +50,37 @@ def test_deleted_posts_leave_the_history_and_stay_out(spark, scratch):
     assert {post_id for file in files for post_id in pq.read_table(file, columns=["post_id"])["post_id"].to_pylist()} == {2}
 
 
+def test_few_notices_cost_no_shuffle_of_the_history(spark, scratch, monkeypatch):
+    plans = []
+
+    def write(rows, path, version):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write_store_version(rows, path, version)
+
+    monkeypatch.setattr(deletions, "write_store_version", write)
+    posts = [(1, at(0), at(0), "pt", None, None, None, None)] * 2 + [(2, None, at(0), None, "", "", "", 0)]
+    records = [("feed", 0, 0, at(0), NOTICE % 1), ("feed", 0, 1, at(0), None), ("feed", 0, 2, at(0), '{"id":2}')]
+    spark.createDataFrame(posts, POSTS_SCHEMA).write.parquet(f"{scratch}/posts")
+    spark.createDataFrame(records, FEED_RECORDS_SCHEMA).write.parquet(f"{scratch}/records")
+    streams = read_posts(spark, f"{scratch}/posts", streaming=True), read_topic(spark, fmt="parquet", path=f"{scratch}/records")
+    notices = run_deletions(spark, *streams, f"{scratch}/store", f"{scratch}/checkpoint")
+    assert [tuple(r) for r in notices.drop("first_notice_at").collect()] == [(1, 1, 2, 0)]
+    assert sorted((r.post_id, r.text or "") for r in remaining_posts(spark, f"{scratch}/store").collect()) == [(2, ""), (2, "")]
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0].split("InMemoryRelation")[0]
+
+
+def test_purge_searches_only_the_versions_that_may_hold_unwanted_rows(spark, scratch):
+    path, unwanted = f"{scratch}/store", spark.createDataFrame([(2,)], "key long")
+    keys = lambda: sorted(r.key for r in read_store(spark, path, "key long").collect())
+    write = lambda version, *rows: write_store_version(spark.createDataFrame([(k,) for k in rows], "key long"), path, version)
+    write(0, 1, 2)
+    purge_store(spark, path, unwanted, "key", 0)
+    assert keys() == [1, 2] and store_versions(spark, path) == [0]
+    write(1, 3)
+    purge_store(spark, path, unwanted, "key", 1)
+    assert keys() == [1, 3] and store_versions(spark, path) == []
+
+
 def test_compaction_keeps_current_rows_and_later_writes(spark, scratch):
     path, spec = f"{scratch}/store", (["key"], ["at"], ["n"])
     write = lambda version, *rows: write_store_version(spark.createDataFrame(rows, "key string, n long, at long"), path, version)
