@@ -53,7 +53,8 @@ def topic_summary(
     ).otherwise(F.array().cast(f"array<{item}>"))
     # A post's items are worked out once, not for each request that it matches.
     matched = match_requests(posts.select("text", F.concat(tags, hour, user).alias("items")), requests, broadcast_anchors)
-    items = matched.select("request_id", F.inline("items"))
+    # A plain inline would have Spark look for posts without items first, which works all items out twice.
+    items = matched.select("request_id", F.inline_outer("items")).where(F.col("kind").isNotNull())
     summed = F.when(F.col("kind") != "top_users", F.col("value"))
     reduced = (
         items.groupBy("request_id", "kind", "key")

@@ -88,6 +88,11 @@ def test_summary_matches_keywords_once(spark, data_root):
     assert plan.count("BroadcastHashJoin") == 1
 
 
+def test_summary_items_are_worked_out_once(spark, data_root):
+    plan = _plan(_summaries(spark, os.path.join(data_root, "sf0.001")))
+    assert "concat(transform(" in plan and "size(concat(" not in plan
+
+
 def test_an_authors_hours_are_dealt_to_several_tasks(spark, data_root):
     by_author = posts(spark, os.path.join(data_root, "sf0.001")).repartition("screen_name")
     plan = author_periods(by_author)._jdf.queryExecution().executedPlan().toString()
