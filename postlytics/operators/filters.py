@@ -38,9 +38,9 @@ def request_anchors(requests: DataFrame) -> DataFrame:
     The anchor of an alternative is its first word; a post can only match an
     alternative if it contains the anchor, so matching becomes an equi-join
     of post words with anchors instead of a comparison of every pair. Two
-    flags, computed here on the small side, spare most joined rows any
-    further work: ``sole_anchor`` (the request has one anchor, so no other
-    anchor row can yield the same post) and ``anchor_suffices`` (some
+    columns, computed here on the small side, spare most joined rows any
+    further work: ``earlier_anchors`` (those that yield the post instead, if
+    it contains one; none for the first anchor) and ``anchor_suffices`` (some
     alternative is the anchor word alone).
     """
     alts = requests.select(
@@ -55,7 +55,7 @@ def request_anchors(requests: DataFrame) -> DataFrame:
     )
     return exploded.select(
         "*",
-        (F.size("anchors") == 1).alias("sole_anchor"),
+        F.slice("anchors", 1, F.array_position("anchors", F.col("anchor")).cast("int") - 1).alias("earlier_anchors"),
         F.exists("alternatives", lambda a: (F.size(a) == 1) & (a[0] == F.col("anchor"))).alias("anchor_suffices"),
     )
 
@@ -87,13 +87,10 @@ def match_requests(posts: DataFrame, requests: DataFrame, broadcast_anchors: boo
     words = posts.withColumn("_words", F.array_distinct(text_words(F.col("text"))))
     exploded = words.withColumn("_word", F.explode(looked_up))
     joined = exploded.join(anchors, exploded["_word"] == anchors["anchor"], "inner")
-    first_present = F.element_at(
-        F.filter("anchors", lambda a: F.array_contains(F.col("_words"), a)), 1
-    )
     full_match = F.exists(
         "alternatives", lambda alt: F.size(F.array_except(alt, F.col("_words"))) == 0
     )
-    once = F.col("sole_anchor") | (F.col("anchor") == first_present)
+    once = ~F.exists("earlier_anchors", lambda a: F.array_contains(F.col("_words"), a))
     matches = F.col("anchor_suffices") | full_match
     return joined.where(once & matches).select("request_id", *post_cols)
 

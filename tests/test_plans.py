@@ -93,6 +93,16 @@ def test_summary_items_are_worked_out_once(spark, data_root):
     assert "concat(transform(" in plan and "size(concat(" not in plan
 
 
+def test_later_anchors_of_a_request_are_only_checked_against_earlier_ones(spark):
+    # Made-up posts and requests.
+    texts = ["gol e final", "final, gol!", "final", "gol", "so bom", "bom dia", None, "", " #!", "bom dia"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "post_id long, text string")
+    tracked = spark.createDataFrame([(1, "gol,final,gol"), (2, "bom dia,gol de placa,final"), (3, None), (4, " , "), (1, "bom")], "request_id long, terms string")
+    matched = match_requests(rows, tracked, broadcast_anchors=True)
+    assert sorted((r.request_id, r.post_id) for r in matched.collect()) == [(1, p) for p in (0, 1, 2, 3, 4, 5, 9)] + [(2, p) for p in (0, 1, 2, 5, 9)]
+    assert "earlier_anchors" in _plan(matched)
+
+
 def test_an_authors_hours_are_dealt_to_several_tasks(spark, data_root):
     by_author = posts(spark, os.path.join(data_root, "sf0.001")).repartition("screen_name")
     plan = author_periods(by_author)._jdf.queryExecution().executedPlan().toString()
