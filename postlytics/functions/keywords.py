@@ -10,13 +10,13 @@ Case does not matter, accents do, and ``#AoVivo`` names the word ``aovivo``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that separate words: anything but letters, digits and '_'.
-WORD_SEPARATOR = r"[^\p{L}\p{N}_]+"
+# A word: a whole run of letters, digits and '_'.
+WORD = r"[\p{L}\p{N}_]+"
 
 
 def text_words(text: Column) -> Column:
     """Array of the words of ``text`` (with repeats); null for null text."""
-    return F.filter(F.split(F.lower(text), WORD_SEPARATOR), lambda w: w != "")
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def term_alternatives(terms: Column) -> Column:

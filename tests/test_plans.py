@@ -103,6 +103,10 @@ def test_later_anchors_of_a_request_are_only_checked_against_earlier_ones(spark)
     assert "earlier_anchors" in _plan(matched)
 
 
+def test_words_are_found_without_a_function_per_piece(spark, data_root):
+    assert "regexp_extract_all(lower(text" in _plan(requests.keyword_posts(spark, os.path.join(data_root, "sf0.001")))
+
+
 def test_an_authors_hours_are_dealt_to_several_tasks(spark, data_root):
     by_author = posts(spark, os.path.join(data_root, "sf0.001")).repartition("screen_name")
     plan = author_periods(by_author)._jdf.queryExecution().executedPlan().toString()
