purge_deleted_posts_job: keep a batch's cache on disk

Symptom: Over 16.3 million posts and 2.5 million records the job ended with a full heap, in one process with 3 GB and six tasks. It did so before the notices became one table, too.
Evidence: The heap ran out while tasks filled the cache of the batch, which holds the whole texts of up to 64 GB of files.
Fix: The cache goes to disk only. The small table of notices stays in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1126 -> 832 s, shuffle 2.36 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.02 -> 5.53 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 136 -> 34 MB; at 6 GB of input CPU 4334 -> 3230 s, shuffle 14.14 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 250.90 -> 33.20 GB, longest task 69 -> 68 s, peak JVM execution memory of a task 139 -> 35 MB; with hot keys, at 1 GB of input CPU 1036 -> 832 s, shuffle 2.34 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.46 -> 5.48 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 136 -> 34 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -92,7 +93,7 @@ def run_deletions(spark: SparkSession, posts: DataFrame, records: DataFrame, sto
     events = landed.unionByName(record_events(records), allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.persist(StorageLevel.DISK_ONLY)  # Whole texts of a large batch would fill the executors' heap.
         ledger = _ledger(stored_notices(spark, store, batch_id), batch).persist()
         try:
             # Fills both caches in one pass; the joins below then know how small the ledger is.

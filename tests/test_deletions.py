@@ -66,6 +66,7 @@ def test_few_notices_cost_no_shuffle_of_the_history(spark, scratch, monkeypatch)
     notices = run_deletions(spark, *streams, f"{scratch}/store", f"{scratch}/checkpoint")
     assert [tuple(r) for r in notices.drop("first_notice_at").collect()] == [(1, 1, 2, 0)]
     assert sorted((r.post_id, r.text or "") for r in remaining_posts(spark, f"{scratch}/store").collect()) == [(2, ""), (2, "")]
+    assert "StorageLevel(disk, 1 replicas)" in plans[0]
     assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0].split("InMemoryRelation")[0]
 
 
